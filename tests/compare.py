@@ -30,7 +30,8 @@ def norm(v, places: int = 6):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+        # Struct values from DuckDB keep their field order, like Spark rows.
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
