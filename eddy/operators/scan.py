@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 14
+LAST_BUCKET = 1 << 62
 
 _B = "_scan_bucket"
 _V = "_scan_value"
@@ -57,7 +58,8 @@ def prefix(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column | str
     """Add ``out``: the running ``sum``/``count``/``max`` of ``value`` per key.
 
     ``order_cols`` give a total order inside a key; ``order_num`` is a numeric
-    column that never decreases along that order and defines the buckets.
+    column that never decreases along that order and defines the buckets (rows
+    where it is NULL must come last in the order).
     With ``inclusive=False`` the current row is left out (NULL for the first
     row when ``how='max'``, 0 for sums and counts).
     """
@@ -67,7 +69,9 @@ def prefix(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column | str
     lo, width = layout if layout is not None else bucket_layout(df, order_num)
     agg = F.max if how == "max" else F.sum
     val = F.lit(1).cast("long") if how == "count" else value
-    data = (df.withColumn(_B, F.floor((order_num - F.lit(lo)) / F.lit(width)).cast("long"))
+    # Rows without an ordering number come last, in a bucket of their own.
+    bucket = F.coalesce(F.floor((order_num - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(LAST_BUCKET))
+    data = (df.withColumn(_B, bucket)
               .withColumn(_V, val))
     per_bucket = data.groupBy(*keys, _B).agg(agg(_V).alias(_BV))
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
