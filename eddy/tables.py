@@ -27,3 +27,17 @@ def table_stream(spark: SparkSession, base: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(base.rstrip("/"))
+
+
+def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1,
+                  only_files: list[str] | None = None) -> DataFrame:
+    """A file stream over every Parquet file below ``folder``.
+
+    ``only_files`` restricts the stream to the listed file names (used to
+    resume from an exported input position).
+    """
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if only_files is not None:
+        reader = reader.option("pathGlobFilter", "{" + ",".join(only_files) + "}")
+    return reader.parquet(folder)
