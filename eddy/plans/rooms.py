@@ -83,15 +83,19 @@ FROM e GROUP BY 1, 2
 """
 
 
-def room_viewers_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct viewers per room and UTC day (HyperLogLog++, ``rsd`` error).
-
-    Each partition keeps a fixed-size sketch per group; sketches merge after
-    the shuffle, so memory does not grow with the number of viewers.
+def room_viewers_approx(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct viewers per room and UTC day.
+
+    A HyperLogLog sketch with 2**lg_k buckets (relative standard error about
+    1.04 / 2**(lg_k/2), 0.8 % for the default) is kept per group and partition
+    and merged after the shuffle, so memory stays a few kilobytes per group
+    whatever the number of viewers.  Small groups are held as exact lists
+    inside the sketch, so counts of 0 and 1 (and other small counts) are exact.
     """
     k = _kept(spark, base).withColumn("day", utc_date_of_ms(F.col("ts")))
     return k.groupBy("vid", "day").agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("viewers_est"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)), F.lit(0))
+        .cast("double").alias("viewers_est"))
 
 
 def room_gift_leaderboard_hourly(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
