@@ -13,7 +13,7 @@ from eddy.functions.temporal import utc_date_of_ms, utc_hour_of_ms
 from eddy.operators.relational import group_first_n
 from eddy.operators.state import running_total
 from eddy.session import new_run_folder
-from eddy.sources.feeds import bounded, distinct_records, start_at_timestamp, with_json
+from eddy.sources.feeds import bounded, distinct_records, distinct_records_where, start_at_timestamp, with_json
 from eddy.streaming.runner import batch_folder_writer, read_batches, run_available_now
 from eddy.tables import table, table_stream
 
@@ -37,10 +37,11 @@ def room_events(feed: DataFrame) -> DataFrame:
 
 def _kept(spark: SparkSession, base: str) -> DataFrame:
     """Distinct records that are JSON objects with a string vid and an integer ts."""
-    ev = room_events(_feed(spark, base))
-    ev = ev.where(F.col("is_object") & F.col("vid").isNotNull() & F.col("ts").isNotNull())
-    return distinct_records(ev.select("topic", "partition", "offset", "type", "uid", "vid", "ts",
-                                      "gift_value"))
+    ev = room_events(_feed(spark, base).select("topic", "partition", "offset", "value"))
+    keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("ts").isNotNull()
+    return distinct_records_where(
+        ev.select("topic", "partition", "offset", "type", "uid", "vid", "ts", "gift_value", keep.alias("_ok")),
+        "_ok")
 
 
 _KEPT_SQL = """
@@ -120,12 +121,13 @@ SELECT hour_start, CAST(rank AS INTEGER) AS rank, vid, gifts, gift_total FROM r
 
 def room_feed_json_fields(spark: SparkSession, base: str) -> DataFrame:
     """Typed fields of room messages, by name (VARIANT) and by JSON path (``$.note``)."""
-    feed = distinct_records(_feed(spark, base).select("topic", "partition", "offset", "value"))
-    ev = room_events(feed).where(F.col("is_object"))
+    feed = _feed(spark, base).select("topic", "partition", "offset", "value")
     note = F.get_json_object(F.col("value").cast("string"), "$.note")
-    return ev.select("partition", "offset", "type", "uid", "vid",
-                     F.coalesce("gift_value", F.lit(0)).alias("gift_value"), "ts",
-                     F.length(note).alias("note_len"))
+    ev = room_events(feed).select("topic", "partition", "offset", "is_object", "type", "uid", "vid",
+                                  F.coalesce("gift_value", F.lit(0)).alias("gift_value"), "ts",
+                                  F.length(note).alias("note_len"))
+    return distinct_records_where(ev, "is_object").select(
+        "partition", "offset", "type", "uid", "vid", "gift_value", "ts", "note_len")
 
 
 ROOM_FEED_JSON_FIELDS_SQL = """
@@ -208,12 +210,14 @@ def room_metric_running(spark: SparkSession, base: str) -> DataFrame:
     Records are ordered by (msg_time, partition, offset).  The totals come from
     the skew-safe scan, so the busiest room is spread over many tasks.
     """
-    feed = distinct_records(_feed(spark, base).select("topic", "partition", "offset", "msg_time",
-                                                      "value"))
-    ev = room_events(feed).where(F.col("is_object") & F.col("vid").isNotNull()
-                                 & F.col("type").isNotNull())
+    feed = _feed(spark, base).select("topic", "partition", "offset", "msg_time", "value")
     inc = F.when(F.col("type") == "gift", F.coalesce("gift_value", F.lit(0))).otherwise(1)
-    out = running_total(ev.withColumn("_inc", inc.cast("long")), ["vid", "type"],
+    ev = room_events(feed)
+    keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull()
+    ev = distinct_records_where(
+        ev.select("topic", "partition", "offset", "msg_time", "vid", "type", inc.cast("long").alias("_inc"),
+                  keep.alias("_ok")), "_ok")
+    out = running_total(ev, ["vid", "type"],
                         [F.col("msg_time"), F.col("partition"), F.col("offset")],
                         F.unix_micros("msg_time"), F.col("_inc"))
     return out.select("partition", "offset", "vid", "type", "total")

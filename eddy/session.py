@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
@@ -56,6 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+        return True
+    except RuntimeError:
+        return False
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/eddy/{name}-{uuid.uuid4().hex[:12]}"

@@ -18,10 +18,29 @@ RECORD_ID = ["topic", "partition", "offset"]
 def distinct_records(feed: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Apply it after projecting the needed columns so that the shuffle on the
-    record id carries only those.
+    Copies of a record are identical rows, and every column a job derives
+    from a record is a function of it, so on a batch the copies are removed by
+    a hash ``distinct`` over the projected columns (partial aggregation before
+    the shuffle, no sort).  A stream keeps state keyed by the record id only.
+    Apply it after projecting the needed columns, and filter on derived
+    columns after it: the aggregate keeps the filter from being pushed below
+    the decoding and evaluated once per condition.
     """
-    return feed.dropDuplicates(RECORD_ID)
+    if feed.isStreaming:
+        return feed.dropDuplicates(RECORD_ID)
+    return feed.distinct()
+
+
+def distinct_records_where(feed: DataFrame, keep: str) -> DataFrame:
+    """Distinct records (batch) whose boolean column ``keep`` is true.
+
+    ``keep`` is carried through the de-duplication as an aggregate, so the
+    filter runs on its value after the shuffle instead of being pushed below
+    the decoding, where each condition would decode the record again.
+    """
+    cols = [c for c in feed.columns if c != keep]
+    return (feed.groupBy(*cols).agg(F.max(F.coalesce(F.col(keep), F.lit(False))).alias(keep))
+            .where(F.col(keep)).drop(keep))
 
 
 def with_json(feed: DataFrame, value: str = "value", out: str = "_v") -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from eddy.session import build_session
+from eddy.session import build_session, has_checkpoint_root
 
 TABLES = ["room_feed", "signup_feed", "chat_lines", "sensor_lines", "shop_orders", "payments",
           "country_events", "area_snapshots", "cities", "members", "profiles", "profile_ops"]
@@ -31,8 +31,8 @@ def odd_base() -> str:
 def spark():
     conf = {"spark.driver.memory": "8g"}
     session = build_session("local[4]", "eddy-tests", shuffle_partitions=4, conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="eddy-ckpt-"))
+    if not has_checkpoint_root(session):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eddy-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
