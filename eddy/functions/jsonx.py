@@ -8,7 +8,9 @@ truncated or is not an object never fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -72,3 +74,17 @@ def int_or_digits(v: Column, key: str, signed: bool = False) -> Column:
 def is_int_or_digits(v: Column, key: str) -> Column:
     """True when the field is a JSON integer or a digit string that fits a long."""
     return int_or_digits(v, key).isNotNull()
+
+
+def decode(df: DataFrame, text: Column, fields: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Parse ``text`` once and add one column per entry of ``fields``.
+
+    Each entry maps a column name to a function of the parsed VARIANT.  The
+    columns come out of a one-row generator, so a later filter on them stays
+    above it instead of being pushed down and parsing the text again for every
+    condition.
+    """
+    cols = df.columns
+    parsed = df.withColumn("_v", parse(text))
+    decoded = F.struct(*[f(F.col("_v")).alias(n) for n, f in fields.items()])
+    return parsed.select(*cols, F.inline(F.array(decoded)))

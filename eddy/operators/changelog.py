@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from eddy.operators.scan import row_number_by_key
 
 
-def running_count(df: DataFrame, keys: Sequence[str], seq: str, out: str = "_k") -> DataFrame:
+def running_count(df: DataFrame, keys: Sequence[str], seq: str, out: str = "_k",
+                  layout: tuple[int, int] | None = None) -> DataFrame:
     """Add ``out``: the row's 1-based position within its key, by ``seq``."""
-    return row_number_by_key(df, keys, [F.col(seq)], F.col(seq), out=out)
+    return row_number_by_key(df, keys, [F.col(seq)], F.col(seq), out=out, layout=layout)
 
 
 def append_only(df: DataFrame) -> DataFrame:

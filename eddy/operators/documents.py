@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions import jsonx
-from eddy.operators.scan import prefix
+from eddy.operators.scan import bucket_layout, prefix
 
 ACTIONS = ("index", "create", "update", "delete")
 
@@ -67,6 +67,7 @@ def bulk_outcomes(docs: DataFrame, ops: DataFrame, fields: dict[str, str],
     """Every request with ``exists_before`` and its ``outcome``:
     created, updated, deleted, not_found or failed."""
     b, s = order
+    layout = bucket_layout(ops, F.col(b))
     req = parse_requests(ops, fields)
     a = F.col("action")
     ok = F.col("body_ok")
@@ -75,7 +76,7 @@ def bulk_outcomes(docs: DataFrame, ops: DataFrame, fields: dict[str, str],
              .when(a == "delete", F.lit(False)))
     req = req.withColumn("_set", F.when(sets.isNotNull(), F.struct(F.col(b), F.col(s), sets.alias("e"))))
     scanned = prefix(req, ["doc_id"], [F.col(b), F.col(s)], F.col(b), F.col("_set"), "max",
-                     "_last_set", inclusive=False)
+                     "_last_set", inclusive=False, layout=layout)
     initial = docs.select(F.col("_id").alias("doc_id"), F.lit(True).alias("_initial"))
     j = scanned.join(initial, "doc_id", "left")
     exists = F.coalesce(F.col("_last_set.e"), F.col("_initial"), F.lit(False))

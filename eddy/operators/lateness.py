@@ -16,23 +16,24 @@ from eddy.operators.scan import prefix
 
 
 def running_max(df: DataFrame, seq: str, ms: str, out: str = "max_ms",
-                inclusive: bool = True) -> DataFrame:
+                inclusive: bool = True, layout: tuple[int, int] | None = None) -> DataFrame:
     """Largest ``ms`` over this row (if ``inclusive``) and all earlier rows."""
-    return prefix(df, [], [F.col(seq)], F.col(seq), F.col(ms), "max", out, inclusive)
+    return prefix(df, [], [F.col(seq)], F.col(seq), F.col(ms), "max", out, inclusive, layout)
 
 
-def watermark_trace(df: DataFrame, seq: str, ms: str, delay_ms: int) -> DataFrame:
+def watermark_trace(df: DataFrame, seq: str, ms: str, delay_ms: int,
+                    layout: tuple[int, int] | None = None) -> DataFrame:
     """Each event with the running maximum and the watermark after it."""
-    return (running_max(df, seq, ms, "max_ms", True)
+    return (running_max(df, seq, ms, "max_ms", True, layout)
             .withColumn("wm_ms", F.col("max_ms") - F.lit(delay_ms)))
 
 
 def classify(df: DataFrame, seq: str, ms: str, delay_ms: int, size_ms: int,
-             grace_ms: int = 0) -> DataFrame:
+             grace_ms: int = 0, layout: tuple[int, int] | None = None) -> DataFrame:
     """Add window bounds ``_ws``/``_we``, the watermark ``_wm`` before the row, and
     ``_status``: ``on_time`` (no watermark yet, or it is before the window end),
     ``late`` (within ``grace_ms`` after the end) or ``dropped``."""
-    with_wm = running_max(df, seq, ms, "_prev_max", inclusive=False)
+    with_wm = running_max(df, seq, ms, "_prev_max", inclusive=False, layout=layout)
     ws = F.col(ms) - F.pmod(F.col(ms), F.lit(size_ms))
     out = (with_wm.withColumn("_wm", F.col("_prev_max") - F.lit(delay_ms))
                   .withColumn("_ws", ws)
@@ -45,6 +46,6 @@ def classify(df: DataFrame, seq: str, ms: str, delay_ms: int, size_ms: int,
 
 
 def accept_on_time(df: DataFrame, seq: str, ms: str, delay_ms: int, size_ms: int,
-                   grace_ms: int = 0) -> DataFrame:
+                   grace_ms: int = 0, layout: tuple[int, int] | None = None) -> DataFrame:
     """Rows whose window is still open when they arrive."""
-    return classify(df, seq, ms, delay_ms, size_ms, grace_ms).where(F.col("_status") == "on_time")
+    return classify(df, seq, ms, delay_ms, size_ms, grace_ms, layout).where(F.col("_status") == "on_time")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.scan import prefix, row_number_by_key, with_lagged
+from eddy.operators.scan import bucket_layout, prefix, row_number_by_key, with_lagged
 
 
 def tumbling(ts: Column, size: str) -> Column:
@@ -38,13 +38,13 @@ def assign_window(df: DataFrame, ts: str, size: str, window_time_lag: str = "1 m
 
 
 def count_window_tumbling(df: DataFrame, keys: Sequence[str], seq: str, value: str,
-                          size: int) -> DataFrame:
+                          size: int, layout: tuple[int, int] | None = None) -> DataFrame:
     """Per key, one row per complete block of ``size`` consecutive rows.
 
     Blocks come from each row's position in its key (a skew-safe scan), so the
     grouping is an ordinary partial aggregate.  An incomplete tail emits nothing.
     """
-    ranked = row_number_by_key(df, keys, [F.col(seq)], F.col(seq), out="_rn")
+    ranked = row_number_by_key(df, keys, [F.col(seq)], F.col(seq), out="_rn", layout=layout)
     blocks = ranked.withColumn("window_no", F.floor((F.col("_rn") - 1) / size) + 1)
     out = (blocks.groupBy(*keys, "window_no")
            .agg(F.count(F.lit(1)).alias("_n"), F.max(seq).alias("last_seq"),
@@ -53,15 +53,15 @@ def count_window_tumbling(df: DataFrame, keys: Sequence[str], seq: str, value: s
 
 
 def count_window_sliding(df: DataFrame, keys: Sequence[str], seq: str, value: str,
-                         size: int) -> DataFrame:
+                         size: int, layout: tuple[int, int] | None = None) -> DataFrame:
     """Per key and row, the sum of this row and up to ``size - 1`` earlier rows.
 
     Computed as a difference of running sums: S(n) - S(n - size), where the
     earlier sum is found by an equi-join on (key, position).  Short prefixes
     are included.
     """
-    ranked = row_number_by_key(df, keys, [F.col(seq)], F.col(seq), out="_rn")
-    layout = None
+    layout = layout or bucket_layout(df, F.col(seq))
+    ranked = row_number_by_key(df, keys, [F.col(seq)], F.col(seq), out="_rn", layout=layout)
     summed = prefix(ranked, keys, [F.col(seq)], F.col(seq), F.col(value).cast("long"),
                     "sum", "_s", True, layout)
     lagged = with_lagged(summed, keys, "_rn", size, ["_s"], "lag_")

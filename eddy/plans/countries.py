@@ -10,7 +10,9 @@ from eddy.functions import jsonx
 from eddy.operators.enrich import lookup_in_version, version_in_force
 from eddy.operators.relational import broadcast_if_small
 from eddy.functions.temporal import utc_hour_of_ms
-from eddy.tables import table
+from eddy.session import new_run_folder
+from eddy.streaming.runner import batch_folder_writer, read_batches, run_available_now
+from eddy.tables import table, table_stream
 
 DATA_TYPE = "array<struct<type:string,score:double,level:string>>"
 
@@ -27,12 +29,13 @@ def parse_country_events(lines: DataFrame) -> DataFrame:
     Lines that are not JSON objects are left out.  ``data`` keeps its elements
     as given (missing gives NULL, an empty array stays empty).
     """
-    v = jsonx.parse(F.col("line"))
-    return (lines.withColumn("_v", v).where(jsonx.is_object(F.col("_v")))
-            .withColumn("dt", jsonx.string_field(F.col("_v"), "dt"))
-            .withColumn("country_code", jsonx.string_field(F.col("_v"), "countryCode"))
-            .withColumn("data", F.try_variant_get(F.col("_v"), "$.data", DATA_TYPE))
-            .drop("_v"))
+    decoded = jsonx.decode(lines, F.col("line"), {
+        "_is_object": jsonx.is_object,
+        "dt": lambda v: jsonx.string_field(v, "dt"),
+        "country_code": lambda v: jsonx.string_field(v, "countryCode"),
+        "data": lambda v: F.try_variant_get(v, "$.data", DATA_TYPE),
+    })
+    return decoded.where("_is_object").drop("_is_object")
 
 
 def country_area_enrich(spark: SparkSession, base: str) -> DataFrame:
@@ -44,14 +47,38 @@ def country_area_enrich(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _enriched_in_force(spark: SparkSession, base: str) -> DataFrame:
-    ev = parse_country_events(table(spark, base, "country_events"))
-    snaps = table(spark, base, "area_snapshots")
-    with_version = version_in_force(ev, F.col("arrival_time"), snaps)
-    return lookup_in_version(with_version, snaps, "country_code", "country", "area")
+    return enrich_in_force(table(spark, base, "country_events"), table(spark, base, "area_snapshots"))
+
+
+def enrich_in_force(events: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Events (with ``arrival_time``) enriched from the snapshot version in force at arrival."""
+    ev = parse_country_events(events)
+    with_version = version_in_force(ev, F.col("arrival_time"), snapshots)
+    return lookup_in_version(with_version, snapshots, "country_code", "country", "area")
 
 
 def country_area_refreshing(spark: SparkSession, base: str) -> DataFrame:
-    """Enrich each event with the snapshot version in force when it arrived."""
+    """Stream job: enrich each event with the snapshot version in force when it arrived.
+
+    Every micro-batch reads the snapshot table again, so a version added while
+    the stream runs is used from the next batch on; each batch overwrites its
+    own output folder, so a replay writes it once.
+    """
+    path = new_run_folder(spark, "country_area_refreshing")
+    write = batch_folder_writer(f"{path}/events")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        snapshots = table(spark, base, "area_snapshots")
+        write(enrich_in_force(batch, snapshots).select("seq", "version", "area", "dt", "data"), batch_id)
+
+    events = table_stream(spark, base, "country_events")
+    run_available_now(events.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
+                      .foreachBatch(enrich))
+    return read_batches(spark, f"{path}/events").select("seq", "version", "area", "dt", "data")
+
+
+def country_area_refreshing_log(spark: SparkSession, base: str) -> DataFrame:
+    """Batch form over the whole event table."""
     return _enriched_in_force(spark, base).select("seq", "version", "area", "dt", "data")
 
 

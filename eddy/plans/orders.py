@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from eddy.functions.temporal import local_wall_clock
 from eddy.operators import changelog
 from eddy.operators.lateness import accept_on_time
+from eddy.operators.scan import bucket_layout
 from eddy.operators.relational import (broadcast_if_small, first_n, group_first_n, label_rows,
                                        route, select_labelled, write_named_outputs)
 from eddy.operators.windows import assign_window, flatten_window
 from eddy.session import new_run_folder
 from eddy.sources.shop import distinct_orders
-from eddy.tables import table
+from eddy.streaming.watermark import run_window_summary
+from eddy.tables import table, table_stream
 
 
 def _orders(spark: SparkSession, base: str) -> DataFrame:
@@ -293,7 +295,8 @@ FROM o LEFT JOIN r ON CAST(o.order_id AS VARCHAR) = r.pid AND r.rn = 1
 
 
 def _user_positions(spark: SparkSession, base: str) -> DataFrame:
-    return changelog.running_count(_orders(spark, base), ["user_id"], "ingest_seq")
+    layout = bucket_layout(table(spark, base, "shop_orders"), F.col("ingest_seq"))
+    return changelog.running_count(_orders(spark, base), ["user_id"], "ingest_seq", layout=layout)
 
 
 def order_count_retract(spark: SparkSession, base: str) -> DataFrame:
@@ -337,7 +340,31 @@ SELECT ingest_seq, CASE WHEN k = 1 THEN '+I' ELSE '+U' END AS op, user_id, k AS
 
 def order_watermark_summary(spark: SparkSession, base: str, delay_ms: int = 5000,
                             size_ms: int = 10000) -> DataFrame:
-    """Event-time 10 s summary where late orders are ignored.
+    """Stream job: event-time 10 s order summary where late orders are ignored.
+
+    Orders are read as a stream; repeats of an order id are dropped by keyed
+    state.  Every micro-batch judges its orders against the watermark carried
+    from earlier batches and emits each window once, when it closes.
+    """
+    path = new_run_folder(spark, "order_watermark_summary")
+    return watermark_summary_of_stream(table_stream(spark, base, "shop_orders"), path, delay_ms, size_ms)
+
+
+def watermark_summary_of_stream(orders: DataFrame, path: str, delay_ms: int = 5000,
+                                size_ms: int = 10000) -> DataFrame:
+    """Run the watermark summary over an order stream; output and carried state go to ``path``."""
+    orders = distinct_orders(orders).where(F.col("order_time").isNotNull())
+    rows = orders.select("ingest_seq", "order_type", "price", F.unix_millis("order_time").alias("_ms"))
+    out = run_window_summary(rows, path, "ingest_seq", "_ms", "order_type", "price", delay_ms, size_ms,
+                             "_ws long, order_type string, cnt long, vsum decimal(20,2)")
+    return out.select(F.timestamp_millis("_ws").alias("window_start"),
+                      F.timestamp_millis(F.col("_ws") + size_ms).alias("window_end"),
+                      "order_type", F.col("cnt").alias("order_cnt"), F.col("vsum").alias("price_sum"))
+
+
+def order_watermark_summary_log(spark: SparkSession, base: str, delay_ms: int = 5000,
+                                size_ms: int = 10000) -> DataFrame:
+    """Batch form over the whole order log: event-time 10 s summary where late orders are ignored.
 
     Before each order (in ingest order) the watermark is the largest earlier
     order time minus the delay; an order counts only while its window's end is
@@ -346,7 +373,8 @@ def order_watermark_summary(spark: SparkSession, base: str, delay_ms: int = 5000
     """
     o = (_orders(spark, base).where(F.col("order_time").isNotNull())
          .withColumn("_ms", F.unix_millis("order_time")))
-    kept = accept_on_time(o, "ingest_seq", "_ms", delay_ms, size_ms, grace_ms=0)
+    layout = bucket_layout(table(spark, base, "shop_orders"), F.col("ingest_seq"))
+    kept = accept_on_time(o, "ingest_seq", "_ms", delay_ms, size_ms, grace_ms=0, layout=layout)
     g = (kept.groupBy("_ws", "order_type")
          .agg(F.count(F.lit(1)).alias("order_cnt"), F.sum("price").alias("price_sum")))
     return g.select(F.timestamp_millis("_ws").alias("window_start"),

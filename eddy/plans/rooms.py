@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from eddy.functions import jsonx
 from eddy.functions.temporal import utc_date_of_ms, utc_hour_of_ms
 from eddy.operators.relational import group_first_n
+from eddy.operators.scan import bucket_layout
 from eddy.operators.state import running_total
 from eddy.session import new_run_folder
-from eddy.sources.feeds import bounded, distinct_records, distinct_records_where, start_at_timestamp, with_json
-from eddy.streaming.runner import batch_folder_writer, read_batches, run_available_now
+from eddy.sources.feeds import bounded, distinct_records, distinct_records_where, start_at_timestamp
+from eddy.streaming.runner import batch_folder_writer, read_batches, run_append_to_files, run_available_now
+from eddy.streaming.state import running_sum_stream
 from eddy.tables import table, table_stream
 
 
@@ -25,14 +27,16 @@ def _feed(spark: SparkSession, base: str) -> DataFrame:
 def room_events(feed: DataFrame) -> DataFrame:
     """Decode room messages: ``type``, ``uid``, ``vid`` (strings), ``ts`` (integer ms),
     ``gift_value`` (integer or digit string) and ``is_object``."""
-    v = F.col("_v")
-    return (with_json(feed)
-            .withColumn("is_object", jsonx.is_object(v))
-            .withColumn("type", jsonx.string_field(v, "type"))
-            .withColumn("uid", jsonx.string_field(v, "uid"))
-            .withColumn("vid", jsonx.string_field(v, "vid"))
-            .withColumn("ts", jsonx.int_field(v, "ts"))
-            .withColumn("gift_value", jsonx.int_or_digits(v, "value")))
+    return jsonx.decode(feed, F.col("value").cast("string"), {
+        "is_object": jsonx.is_object,
+        "type": lambda v: jsonx.string_field(v, "type"),
+        "uid": lambda v: jsonx.string_field(v, "uid"),
+        "vid": lambda v: jsonx.string_field(v, "vid"),
+        "ts": lambda v: jsonx.int_field(v, "ts"),
+        "gift_value": lambda v: jsonx.int_or_digits(v, "value"),
+        # The gift value is absent or JSON null, rather than of a wrong type.
+        "no_value": lambda v: ~jsonx.present(v, "value") | jsonx.is_null_value(v, "value"),
+    })
 
 
 def _kept(spark: SparkSession, base: str) -> DataFrame:
@@ -147,10 +151,8 @@ FROM j WHERE json_type(js) = 'OBJECT'
 
 
 def _ingest_split(batch: DataFrame) -> DataFrame:
-    v = F.col("_v")
     ev = room_events(batch)
-    value_ok = (~jsonx.present(v, "value") | jsonx.is_null_value(v, "value")
-                | F.col("gift_value").isNotNull())
+    value_ok = F.col("no_value") | F.col("gift_value").isNotNull()
     valid = (F.col("is_object") & F.col("type").isNotNull() & F.col("uid").isNotNull()
              & F.col("vid").isNotNull() & F.col("ts").isNotNull() & value_ok)
     return ev.withColumn("valid", F.coalesce(valid, F.lit(False)))
@@ -204,22 +206,47 @@ FROM k WHERE t_val IS NULL OR t_val = 'NULL' OR t_val IN ('BIGINT', 'UBIGINT')
 """
 
 
+def _metric_increment():
+    return F.when(F.col("type") == "gift", F.coalesce("gift_value", F.lit(0))).otherwise(1).cast("long")
+
+
 def room_metric_running(spark: SparkSession, base: str) -> DataFrame:
-    """Running metric per room and interaction type: gifts add their value, others one.
+    """Stream job: running metric per room and interaction type, one row per record.
+
+    The topic is read as a stream; redelivered copies are dropped by state
+    keyed on the record id, and each (room, type) keeps its total in keyed
+    state.  Within a micro-batch a key's records are ordered by (msg_time,
+    partition, offset).
+    """
+    feed = table_stream(spark, base, "room_feed").select("topic", "partition", "offset", "msg_time", "value")
+    ev = room_events(distinct_records(feed))
+    ev = ev.where(F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull())
+    rows = ev.select("partition", "offset", "msg_time", "vid", "type", _metric_increment().alias("inc"))
+    totals = running_sum_stream(rows, ["vid", "type"], ["msg_time", "partition", "offset"], "inc",
+                                ["partition", "offset", "vid", "type"],
+                                "partition int, offset long, vid string, type string, total long")
+    path = new_run_folder(spark, "room_metric_running")
+    run_append_to_files(totals, path)
+    return spark.read.parquet(f"{path}/data")
+
+
+def room_metric_running_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Batch recomputation of the running room metric over the whole topic table.
 
     Records are ordered by (msg_time, partition, offset).  The totals come from
     the skew-safe scan, so the busiest room is spread over many tasks.
     """
     feed = _feed(spark, base).select("topic", "partition", "offset", "msg_time", "value")
-    inc = F.when(F.col("type") == "gift", F.coalesce("gift_value", F.lit(0))).otherwise(1)
+    inc = _metric_increment()
     ev = room_events(feed)
     keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull()
     ev = distinct_records_where(
         ev.select("topic", "partition", "offset", "msg_time", "vid", "type", inc.cast("long").alias("_inc"),
                   keep.alias("_ok")), "_ok")
+    layout = bucket_layout(_feed(spark, base), F.unix_micros("msg_time"))
     out = running_total(ev, ["vid", "type"],
                         [F.col("msg_time"), F.col("partition"), F.col("offset")],
-                        F.unix_micros("msg_time"), F.col("_inc"))
+                        F.unix_micros("msg_time"), F.col("_inc"), layout=layout)
     return out.select("partition", "offset", "vid", "type", "total")
 
 

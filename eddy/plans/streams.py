@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from eddy.functions import jsonx
 from eddy.operators.changelog import append_only
 from eddy.session import new_run_folder
-from eddy.sources.feeds import with_json
 from eddy.sources.shop import distinct_orders
 from eddy.streaming.runner import run_append_to_files, run_available_now
 from eddy.streaming.sinks import buffered_rows, buffered_writer
@@ -95,9 +94,9 @@ def merged_event_windows(rooms: DataFrame, chats: DataFrame) -> DataFrame:
     (Spark's default policy), so the slower input holds windows open and a
     window is emitted once, when both inputs have passed its end.
     """
-    r = (with_json(rooms).where(jsonx.is_object(F.col("_v")))
-         .select(F.timestamp_millis(jsonx.int_field(F.col("_v"), "ts")).alias("event_time"))
-         .where(F.col("event_time").isNotNull())
+    decoded = jsonx.decode(rooms.select("value"), F.col("value").cast("string"),
+                           {"event_time": lambda v: F.timestamp_millis(jsonx.int_field(v, "ts"))})
+    r = (decoded.select("event_time").where(F.col("event_time").isNotNull())
          .withWatermark("event_time", MERGED_DELAY).withColumn("source", F.lit("room_feed")))
     c = (chats.select(F.col("sent_time").alias("event_time"))
          .withWatermark("event_time", MERGED_DELAY).withColumn("source", F.lit("chat_lines")))
