@@ -46,7 +46,9 @@ def window_summary_batch(batch: DataFrame, batch_id: int, path: str, seq: str, m
             F.sum("cnt").alias("cnt"), F.sum("vsum").alias("vsum"))
     batch_max = batch.agg(F.max(ms).alias("m")).first()["m"]
     hwm = max(x for x in (carried, batch_max) if x is not None) if (carried, batch_max) != (None, None) else None
-    partial = partial.persist()
+    # Sums of sums widen decimals; keep the carried table's declared types.
+    declared = spark.createDataFrame([], partial_schema).schema
+    partial = partial.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]).persist()
     try:
         closes = (F.col("_ws") + size_ms <= F.lit(hwm - delay_ms)) if hwm is not None else F.lit(False)
         partial.where(closes).write.mode("overwrite").parquet(f"{path}/closed/batch_id={batch_id}")
