@@ -130,3 +130,22 @@ e AS (SELECT seq, CASE WHEN json_type(js, '$.dt') = 'VARCHAR' THEN js ->> '$.dt'
 s AS (SELECT DISTINCT country, area FROM area_snapshots WHERE version = (SELECT max(version) FROM area_snapshots))
 SELECT seq, dt, area, data FROM e JOIN s ON e.cc = s.country
 """
+
+
+def rewrite_field(events: DataFrame, key: str, value) -> DataFrame:
+    """Re-encode decoded events as JSON text with one field replaced.
+
+    The other fields keep their values, the ``data`` array of objects included.
+    """
+    return events.withColumn("out_line", F.to_json(F.struct(
+        F.col("dt").alias("dt"), value.alias(key), F.col("data").alias("data"))))
+
+
+def country_event_rewrite(spark: SparkSession, base: str) -> DataFrame:
+    """Events as JSON text whose ``countryCode`` holds the area of the newest snapshot.
+
+    Unknown countries are dropped, as in the enrichment; ``dt`` and ``data`` are
+    carried over unchanged.
+    """
+    enriched = country_area_enrich(spark, base)
+    return rewrite_field(enriched, "countryCode", F.col("area")).select("seq", "out_line")

@@ -14,6 +14,7 @@ from eddy.operators.relational import (broadcast_if_small, first_n, group_first_
 from eddy.operators.windows import assign_window, flatten_window
 from eddy.session import new_run_folder
 from eddy.sources.shop import distinct_orders
+from eddy.streaming.runner import run_update_to_table
 from eddy.streaming.watermark import run_window_summary
 from eddy.tables import table, table_stream
 
@@ -39,6 +40,21 @@ def order_type_tumble_summary(spark: SparkSession, base: str) -> DataFrame:
     return _type_summary(_orders(spark, base), F.window("order_time", "10 seconds"))
 
 
+def type_summary_stream(spark: SparkSession, orders: DataFrame, path: str, size: str = "10 seconds",
+                        slide: str | None = None) -> DataFrame:
+    """The tumbling (or, with ``slide``, hopping) type summary over an order stream.
+
+    Repeated order ids are dropped by keyed state; each micro-batch writes the
+    windows it changed and the final table keeps each window's newest row.
+    """
+    timed = distinct_orders(orders).where(F.col("order_time").isNotNull())
+    window = F.window("order_time", size, slide) if slide else F.window("order_time", size)
+    g = (timed.groupBy(window.alias("window"), "order_type")
+         .agg(F.count(F.lit(1)).alias("order_cnt"), F.sum("price").alias("price_sum")))
+    flat = flatten_window(g).select("window_start", "window_end", "order_type", "order_cnt", "price_sum")
+    return run_update_to_table(spark, flat, ["window_start", "window_end", "order_type"], path)
+
+
 ORDER_TYPE_TUMBLE_SUMMARY_SQL = """
 WITH o AS (SELECT DISTINCT order_id, order_type, price, epoch_ms(order_time) AS ms
            FROM shop_orders WHERE order_time IS NOT NULL)

@@ -16,7 +16,7 @@ from eddy.operators.state import running_total
 from eddy.session import new_run_folder
 from eddy.sources.feeds import bounded, distinct_records, distinct_records_where, start_at_timestamp
 from eddy.streaming.runner import batch_folder_writer, read_batches, run_append_to_files, run_available_now
-from eddy.streaming.state import running_sum_stream
+from eddy.streaming.state import carried_running_sum, running_sum_stream
 from eddy.tables import table, table_stream
 
 
@@ -214,10 +214,38 @@ def room_metric_running(spark: SparkSession, base: str) -> DataFrame:
     """Stream job: running metric per room and interaction type, one row per record.
 
     The topic is read as a stream; redelivered copies are dropped by state
-    keyed on the record id, and each (room, type) keeps its total in keyed
-    state.  Within a micro-batch a key's records are ordered by (msg_time,
-    partition, offset).
+    keyed on the record id.  Each micro-batch computes its running totals with
+    the skew-safe scan and continues them from a per-key totals table carried
+    between batches.  A room's records are ordered by (msg_time, partition,
+    offset) within a batch; batches follow arrival order.
     """
+    path = new_run_folder(spark, "room_metric_running")
+    return room_metrics_of_stream(spark, table_stream(spark, base, "room_feed"), path)
+
+
+def room_metrics_of_stream(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Run the running room metric over a record stream; rows and carried totals go to ``path``."""
+    feed = records.select("topic", "partition", "offset", "msg_time", "value")
+    write = batch_folder_writer(f"{path}/rows")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        ev = room_events(batch)
+        keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull()
+        rows = ev.where(keep).select("partition", "offset", "msg_time", "vid", "type",
+                                     _metric_increment().alias("inc"))
+        out = carried_running_sum(rows, batch_id, path, ["vid", "type"], ["msg_time", "partition", "offset"],
+                                  F.unix_micros("msg_time"), "inc", ["partition", "offset", "vid", "type"],
+                                  "vid string, type string, total long")
+        write(out, batch_id)
+
+    run_available_now(distinct_records(feed).writeStream
+                      .option("checkpointLocation", f"{path}/_checkpoint").foreachBatch(run_batch))
+    return read_batches(spark, f"{path}/rows").select("partition", "offset", "vid", "type", "total")
+
+
+def room_metric_running_keyed_state(spark: SparkSession, base: str) -> DataFrame:
+    """The same stream job with the totals kept in Spark's keyed state store
+    (a stateful processor per (room, type), RocksDB-backed)."""
     feed = table_stream(spark, base, "room_feed").select("topic", "partition", "offset", "msg_time", "value")
     ev = room_events(distinct_records(feed))
     ev = ev.where(F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull())
@@ -225,7 +253,7 @@ def room_metric_running(spark: SparkSession, base: str) -> DataFrame:
     totals = running_sum_stream(rows, ["vid", "type"], ["msg_time", "partition", "offset"], "inc",
                                 ["partition", "offset", "vid", "type"],
                                 "partition int, offset long, vid string, type string, total long")
-    path = new_run_folder(spark, "room_metric_running")
+    path = new_run_folder(spark, "room_metric_running_keyed_state")
     run_append_to_files(totals, path)
     return spark.read.parquet(f"{path}/data")
 

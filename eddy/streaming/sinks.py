@@ -69,3 +69,14 @@ def relayed(spark: SparkSession, path: str) -> DataFrame:
 def buffered_rows(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path).drop("batch_id")
 
+
+
+def console_writer(stream: DataFrame, rows: int = 20, mode: str = "append"):
+    """Print each micro-batch's rows to the driver's console."""
+    return (stream.writeStream.format("console").outputMode(mode)
+            .option("numRows", rows).option("truncate", "false"))
+
+
+def print_rows(df: DataFrame, rows: int = 20) -> None:
+    """Print the first rows of a batch result."""
+    df.show(rows, truncate=False)

@@ -46,3 +46,46 @@ def running_sum_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return df.groupBy(*keys).transformWithStateInPandas(
         RunningSum(order, value, out, total), out_schema, "Append", "None")
+
+
+def latest_batch_table(spark, path: str, before: int, schema: str):
+    """The table written by the newest micro-batch before ``before``, or None."""
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+    try:
+        all_batches = spark.read.schema(schema + ", batch_id long").option("basePath", path).parquet(f"{path}/batch_id=*")
+    except AnalysisException:
+        return None
+    ids = [r[0] for r in all_batches.select("batch_id").distinct().where(F.col("batch_id") < before).collect()]
+    if not ids:
+        return None
+    return all_batches.where(F.col("batch_id") == max(ids)).drop("batch_id")
+
+
+def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
+                        order: Sequence[str], order_num, value: str, out: Sequence[str],
+                        totals_schema: str, total: str = "total") -> DataFrame:
+    """Running sums of one micro-batch, continued from the totals of earlier batches.
+
+    Inside the batch the sums come from the skew-safe scan (JVM-side); the
+    carried totals are a table with one row per key, written per batch id, so
+    a replayed batch reads the same carry and overwrites its own output.
+    Returns the batch's output rows (not yet written).
+    """
+    from pyspark.sql import functions as F
+
+    from eddy.operators.scan import prefix
+
+    spark = batch.sparkSession
+    carried = latest_batch_table(spark, f"{path}/totals", batch_id, totals_schema)
+    inside = prefix(batch, list(keys), [F.col(c) for c in order], order_num, F.col(value), "sum", "_in")
+    if carried is not None:
+        inside = inside.join(carried.withColumnRenamed(total, "_carried"), list(keys), "left")
+    else:
+        inside = inside.withColumn("_carried", F.lit(0).cast("long"))
+    rows = inside.withColumn(total, F.coalesce("_carried", F.lit(0)) + F.col("_in"))
+    ends = rows.groupBy(*keys).agg(F.max(total).alias(total))
+    new_totals = ends if carried is None else (
+        carried.unionByName(ends).groupBy(*keys).agg(F.max(total).alias(total)))
+    new_totals.write.mode("overwrite").parquet(f"{path}/totals/batch_id={batch_id}")
+    return rows.select(*out, total)

@@ -31,3 +31,19 @@ def test_watermark_summary_across_batches(spark, base):
     assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), O.ORDER_WATERMARK_SUMMARY_SQL))
     batches = [d for d in os.listdir(f"{run}/job/hwm")]
     assert len(batches) >= 5
+
+
+def test_room_metric_keyed_state_matches_batch(spark, base):
+    from eddy.plans import rooms as R
+    assert_same_rows(rows_of_spark(R.room_metric_running_keyed_state(spark, base)),
+                     rows_of_duck(duck(base), R.ROOM_METRIC_RUNNING_SQL))
+
+
+def test_room_metric_carried_across_batches(spark, base):
+    from eddy.plans import rooms as R
+    run = new_run_folder(spark, "metric-batches")
+    _split(f"{base}/room_feed.parquet", f"{run}/in", "msg_time", 4)
+    schema = spark.read.parquet(f"{base}/room_feed.parquet").schema
+    out = R.room_metrics_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), R.ROOM_METRIC_RUNNING_SQL))
+    assert len(os.listdir(f"{run}/job/totals")) >= 4
