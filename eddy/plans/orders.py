@@ -359,7 +359,7 @@ def order_watermark_summary(spark: SparkSession, base: str, delay_ms: int = 5000
     """Stream job: event-time 10 s order summary where late orders are ignored.
 
     Orders are read as a stream; repeats of an order id are dropped by keyed
-    state.  Every micro-batch judges its orders against the watermark carried
+    state.  Every micro-batch checks its orders against the watermark carried
     from earlier batches and emits each window once, when it closes.
     """
     path = new_run_folder(spark, "order_watermark_summary")

@@ -231,12 +231,16 @@ def room_metrics_of_stream(spark: SparkSession, records: DataFrame, path: str) -
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         ev = room_events(batch)
         keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull()
+        # Decoded once and kept: the scan reads the rows more than once.
         rows = ev.where(keep).select("partition", "offset", "msg_time", "vid", "type",
-                                     _metric_increment().alias("inc"))
-        out = carried_running_sum(rows, batch_id, path, ["vid", "type"], ["msg_time", "partition", "offset"],
-                                  F.unix_micros("msg_time"), "inc", ["partition", "offset", "vid", "type"],
-                                  "vid string, type string, total long")
-        write(out, batch_id)
+                                     _metric_increment().alias("inc")).persist()
+        try:
+            out = carried_running_sum(rows, batch_id, path, ["vid", "type"], ["msg_time", "partition", "offset"],
+                                      F.unix_micros("msg_time"), "inc", ["partition", "offset", "vid", "type"],
+                                      "vid string, type string, total long")
+            write(out, batch_id)
+        finally:
+            rows.unpersist()
 
     run_available_now(distinct_records(feed).writeStream
                       .option("checkpointLocation", f"{path}/_checkpoint").foreachBatch(run_batch))

@@ -15,7 +15,7 @@ from eddy.functions import jsonx
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def distinct_records(feed: DataFrame) -> DataFrame:
+def distinct_records(feed: DataFrame, redelivery_bound: str | None = None) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Copies of a record are identical rows, and every column a job derives
@@ -25,8 +25,16 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     Apply it after projecting the needed columns, and filter on derived
     columns after it: the aggregate keeps the filter from being pushed below
     the decoding and evaluated once per condition.
+
+    On a stream the de-duplication state holds every record id seen.  When
+    copies are known to arrive within ``redelivery_bound`` (for example
+    ``"1 hour"``) of the original's ``msg_time``, pass it to let the state
+    forget older ids.
     """
     if feed.isStreaming:
+        if redelivery_bound:
+            return (feed.withWatermark("msg_time", redelivery_bound)
+                    .dropDuplicatesWithinWatermark(RECORD_ID))
         return feed.dropDuplicates(RECORD_ID)
     return feed.distinct()
 

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.operators.scan import prefix
+from eddy.operators.scan import MAX_BUCKETS, ROWS_PER_BUCKET, prefix
 from eddy.streaming.runner import run_available_now
 
 HWM_SCHEMA = "hwm long"
@@ -33,10 +33,19 @@ def window_summary_batch(batch: DataFrame, batch_id: int, path: str, seq: str, m
     """Process one micro-batch of a row-by-row watermark window summary."""
     spark = batch.sparkSession
     prev_hwm = _read_or_none(spark, f"{path}/hwm/batch_id={batch_id - 1}", HWM_SCHEMA)
-    carried = prev_hwm.first()["hwm"] if prev_hwm is not None and prev_hwm.count() else None
+    first = prev_hwm.first() if prev_hwm is not None else None
+    carried = first["hwm"] if first is not None else None
     pending = _read_or_none(spark, f"{path}/pending/batch_id={batch_id - 1}", partial_schema)
 
-    b = prefix(batch, [], [F.col(seq)], F.col(seq), F.col(ms), "max", "_prev", inclusive=False)
+    # One pass for the batch's event-time maximum and the scan's bucket layout.
+    stats = batch.agg(F.max(ms).alias("m"), F.min(seq).alias("lo"), F.max(seq).alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
+    batch_max = stats["m"]
+    layout = (0, 1)
+    if stats["n"]:
+        n_buckets = min(max(-(-stats["n"] // ROWS_PER_BUCKET), 1), MAX_BUCKETS)
+        layout = (int(stats["lo"]), max(-(-(int(stats["hi"]) - int(stats["lo"]) + 1) // n_buckets), 1))
+    b = prefix(batch, [], [F.col(seq)], F.col(seq), F.col(ms), "max", "_prev", inclusive=False, layout=layout)
     before = F.greatest(F.col("_prev"), F.lit(carried).cast("long")) if carried is not None else F.col("_prev")
     ws = F.col(ms) - F.pmod(F.col(ms), F.lit(size_ms))
     accepted = b.where(before.isNull() | (before - delay_ms < ws + size_ms)).withColumn("_ws", ws)
@@ -44,7 +53,6 @@ def window_summary_batch(batch: DataFrame, batch_id: int, path: str, seq: str, m
     if pending is not None:
         partial = partial.unionByName(pending).groupBy("_ws", key).agg(
             F.sum("cnt").alias("cnt"), F.sum("vsum").alias("vsum"))
-    batch_max = batch.agg(F.max(ms).alias("m")).first()["m"]
     hwm = max(x for x in (carried, batch_max) if x is not None) if (carried, batch_max) != (None, None) else None
     # Sums of sums widen decimals; keep the carried table's declared types.
     declared = spark.createDataFrame([], partial_schema).schema
@@ -63,9 +71,16 @@ def run_window_summary(stream: DataFrame, path: str, seq: str, ms: str, key: str
     """Run the summary stream to its end; returns emitted windows plus those still
     open when the input ended (flushed at end of input)."""
     spark = stream.sparkSession
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read several times; keep it instead of re-running its source.
+        batch = batch.persist()
+        try:
+            window_summary_batch(batch, batch_id, path, seq, ms, key, value, delay_ms, size_ms, partial_schema)
+        finally:
+            batch.unpersist()
+
     writer = (stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
-              .foreachBatch(lambda b, i: window_summary_batch(b, i, path, seq, ms, key, value,
-                                                             delay_ms, size_ms, partial_schema)))
+              .foreachBatch(run_batch))
     run_available_now(writer)
     closed = _read_or_none(spark, f"{path}/closed/batch_id=*", partial_schema)
     last = spark.read.option("basePath", f"{path}/pending").parquet(f"{path}/pending/batch_id=*")
