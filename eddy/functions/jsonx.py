@@ -31,6 +31,12 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def is_object_text(text: Column, v: Column) -> Column:
+    """Same as :func:`is_object` for the VARIANT ``v`` parsed from ``text``, but
+    cheaper: valid JSON whose first non-blank character is ``{`` is an object."""
+    return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
 def raw(v: Column, key: str) -> Column:
     """The field as VARIANT; SQL NULL when absent, a variant null for JSON null."""
     return F.variant_get(v, _path(key), "variant")

@@ -30,7 +30,7 @@ def parse_country_events(lines: DataFrame) -> DataFrame:
     as given (missing gives NULL, an empty array stays empty).
     """
     decoded = jsonx.decode(lines, F.col("line"), {
-        "_is_object": jsonx.is_object,
+        "_is_object": lambda v: jsonx.is_object_text(F.col("line"), v),
         "dt": lambda v: jsonx.string_field(v, "dt"),
         "country_code": lambda v: jsonx.string_field(v, "countryCode"),
         "data": lambda v: F.try_variant_get(v, "$.data", DATA_TYPE),

@@ -28,7 +28,7 @@ def room_events(feed: DataFrame) -> DataFrame:
     """Decode room messages: ``type``, ``uid``, ``vid`` (strings), ``ts`` (integer ms),
     ``gift_value`` (integer or digit string) and ``is_object``."""
     return jsonx.decode(feed, F.col("value").cast("string"), {
-        "is_object": jsonx.is_object,
+        "is_object": lambda v: jsonx.is_object_text(F.col("value").cast("string"), v),
         "type": lambda v: jsonx.string_field(v, "type"),
         "uid": lambda v: jsonx.string_field(v, "uid"),
         "vid": lambda v: jsonx.string_field(v, "vid"),
