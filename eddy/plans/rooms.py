@@ -342,3 +342,25 @@ def room_feed_read_committed(spark: SparkSession, base: str) -> DataFrame:
     """
     return distinct_records(_feed(spark, base).select("topic", "partition", "offset", "msg_time",
                                                       "key", "value"))
+
+
+def room_interactions_per_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Interactions per room, type and event-time minute (UTC), from the raw topic.
+
+    The windowed count of the word-count jobs applied to live-room messages:
+    distinct JSON-object records with a string room, type and integer time.
+    """
+    feed = _feed(spark, base).select("topic", "partition", "offset", "value")
+    ev = room_events(feed)
+    keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull() & F.col("ts").isNotNull()
+    kept = distinct_records_where(ev.select("topic", "partition", "offset", "vid", "type", "ts", keep.alias("_ok")),
+                                  "_ok")
+    minute = F.col("ts") - F.pmod(F.col("ts"), F.lit(60_000))
+    g = kept.groupBy("vid", "type", minute.alias("_m")).agg(F.count(F.lit(1)).alias("cnt"))
+    return g.select("vid", "type", F.timestamp_millis("_m").alias("minute_start"), "cnt")
+
+
+ROOM_INTERACTIONS_PER_MINUTE_SQL = _KEPT_SQL + """
+SELECT vid, type, make_timestamp((ts // 60000) * 60000 * 1000) AS minute_start, count(*) AS cnt
+FROM e WHERE type IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -8,6 +8,7 @@ from tests.conftest import duck
 
 CASES = [
     (R.room_daily_kpi, R.ROOM_DAILY_KPI_SQL),
+    (R.room_interactions_per_minute, R.ROOM_INTERACTIONS_PER_MINUTE_SQL),
     (R.room_gift_leaderboard_hourly, R.ROOM_GIFT_LEADERBOARD_HOURLY_SQL),
     (R.room_feed_json_fields, R.ROOM_FEED_JSON_FIELDS_SQL),
     (R.room_feed_ingest, R.ROOM_FEED_INGEST_SQL),
