@@ -68,3 +68,19 @@ def count_window_sliding(df: DataFrame, keys: Sequence[str], seq: str, value: st
     return (lagged.withColumn("cnt", F.least(F.col("_rn"), F.lit(size)).cast("int"))
                   .withColumn("value_sum", F.col("_s") - F.coalesce(F.col("lag__s"), F.lit(0)))
                   .drop("_s", "lag__s", "_rn"))
+
+
+def window_fold(df: DataFrame, keys: Sequence[str], ts: str, size: str, value: str, zero: Column,
+                merge) -> DataFrame:
+    """Fold each key's window with a binary function, in event-time order.
+
+    For folds that no built-in aggregate states (sums, counts, minima and
+    maxima should use ``groupBy().agg``, which combines partially).  The
+    window's values are gathered per (key, window) and folded with
+    ``aggregate``; a window spans a bounded stretch of time.
+    """
+    g = (df.groupBy(*keys, F.window(ts, size).alias("window"))
+         .agg(F.array_sort(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(value).alias("v")))).alias("_vals")))
+    folded = F.aggregate(F.transform("_vals", lambda x: x["v"]), zero, merge)
+    return g.select(*keys, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    folded.alias("value"))

@@ -9,7 +9,7 @@ from eddy.functions.temporal import local_wall_clock
 from eddy.operators import changelog
 from eddy.operators.lateness import accept_on_time
 from eddy.operators.scan import bucket_layout
-from eddy.operators.relational import (broadcast_if_small, first_n, group_first_n, label_rows,
+from eddy.operators.relational import (first_n, group_first_n, label_rows,
                                        route, select_labelled, write_named_outputs)
 from eddy.operators.windows import assign_window, flatten_window
 from eddy.session import new_run_folder

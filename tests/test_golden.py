@@ -154,3 +154,17 @@ def test_search_rules(spark, people):
     assert order == ["3", "1", "2"]
     hl = people.where("_id = '1'").select(S.highlight(spark, F.col("name"), "tom").alias("h")).first()["h"]
     assert hl == "<font color='red'>Tom</font>"
+
+
+def test_window_fold_matches_sum(spark):
+    import datetime as dt
+    from eddy.operators.windows import window_fold
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [("a", t0 + dt.timedelta(seconds=s), v) for s, v in [(0, 1), (1, 2), (2, 3), (5, 4), (6, 5)]]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v long")
+    got = window_fold(df, ["k"], "ts", "5 seconds", "v", F.lit(0).cast("long"), lambda acc, x: acc + x)
+    assert sorted(r.value for r in got.collect()) == [6, 9]
+    # A fold that is not a built-in aggregate: the last value minus the first, in time order.
+    diff = window_fold(df, ["k"], "ts", "5 seconds", "v", F.lit(None).cast("array<long>"),
+                       lambda acc, x: F.when(acc.isNull(), F.array(x, x)).otherwise(F.array(acc[0], x)))
+    assert sorted(r.value[1] - r.value[0] for r in diff.collect()) == [1, 2]

@@ -47,3 +47,12 @@ def test_room_metric_carried_across_batches(spark, base):
     out = R.room_metrics_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
     assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), R.ROOM_METRIC_RUNNING_SQL))
     assert len(os.listdir(f"{run}/job/totals")) >= 4
+
+
+def test_word_running_totals_across_batches(spark, base):
+    from eddy.plans import chat as C
+    run = new_run_folder(spark, "words-batches")
+    _split(f"{base}/chat_lines.parquet", f"{run}/in", "seq", 4)
+    schema = spark.read.parquet(f"{base}/chat_lines.parquet").schema
+    out = C.word_running_totals_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), C.CHAT_WORD_RUNNING_TOTAL_SQL))
