@@ -12,7 +12,7 @@ from eddy.operators.relational import broadcast_if_small
 from eddy.functions.temporal import utc_hour_of_ms
 from eddy.session import new_run_folder
 from eddy.streaming.runner import batch_folder_writer, read_batches, run_available_now
-from eddy.tables import table, table_stream
+from eddy.tables import spread, table, table_stream
 
 DATA_TYPE = "array<struct<type:string,score:double,level:string>>"
 
@@ -69,7 +69,7 @@ def country_area_refreshing(spark: SparkSession, base: str) -> DataFrame:
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         snapshots = table(spark, base, "area_snapshots")
-        write(enrich_in_force(batch, snapshots).select("seq", "version", "area", "dt", "data"), batch_id)
+        write(enrich_in_force(spread(batch), snapshots).select("seq", "version", "area", "dt", "data"), batch_id)
 
     events = table_stream(spark, base, "country_events")
     run_available_now(events.writeStream.option("checkpointLocation", f"{path}/_checkpoint")

@@ -17,13 +17,18 @@ from eddy.session import new_run_folder
 from eddy.sources.feeds import bounded, distinct_records, distinct_records_where, start_at_timestamp
 from eddy.streaming.runner import batch_folder_writer, read_batches, run_append_to_files, run_available_now
 from eddy.streaming.state import carried_running_sum, running_sum_stream
-from eddy.tables import table, table_stream
+from eddy.tables import spread, table, table_stream
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "room_feed")
 
 
+def _feed_for_decoding(spark: SparkSession, base: str, *cols: str) -> DataFrame:
+    """The needed topic columns, spread over all cores before JSON decoding."""
+    return spread(_feed(spark, base).select(*cols))
+
+
 def room_events(feed: DataFrame) -> DataFrame:
     """Decode room messages: ``type``, ``uid``, ``vid`` (strings), ``ts`` (integer ms),
     ``gift_value`` (integer or digit string) and ``is_object``."""
@@ -41,7 +46,7 @@ def room_events(feed: DataFrame) -> DataFrame:
 
 def _kept(spark: SparkSession, base: str) -> DataFrame:
     """Distinct records that are JSON objects with a string vid and an integer ts."""
-    ev = room_events(_feed(spark, base).select("topic", "partition", "offset", "value"))
+    ev = room_events(_feed_for_decoding(spark, base, "topic", "partition", "offset", "value"))
     keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("ts").isNotNull()
     return distinct_records_where(
         ev.select("topic", "partition", "offset", "type", "uid", "vid", "ts", "gift_value", keep.alias("_ok")),
@@ -125,7 +130,7 @@ SELECT hour_start, CAST(rank AS INTEGER) AS rank, vid, gifts, gift_total FROM r
 
 def room_feed_json_fields(spark: SparkSession, base: str) -> DataFrame:
     """Typed fields of room messages, by name (VARIANT) and by JSON path (``$.note``)."""
-    feed = _feed(spark, base).select("topic", "partition", "offset", "value")
+    feed = _feed_for_decoding(spark, base, "topic", "partition", "offset", "value")
     note = F.get_json_object(F.col("value").cast("string"), "$.note")
     ev = room_events(feed).select("topic", "partition", "offset", "is_object", "type", "uid", "vid",
                                   F.coalesce("gift_value", F.lit(0)).alias("gift_value"), "ts",
@@ -162,7 +167,7 @@ def ingest_room_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch: valid events partitioned by UTC event day, invalid
     records with their raw value to quarantine.  Overwrites the batch's own
     folders, so a replayed batch is written once."""
-    split = _ingest_split(batch).persist()
+    split = _ingest_split(spread(batch)).persist()
     try:
         valid = split.where("valid").select(
             "partition", "offset", "msg_time", "type", "uid", "vid", "gift_value",
@@ -229,7 +234,7 @@ def room_metrics_of_stream(spark: SparkSession, records: DataFrame, path: str) -
     write = batch_folder_writer(f"{path}/rows")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        ev = room_events(batch)
+        ev = room_events(spread(batch))
         keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull()
         # Decoded once and kept: the scan reads the rows more than once.
         rows = ev.where(keep).select("partition", "offset", "msg_time", "vid", "type",
@@ -268,7 +273,7 @@ def room_metric_running_batch(spark: SparkSession, base: str) -> DataFrame:
     Records are ordered by (msg_time, partition, offset).  The totals come from
     the skew-safe scan, so the busiest room is spread over many tasks.
     """
-    feed = _feed(spark, base).select("topic", "partition", "offset", "msg_time", "value")
+    feed = _feed_for_decoding(spark, base, "topic", "partition", "offset", "msg_time", "value")
     inc = _metric_increment()
     ev = room_events(feed)
     keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull()
@@ -350,7 +355,7 @@ def room_interactions_per_minute(spark: SparkSession, base: str) -> DataFrame:
     The windowed count of the word-count jobs applied to live-room messages:
     distinct JSON-object records with a string room, type and integer time.
     """
-    feed = _feed(spark, base).select("topic", "partition", "offset", "value")
+    feed = _feed_for_decoding(spark, base, "topic", "partition", "offset", "value")
     ev = room_events(feed)
     keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("type").isNotNull() & F.col("ts").isNotNull()
     kept = distinct_records_where(ev.select("topic", "partition", "offset", "vid", "type", "ts", keep.alias("_ok")),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators.scan import MAX_BUCKETS, ROWS_PER_BUCKET, prefix
 from eddy.streaming.runner import run_available_now
+from eddy.tables import spread
 
 HWM_SCHEMA = "hwm long"
 
@@ -73,7 +74,7 @@ def run_window_summary(stream: DataFrame, path: str, seq: str, ms: str, key: str
     spark = stream.sparkSession
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is read several times; keep it instead of re-running its source.
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             window_summary_batch(batch, batch_id, path, seq, ms, key, value, delay_ms, size_ms, partial_schema)
         finally:

@@ -41,3 +41,19 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     if only_files is not None:
         reader = reader.option("pathGlobFilter", "{" + ",".join(only_files) + "}")
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) before CPU-heavy per-row work such as JSON decoding.
+
+    Large inputs already arrive in many splits and are returned unchanged; a
+    small input stored as one file (one row group reads as one task) gets a
+    round-robin redistribution, which is cheap at that size.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
