@@ -140,3 +140,22 @@ def test_sort_refuses_analysed_field(spark, base):
 
 def test_quantile_and_order_first(spark, base):
     assert O.order_first_n(spark, base).count() == 3
+
+
+def test_ingest_quarantine_complements_output(spark, base):
+    import glob
+
+    from eddy.plans import sensors as SN
+    valid = R.room_feed_ingest(spark, base).count()
+    distinct = spark.read.parquet(f"{base}/room_feed.parquet").select("topic", "partition", "offset").distinct().count()
+    from eddy.session import checkpoint_root
+    runs = sorted(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/eddy/room_feed_ingest-*"),
+                  key=os.path.getmtime)
+    quarantined = spark.read.option("basePath", f"{runs[-1]}/quarantine").parquet(
+        f"{runs[-1]}/quarantine/batch_id=*").count()
+    assert valid + quarantined == distinct and quarantined > 0
+    readings = SN.sensor_reading_ingest(spark, base).count()
+    runs = sorted(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/eddy/sensor_reading_ingest-*"),
+                  key=os.path.getmtime)
+    bad = SN.sensor_quarantine(spark, runs[-1]).count()
+    assert readings + bad == spark.read.parquet(f"{base}/sensor_lines.parquet").count() and bad > 0
