@@ -48,18 +48,20 @@ def running_sum_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         RunningSum(order, value, out, total), out_schema, "Append", "None")
 
 
-def latest_batch_table(spark, path: str, before: int, schema: str):
-    """The table written by the newest micro-batch before ``before``, or None."""
+def previous_batch_table(spark, path: str, batch_id: int, schema: str):
+    """The table written by micro-batch ``batch_id - 1``, or None for the first batch.
+
+    Every executed micro-batch writes its table, and batch ids are consecutive
+    (also across a restart on the same checkpoint), so only one folder is read
+    however long the stream has run.
+    """
     from pyspark.errors import AnalysisException
-    from pyspark.sql import functions as F
+    if batch_id == 0:
+        return None
     try:
-        all_batches = spark.read.schema(schema + ", batch_id long").option("basePath", path).parquet(f"{path}/batch_id=*")
+        return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
     except AnalysisException:
         return None
-    ids = [r[0] for r in all_batches.select("batch_id").distinct().where(F.col("batch_id") < before).collect()]
-    if not ids:
-        return None
-    return all_batches.where(F.col("batch_id") == max(ids)).drop("batch_id")
 
 
 def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
@@ -77,7 +79,7 @@ def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequen
     from eddy.operators.scan import prefix
 
     spark = batch.sparkSession
-    carried = latest_batch_table(spark, f"{path}/totals", batch_id, totals_schema)
+    carried = previous_batch_table(spark, f"{path}/totals", batch_id, totals_schema)
     inside = prefix(batch, list(keys), [F.col(c) for c in order], order_num, F.col(value), "sum", "_in")
     if carried is not None:
         inside = inside.join(carried.withColumnRenamed(total, "_carried"), list(keys), "left")

@@ -168,3 +168,17 @@ def test_window_fold_matches_sum(spark):
     diff = window_fold(df, ["k"], "ts", "5 seconds", "v", F.lit(None).cast("array<long>"),
                        lambda acc, x: F.when(acc.isNull(), F.array(x, x)).otherwise(F.array(acc[0], x)))
     assert sorted(r.value[1] - r.value[0] for r in diff.collect()) == [1, 2]
+
+
+def test_kafka_options():
+    from eddy.sources.kafka import reader_options, writer_options
+    o = reader_options("b:9092", topics=["live.room.events"], starting={"live.room.events": {"0": 5}},
+                       ending="latest", read_committed=True)
+    assert o["subscribe"] == "live.room.events" and o["kafka.isolation.level"] == "read_committed"
+    assert o["startingOffsets"] == '{"live.room.events": {"0": 5}}' and o["endingOffsets"] == "latest"
+    assert o["includeHeaders"] == "true"
+    p = reader_options("b:9092", pattern="live\\..*", starting_timestamp_ms=1772668800000)
+    assert p["subscribePattern"] == "live\\..*" and p["startingTimestamp"] == "1772668800000"
+    with pytest.raises(ValueError):
+        reader_options("b:9092")
+    assert writer_options("b:9092", "out") == {"kafka.bootstrap.servers": "b:9092", "topic": "out"}
