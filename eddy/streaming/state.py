@@ -91,3 +91,50 @@ def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequen
         carried.unionByName(ends).groupBy(*keys).agg(F.max(total).alias(total)))
     new_totals.write.mode("overwrite").parquet(f"{path}/totals/batch_id={batch_id}")
     return rows.select(*out, total)
+
+
+def carried_ttl_count(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], order: Sequence[str],
+                      order_num, ts: str, ttl_seconds: float, out: Sequence[str], state_schema: str,
+                      total: str = "total") -> DataFrame:
+    """Per-row running counts that restart after ``ttl_seconds`` of idleness, continued
+    across micro-batches.
+
+    The carried table holds, per key, the running count and the time of the
+    key's last row.  A key's first row in the batch continues that run unless
+    the gap to the carried time reaches the TTL.  Returns the batch's rows.
+    """
+    from pyspark.sql import functions as F
+
+    from eddy.operators.scan import bucket_layout, prefix, row_number_by_key, with_previous
+
+    spark = batch.sparkSession
+    keys = list(keys)
+    carried = previous_batch_table(spark, f"{path}/state", batch_id, state_schema)
+    layout = bucket_layout(batch, order_num)
+    ranked = row_number_by_key(batch, keys, [F.col(c) for c in order], order_num, "_rn", layout)
+    rows = with_previous(ranked, keys, "_rn", [ts], "_prev_")
+    if carried is not None:
+        rows = rows.join(carried.select(*keys, F.col(total).alias("_c_total"), F.col("last_ts").alias("_c_ts")),
+                         keys, "left")
+    else:
+        rows = rows.withColumn("_c_total", F.lit(None).cast("long")).withColumn("_c_ts", F.lit(None).cast("timestamp"))
+    prev_ts = F.coalesce(F.col("_prev_" + ts), F.col("_c_ts"))
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(prev_ts)
+    restart = prev_ts.isNull() | (gap >= F.lit(int(ttl_seconds * 1_000_000)))
+    marked = rows.withColumn("_start", F.when(restart, F.col("_rn")))
+    started = prefix(marked, keys, [F.col(c) for c in order], order_num, F.col("_start"), "max", "_run_start",
+                     True, layout)
+    counted = started.withColumn(total, F.when(F.col("_run_start").isNull(), F.col("_c_total") + F.col("_rn"))
+                                 .otherwise(F.col("_rn") - F.col("_run_start") + 1)).persist()
+    try:
+        last = counted.groupBy(*keys).agg(F.max_by(F.struct(F.col(total), F.col(ts).alias("last_ts")),
+                                                   F.col("_rn")).alias("_s"))
+        new_state = last.select(*keys, F.col("_s")[total].alias(total), F.col("_s.last_ts").alias("last_ts"))
+        if carried is not None:
+            new_state = carried.join(new_state.select(*keys), keys, "left_anti").unionByName(new_state)
+        new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+        result = counted.select(*out, total)
+        result.write.mode("overwrite").parquet(f"{path}/rows/batch_id={batch_id}")
+    finally:
+        counted.unpersist()
+    return result

@@ -56,3 +56,12 @@ def test_word_running_totals_across_batches(spark, base):
     schema = spark.read.parquet(f"{base}/chat_lines.parquet").schema
     out = C.word_running_totals_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
     assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), C.CHAT_WORD_RUNNING_TOTAL_SQL))
+
+
+def test_word_ttl_totals_across_batches(spark, base):
+    from eddy.plans import chat as C
+    run = new_run_folder(spark, "ttl-batches")
+    _split(f"{base}/chat_lines.parquet", f"{run}/in", "seq", 4)
+    schema = spark.read.parquet(f"{base}/chat_lines.parquet").schema
+    out = C.word_ttl_totals_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), C.CHAT_WORD_TTL_TOTAL_SQL))
