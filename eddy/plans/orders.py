@@ -14,7 +14,8 @@ from eddy.operators.relational import (first_n, group_first_n, label_rows,
 from eddy.operators.windows import assign_window, flatten_window
 from eddy.session import new_run_folder
 from eddy.sources.shop import distinct_orders
-from eddy.streaming.runner import run_update_to_table
+from eddy.streaming.runner import batch_folder_writer, read_batches, run_available_now, run_update_to_table
+from eddy.streaming.state import carried_running_sum
 from eddy.streaming.watermark import run_window_summary
 from eddy.tables import table, table_stream
 
@@ -407,3 +408,25 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 10000) *
        order_type, count(*) AS order_cnt, sum(price) AS price_sum
 FROM w WHERE wm IS NULL OR wm < ws + 10000 GROUP BY 1, 2, 3
 """
+
+
+def order_changelog_of_stream(spark: SparkSession, orders: DataFrame, path: str,
+                              mode: str = "retract") -> DataFrame:
+    """Stream form of the per-user order-count changelog (``retract``, ``flags`` or
+    ``upsert``): every micro-batch continues each user's count from the counts
+    carried from earlier batches; repeated order ids are dropped by keyed state."""
+    write = batch_folder_writer(f"{path}/rows")
+    encode = {"retract": changelog.retract, "flags": changelog.retract_flags, "upsert": changelog.upsert}[mode]
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("ingest_seq", "user_id", F.lit(1).cast("long").alias("one")).persist()
+        try:
+            k = carried_running_sum(rows, batch_id, path, ["user_id"], ["ingest_seq"], F.col("ingest_seq"), "one",
+                                    ["ingest_seq", "user_id"], "user_id long, _k long", total="_k")
+            write(encode(k, ["user_id"], "ingest_seq"), batch_id)
+        finally:
+            rows.unpersist()
+
+    run_available_now(distinct_orders(orders).writeStream
+                      .option("checkpointLocation", f"{path}/_checkpoint").foreachBatch(run_batch))
+    return read_batches(spark, f"{path}/rows").drop("batch_id")

@@ -138,3 +138,37 @@ def carried_ttl_count(batch: DataFrame, batch_id: int, path: str, keys: Sequence
     finally:
         counted.unpersist()
     return result
+
+
+def carried_delta_alarms(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], seq: str,
+                         value: str, threshold: int, state_schema: str) -> DataFrame:
+    """Rows whose value differs from the key's previous value (possibly from an
+    earlier micro-batch) by ``threshold`` or more.  The carried table holds each
+    key's last value.  Returns the batch's alarm rows with ``prev_<value>``."""
+    from pyspark.sql import functions as F
+
+    from eddy.operators.scan import bucket_layout, row_number_by_key, with_previous
+
+    spark = batch.sparkSession
+    keys = list(keys)
+    carried = previous_batch_table(spark, f"{path}/state", batch_id, state_schema)
+    ranked = row_number_by_key(batch, keys, [F.col(seq)], F.col(seq), "_rn", bucket_layout(batch, F.col(seq)))
+    rows = with_previous(ranked, keys, "_rn", [value], "_in_prev_")
+    if carried is not None:
+        rows = rows.join(carried.select(*keys, F.col(value).alias("_c_prev")), keys, "left")
+    else:
+        rows = rows.withColumn("_c_prev", F.lit(None).cast(batch.schema[value].dataType))
+    prev = F.when(F.col("_rn") == 1, F.col("_c_prev")).otherwise(F.col("_in_prev_" + value))
+    rows = rows.withColumn("prev_" + value, prev).persist()
+    try:
+        last = rows.groupBy(*keys).agg(F.max_by(F.col(value), F.col("_rn")).alias(value))
+        new_state = last if carried is None else (
+            carried.join(last.select(*keys), keys, "left_anti").unionByName(last))
+        new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+        alarms = rows.where(F.col("prev_" + value).isNotNull()
+                            & (F.abs(F.col(value) - F.col("prev_" + value)) >= threshold))
+        result = alarms.drop("_rn", "_in_prev_" + value, "_c_prev")
+        result.write.mode("overwrite").parquet(f"{path}/rows/batch_id={batch_id}")
+    finally:
+        rows.unpersist()
+    return result

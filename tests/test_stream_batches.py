@@ -65,3 +65,19 @@ def test_word_ttl_totals_across_batches(spark, base):
     schema = spark.read.parquet(f"{base}/chat_lines.parquet").schema
     out = C.word_ttl_totals_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
     assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), C.CHAT_WORD_TTL_TOTAL_SQL))
+
+
+def test_alarms_and_changelogs_across_batches(spark, base):
+    from eddy.plans import sensors as SN
+    run = new_run_folder(spark, "alarm-batches")
+    _split(f"{base}/sensor_lines.parquet", f"{run}/in", "seq", 4)
+    schema = spark.read.parquet(f"{base}/sensor_lines.parquet").schema
+    out = SN.delta_alarms_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), SN.TEMPERATURE_DELTA_ALARM_SQL))
+
+    run = new_run_folder(spark, "changelog-batches")
+    _split(f"{base}/shop_orders.parquet", f"{run}/in", "ingest_seq", 4)
+    schema = spark.read.parquet(f"{base}/shop_orders.parquet").schema
+    for mode, sql in (("retract", O.ORDER_COUNT_RETRACT_SQL), ("upsert", O.ORDER_COUNT_UPSERT_SQL)):
+        out = O.order_changelog_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/{mode}", mode)
+        assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), sql))
