@@ -172,3 +172,57 @@ def carried_delta_alarms(batch: DataFrame, batch_id: int, path: str, keys: Seque
     finally:
         rows.unpersist()
     return result
+
+
+def carried_count_windows(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], seq: str,
+                          value: str, size: int, sliding: bool, row_schema: str) -> DataFrame:
+    """Count windows over a keyed stream, continued across micro-batches.
+
+    The carried table holds, per key, the rows a later window still needs (the
+    unfinished block of tumbling windows, the last ``size - 1`` rows of sliding
+    ones) and, for tumbling windows, the number of blocks already emitted (in a
+    row whose ``seq`` is NULL).  Each batch runs the batch operator over the
+    carried rows plus the new rows and emits only windows ending on a new row.
+    """
+    from pyspark.sql import functions as F
+
+    from eddy.operators.relational import group_first_n
+    from eddy.operators.windows import count_window_sliding, count_window_tumbling
+
+    spark = batch.sparkSession
+    keys = list(keys)
+    state_schema = row_schema + ", done long"
+    carried = previous_batch_table(spark, f"{path}/state", batch_id, state_schema)
+    new = batch.select(*keys, seq, value).withColumn("_carried", F.lit(False))
+    rows = new
+    if carried is not None:
+        rows = carried.where(F.col(seq).isNotNull()).select(
+            *keys, seq, value, F.lit(True).alias("_carried")).unionByName(new)
+    rows = rows.persist()
+    try:
+        if sliding:
+            out = count_window_sliding(rows, keys, seq, value, size).where(~F.col("_carried")).drop("_carried")
+            tail = group_first_n(rows, keys, [F.col(seq).desc()], size - 1, "_n")
+            state = tail.select(*keys, seq, value, F.lit(0).cast("long").alias("done"))
+        else:
+            done = (carried.groupBy(*keys).agg(F.max("done").alias("done")) if carried is not None
+                    else spark.createDataFrame([], ", ".join(
+                        f"{f.name} {f.dataType.simpleString()}" for f in batch.schema.fields if f.name in keys)
+                        + ", done long"))
+            blocks = count_window_tumbling(rows.drop("_carried"), keys, seq, value, size)
+            out = (blocks.join(done, keys, "left")
+                   .withColumn("window_no", F.col("window_no") + F.coalesce("done", F.lit(0))).drop("done"))
+            counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            new_done = (counts.join(done, keys, "full")
+                        .select(*keys, (F.coalesce("done", F.lit(0))
+                                        + F.floor(F.coalesce("_n", F.lit(0)) / size)).cast("long").alias("done")))
+            ranked = group_first_n(rows, keys, [F.col(seq).desc()], size - 1, "_r").join(counts, keys)
+            tail = ranked.where(F.col("_r") <= F.pmod(F.col("_n"), F.lit(size))).select(*keys, seq, value)
+            markers = new_done.select(*keys, F.lit(None).cast(batch.schema[seq].dataType).alias(seq),
+                                      F.lit(None).cast(batch.schema[value].dataType).alias(value), "done")
+            state = tail.join(new_done, keys).select(*keys, seq, value, "done").unionByName(markers)
+        state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+        out.write.mode("overwrite").parquet(f"{path}/rows/batch_id={batch_id}")
+    finally:
+        rows.unpersist()
+    return out

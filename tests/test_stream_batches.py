@@ -4,6 +4,7 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from eddy.plans import orders as O
 from eddy.session import new_run_folder
@@ -81,3 +82,14 @@ def test_alarms_and_changelogs_across_batches(spark, base):
     for mode, sql in (("retract", O.ORDER_COUNT_RETRACT_SQL), ("upsert", O.ORDER_COUNT_UPSERT_SQL)):
         out = O.order_changelog_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/{mode}", mode)
         assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), sql))
+
+
+@pytest.mark.parametrize("sliding", [False, True])
+def test_count_windows_across_batches(spark, base, sliding):
+    from eddy.plans import sensors as SN
+    run = new_run_folder(spark, "countwin-batches")
+    _split(f"{base}/sensor_lines.parquet", f"{run}/in", "seq", 5)
+    schema = spark.read.parquet(f"{base}/sensor_lines.parquet").schema
+    out = SN.count_windows_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job", sliding)
+    sql = SN.SENSOR_COUNT_WINDOW_SLIDING_SQL if sliding else SN.SENSOR_COUNT_WINDOW_TUMBLING_SQL
+    assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), sql))
