@@ -67,7 +67,10 @@ def bulk_outcomes(docs: DataFrame, ops: DataFrame, fields: dict[str, str],
     """Every request with ``exists_before`` and its ``outcome``:
     created, updated, deleted, not_found or failed."""
     b, s = order
-    layout = bucket_layout(ops, F.col(b))
+    # Buckets follow (batch, position), so a hot document's requests inside one
+    # large batch still spread over several tasks.
+    order_num = F.col(b).cast("decimal(38,0)") * F.lit(1 << 32) + F.col(s)
+    layout = bucket_layout(ops, order_num)
     req = parse_requests(ops, fields)
     a = F.col("action")
     ok = F.col("body_ok")
@@ -75,7 +78,7 @@ def bulk_outcomes(docs: DataFrame, ops: DataFrame, fields: dict[str, str],
     sets = (F.when((a.isin("index", "create")) & ok, F.lit(True))
              .when(a == "delete", F.lit(False)))
     req = req.withColumn("_set", F.when(sets.isNotNull(), F.struct(F.col(b), F.col(s), sets.alias("e"))))
-    scanned = prefix(req, ["doc_id"], [F.col(b), F.col(s)], F.col(b), F.col("_set"), "max",
+    scanned = prefix(req, ["doc_id"], [F.col(b), F.col(s)], order_num, F.col("_set"), "max",
                      "_last_set", inclusive=False, layout=layout)
     initial = docs.select(F.col("_id").alias("doc_id"), F.lit(True).alias("_initial"))
     j = scanned.join(initial, "doc_id", "left")
