@@ -88,3 +88,82 @@ def run_window_summary(stream: DataFrame, path: str, seq: str, ms: str, key: str
     last_id = last.agg(F.max("batch_id")).first()[0]
     flushed = last.where(F.col("batch_id") == last_id).drop("batch_id")
     return flushed if closed is None else closed.unionByName(flushed)
+
+
+def late_split_batch(batch: DataFrame, batch_id: int, path: str, key: str, seq: str, ms: str,
+                     delay_ms: int, size_ms: int) -> None:
+    """One micro-batch of event-time windows with a side output for late rows.
+
+    Rows are judged in arrival order against the watermark carried from earlier
+    batches; on-time rows update their window's partial (count, first, last),
+    dropped rows go to the side output, and windows whose end the watermark
+    has passed are emitted once.
+    """
+    spark = batch.sparkSession
+    partial_schema = f"{key} string, _ws long, cnt long, first_ms long, last_ms long"
+    prev_hwm = _read_or_none(spark, f"{path}/hwm/batch_id={batch_id - 1}", HWM_SCHEMA)
+    first = prev_hwm.first() if prev_hwm is not None else None
+    carried = first["hwm"] if first is not None else None
+    pending = _read_or_none(spark, f"{path}/pending/batch_id={batch_id - 1}", partial_schema)
+
+    stats = batch.agg(F.max(ms).alias("m"), F.min(seq).alias("lo"), F.max(seq).alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
+    layout = (0, 1)
+    if stats["n"]:
+        n_buckets = min(max(-(-stats["n"] // ROWS_PER_BUCKET), 1), MAX_BUCKETS)
+        layout = (int(stats["lo"]), max(-(-(int(stats["hi"]) - int(stats["lo"]) + 1) // n_buckets), 1))
+    b = prefix(batch, [], [F.col(seq)], F.col(seq), F.col(ms), "max", "_prev", inclusive=False, layout=layout)
+    before = F.greatest(F.col("_prev"), F.lit(carried).cast("long")) if carried is not None else F.col("_prev")
+    ws = F.col(ms) - F.pmod(F.col(ms), F.lit(size_ms))
+    judged = b.withColumn("_ws", ws).withColumn(
+        "_on_time", before.isNull() | (before - delay_ms < ws + size_ms)).persist()
+    try:
+        judged.where(~F.col("_on_time")).select(
+            seq, key, ms, F.col("_ws").alias("window_start_ms"),
+            (F.col("_ws") + size_ms).alias("window_end_ms")).write.mode("overwrite").parquet(
+            f"{path}/late/batch_id={batch_id}")
+        partial = judged.where("_on_time").groupBy(key, "_ws").agg(
+            F.count(F.lit(1)).alias("cnt"), F.min(ms).alias("first_ms"), F.max(ms).alias("last_ms"))
+        if pending is not None:
+            partial = partial.unionByName(pending).groupBy(key, "_ws").agg(
+                F.sum("cnt").cast("long").alias("cnt"), F.min("first_ms").alias("first_ms"),
+                F.max("last_ms").alias("last_ms"))
+        batch_max = stats["m"]
+        known = [x for x in (carried, batch_max) if x is not None]
+        hwm = max(known) if known else None
+        closes = (F.col("_ws") + size_ms <= F.lit(hwm - delay_ms)) if hwm is not None else F.lit(False)
+        partial = partial.persist()
+        partial.where(closes).write.mode("overwrite").parquet(f"{path}/closed/batch_id={batch_id}")
+        partial.where(~closes).write.mode("overwrite").parquet(f"{path}/pending/batch_id={batch_id}")
+        partial.unpersist()
+        spark.createDataFrame([(hwm,)], HWM_SCHEMA).write.mode("overwrite").parquet(
+            f"{path}/hwm/batch_id={batch_id}")
+    finally:
+        judged.unpersist()
+
+
+def run_late_split(stream: DataFrame, path: str, key: str, seq: str, ms: str, delay_ms: int,
+                   size_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Run the stream to its end; returns (window results, late rows).  Windows still
+    open when the input ends are flushed with the results."""
+    spark = stream.sparkSession
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
+        try:
+            late_split_batch(batch, batch_id, path, key, seq, ms, delay_ms, size_ms)
+        finally:
+            batch.unpersist()
+
+    run_available_now(stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
+                      .foreachBatch(run_batch))
+    schema = f"{key} string, _ws long, cnt long, first_ms long, last_ms long"
+    closed = _read_or_none(spark, f"{path}/closed/batch_id=*", schema)
+    last = spark.read.option("basePath", f"{path}/pending").parquet(f"{path}/pending/batch_id=*")
+    last_id = last.agg(F.max("batch_id")).first()[0]
+    flushed = last.where(F.col("batch_id") == last_id).drop("batch_id")
+    windows = flushed if closed is None else closed.unionByName(flushed)
+    windows = windows.select(key, F.col("_ws").alias("window_start_ms"),
+                             (F.col("_ws") + size_ms).alias("window_end_ms"), "cnt", "first_ms", "last_ms")
+    late = spark.read.option("basePath", f"{path}/late").parquet(f"{path}/late/batch_id=*").drop("batch_id")
+    return windows, late

@@ -93,3 +93,14 @@ def test_count_windows_across_batches(spark, base, sliding):
     out = SN.count_windows_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job", sliding)
     sql = SN.SENSOR_COUNT_WINDOW_SLIDING_SQL if sliding else SN.SENSOR_COUNT_WINDOW_TUMBLING_SQL
     assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), sql))
+
+
+def test_late_side_output_across_batches(spark, base):
+    from eddy.plans import sensors as SN
+    run = new_run_folder(spark, "late-batches")
+    _split(f"{base}/sensor_lines.parquet", f"{run}/in", "seq", 5)
+    schema = spark.read.parquet(f"{base}/sensor_lines.parquet").schema
+    windows, late = SN.late_split_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
+    con = duck(base)
+    assert_same_rows(rows_of_spark(windows), rows_of_duck(con, SN.SENSOR_WINDOW_ON_TIME_SQL))
+    assert_same_rows(rows_of_spark(late), rows_of_duck(con, SN.SENSOR_LATE_SIDE_OUTPUT_SQL))
