@@ -1,10 +1,17 @@
-"""Keyed state for streams: a running total per key, emitted for every input row.
+"""Keyed state for streams whose results depend on every earlier row of a key.
 
 Spark's built-in streaming aggregation emits one row per key and micro-batch;
-per-row running totals need a stateful processor.  Within a micro-batch a
-key's rows arrive unordered and possibly in several chunks, so they are
-gathered and sorted by the ordering columns before the total is carried on
-from the key's state.
+per-row results (running totals, expiring counts, deltas, count windows) need
+state of their own.  Two forms are offered:
+
+* ``RunningSum`` is a stateful processor for ``transformWithStateInPandas``:
+  a key's rows of a micro-batch are gathered, sorted by the ordering columns,
+  and the total is carried on from the key's RocksDB-backed state.
+* The ``carried_*`` functions run inside ``foreachBatch``: each micro-batch is
+  processed by the skew-safe batch operators (JVM-side), and a small table per
+  key (totals, last value and time, unfinished windows) is written per batch
+  id and read by the next batch.  A replayed batch reads the same table and
+  overwrites its own output.
 """
 
 from __future__ import annotations
@@ -12,9 +19,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from eddy.operators.relational import group_first_n
+from eddy.operators.scan import bucket_layout, prefix, row_number_by_key, with_previous
+from eddy.operators.windows import count_window_sliding, count_window_tumbling
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -55,7 +68,6 @@ def previous_batch_table(spark, path: str, batch_id: int, schema: str):
     (also across a restart on the same checkpoint), so only one folder is read
     however long the stream has run.
     """
-    from pyspark.errors import AnalysisException
     if batch_id == 0:
         return None
     try:
@@ -74,10 +86,6 @@ def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequen
     a replayed batch reads the same carry and overwrites its own output.
     Returns the batch's output rows (not yet written).
     """
-    from pyspark.sql import functions as F
-
-    from eddy.operators.scan import prefix
-
     spark = batch.sparkSession
     carried = previous_batch_table(spark, f"{path}/totals", batch_id, totals_schema)
     inside = prefix(batch, list(keys), [F.col(c) for c in order], order_num, F.col(value), "sum", "_in")
@@ -103,10 +111,6 @@ def carried_ttl_count(batch: DataFrame, batch_id: int, path: str, keys: Sequence
     key's last row.  A key's first row in the batch continues that run unless
     the gap to the carried time reaches the TTL.  Returns the batch's rows.
     """
-    from pyspark.sql import functions as F
-
-    from eddy.operators.scan import bucket_layout, prefix, row_number_by_key, with_previous
-
     spark = batch.sparkSession
     keys = list(keys)
     carried = previous_batch_table(spark, f"{path}/state", batch_id, state_schema)
@@ -145,10 +149,6 @@ def carried_delta_alarms(batch: DataFrame, batch_id: int, path: str, keys: Seque
     """Rows whose value differs from the key's previous value (possibly from an
     earlier micro-batch) by ``threshold`` or more.  The carried table holds each
     key's last value.  Returns the batch's alarm rows with ``prev_<value>``."""
-    from pyspark.sql import functions as F
-
-    from eddy.operators.scan import bucket_layout, row_number_by_key, with_previous
-
     spark = batch.sparkSession
     keys = list(keys)
     carried = previous_batch_table(spark, f"{path}/state", batch_id, state_schema)
@@ -184,11 +184,6 @@ def carried_count_windows(batch: DataFrame, batch_id: int, path: str, keys: Sequ
     row whose ``seq`` is NULL).  Each batch runs the batch operator over the
     carried rows plus the new rows and emits only windows ending on a new row.
     """
-    from pyspark.sql import functions as F
-
-    from eddy.operators.relational import group_first_n
-    from eddy.operators.windows import count_window_sliding, count_window_tumbling
-
     spark = batch.sparkSession
     keys = list(keys)
     state_schema = row_schema + ", done long"
