@@ -12,7 +12,7 @@ id, so a replayed batch reads the same inputs and overwrites its own output.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.operators.scan import MAX_BUCKETS, ROWS_PER_BUCKET, prefix
@@ -167,3 +167,115 @@ def run_late_split(stream: DataFrame, path: str, key: str, seq: str, ms: str, de
                              (F.col("_ws") + size_ms).alias("window_end_ms"), "cnt", "first_ms", "last_ms")
     late = spark.read.option("basePath", f"{path}/late").parquet(f"{path}/late/batch_id=*").drop("batch_id")
     return windows, late
+
+
+WINDOW_STATE_SCHEMA = ("{key} string, _ws long, ocnt long, ofirst long, olast long, "
+                       "lcnt long, lfirst long, llast long")
+
+
+def allowed_lateness_batch(batch: DataFrame, batch_id: int, path: str, key: str, seq: str, ms: str,
+                           delay_ms: int, size_ms: int, grace_ms: int) -> None:
+    """One micro-batch of windows with allowed lateness.
+
+    Every window keeps its on-time aggregate and its accepted-late aggregate
+    (count, first, last) until the watermark passes its end plus the grace.
+    Each accepted late row re-fires its window with everything accepted so far;
+    the first firing (on-time rows only) is emitted when the window leaves the
+    state, or at the end of the input.
+    """
+    spark = batch.sparkSession
+    schema = WINDOW_STATE_SCHEMA.format(key=key)
+    prev_hwm = _read_or_none(spark, f"{path}/hwm/batch_id={batch_id - 1}", HWM_SCHEMA)
+    first = prev_hwm.first() if prev_hwm is not None else None
+    carried = first["hwm"] if first is not None else None
+    state = _read_or_none(spark, f"{path}/state/batch_id={batch_id - 1}", schema)
+    if state is None:
+        state = spark.createDataFrame([], schema)
+
+    stats = batch.agg(F.max(ms).alias("m"), F.min(seq).alias("lo"), F.max(seq).alias("hi"),
+                      F.count(F.lit(1)).alias("n")).first()
+    layout = (0, 1)
+    if stats["n"]:
+        n_buckets = min(max(-(-stats["n"] // ROWS_PER_BUCKET), 1), MAX_BUCKETS)
+        layout = (int(stats["lo"]), max(-(-(int(stats["hi"]) - int(stats["lo"]) + 1) // n_buckets), 1))
+    b = prefix(batch, [], [F.col(seq)], F.col(seq), F.col(ms), "max", "_prev", inclusive=False, layout=layout)
+    before = F.greatest(F.col("_prev"), F.lit(carried).cast("long")) if carried is not None else F.col("_prev")
+    wm = before - delay_ms
+    ws = F.col(ms) - F.pmod(F.col(ms), F.lit(size_ms))
+    judged = (b.withColumn("_ws", ws)
+              .withColumn("_st", F.when(wm.isNull() | (wm < ws + size_ms), "on")
+                          .when(wm < ws + size_ms + grace_ms, "late")).persist())
+    try:
+        on = judged.where(F.col("_st") == "on").groupBy(key, "_ws").agg(
+            F.count(F.lit(1)).alias("ocnt"), F.min(ms).alias("ofirst"), F.max(ms).alias("olast"))
+        late = judged.where(F.col("_st") == "late")
+        # All on-time rows of a window arrive before its first late row, so the
+        # on-time aggregate is complete when a late row re-fires the window.
+        merged_on = state.select(key, "_ws", "ocnt", "ofirst", "olast").unionByName(on).groupBy(key, "_ws").agg(
+            F.sum("ocnt").cast("long").alias("ocnt"), F.min("ofirst").alias("ofirst"), F.max("olast").alias("olast"))
+        w = Window.partitionBy(key, "_ws").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+        late_runs = late.select(key, "_ws", seq, F.count(F.lit(1)).over(w).alias("_k"),
+                                F.min(ms).over(w).alias("_lmin"), F.max(ms).over(w).alias("_lmax"))
+        prior = state.select(key, "_ws", "lcnt", "lfirst", "llast")
+        fired = (late_runs.join(prior, [key, "_ws"], "left").join(merged_on, [key, "_ws"], "left")
+                 .select(key, "_ws",
+                         (F.coalesce("lcnt", F.lit(0)) + F.col("_k")).alias("_kk"),
+                         F.coalesce("ocnt", F.lit(0)).alias("_o"),
+                         F.least("ofirst", "lfirst", "_lmin").alias("first_ms"),
+                         F.greatest("olast", "llast", "_lmax").alias("last_ms")))
+        (fired.select(key, F.col("_ws").alias("window_start_ms"), (F.col("_ws") + size_ms).alias("window_end_ms"),
+                      (F.col("_kk") - F.when(F.col("_o") == 0, 1).otherwise(0)).cast("int").alias("firing"),
+                      (F.col("_o") + F.col("_kk")).alias("cnt"), "first_ms", "last_ms")
+         .write.mode("overwrite").parquet(f"{path}/late_firings/batch_id={batch_id}"))
+        late_agg = late.groupBy(key, "_ws").agg(F.count(F.lit(1)).alias("lcnt"), F.min(ms).alias("lfirst"),
+                                                F.max(ms).alias("llast"))
+        merged_late = prior.unionByName(late_agg).groupBy(key, "_ws").agg(
+            F.sum("lcnt").cast("long").alias("lcnt"), F.min("lfirst").alias("lfirst"), F.max("llast").alias("llast"))
+        new_state = merged_on.join(merged_late, [key, "_ws"], "full").select(
+            key, "_ws", F.coalesce("ocnt", F.lit(0)).cast("long").alias("ocnt"), "ofirst", "olast",
+            F.coalesce("lcnt", F.lit(0)).cast("long").alias("lcnt"), "lfirst", "llast").persist()
+        known = [x for x in (carried, stats["m"]) if x is not None]
+        hwm = max(known) if known else None
+        gone = (F.col("_ws") + size_ms + grace_ms <= F.lit(hwm - delay_ms)) if hwm is not None else F.lit(False)
+        (new_state.where(gone & (F.col("ocnt") > 0))
+         .select(key, F.col("_ws").alias("window_start_ms"), (F.col("_ws") + size_ms).alias("window_end_ms"),
+                 F.lit(0).alias("firing"), F.col("ocnt").alias("cnt"), F.col("ofirst").alias("first_ms"),
+                 F.col("olast").alias("last_ms"))
+         .write.mode("overwrite").parquet(f"{path}/first_firings/batch_id={batch_id}"))
+        new_state.where(~gone).write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
+        new_state.unpersist()
+        spark.createDataFrame([(hwm,)], HWM_SCHEMA).write.mode("overwrite").parquet(
+            f"{path}/hwm/batch_id={batch_id}")
+    finally:
+        judged.unpersist()
+
+
+def run_allowed_lateness(stream: DataFrame, path: str, key: str, seq: str, ms: str, delay_ms: int,
+                         size_ms: int, grace_ms: int) -> DataFrame:
+    """Run the stream to its end; returns every firing (first firings of windows
+    still in the state are flushed at the end of the input)."""
+    spark = stream.sparkSession
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch).persist()
+        try:
+            allowed_lateness_batch(batch, batch_id, path, key, seq, ms, delay_ms, size_ms, grace_ms)
+        finally:
+            batch.unpersist()
+
+    run_available_now(stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
+                      .foreachBatch(run_batch))
+    cols = [key, "window_start_ms", "window_end_ms", "firing", "cnt", "first_ms", "last_ms"]
+
+    def batches(name: str) -> DataFrame:
+        return spark.read.option("basePath", f"{path}/{name}").parquet(f"{path}/{name}/batch_id=*")
+
+    state = batches("state")
+    last_id = state.agg(F.max("batch_id")).first()[0]
+    flushed = (state.where((F.col("batch_id") == last_id) & (F.col("ocnt") > 0))
+               .select(key, F.col("_ws").alias("window_start_ms"), (F.col("_ws") + size_ms).alias("window_end_ms"),
+                       F.lit(0).alias("firing"), F.col("ocnt").alias("cnt"), F.col("ofirst").alias("first_ms"),
+                       F.col("olast").alias("last_ms")))
+    out = batches("first_firings").select(*cols).unionByName(flushed).unionByName(batches("late_firings").select(*cols))
+    return out.select(key, "window_start_ms", "window_end_ms", F.col("firing").cast("int").alias("firing"),
+                      F.col("cnt").cast("long").alias("cnt"), "first_ms", "last_ms")

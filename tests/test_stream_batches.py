@@ -104,3 +104,12 @@ def test_late_side_output_across_batches(spark, base):
     con = duck(base)
     assert_same_rows(rows_of_spark(windows), rows_of_duck(con, SN.SENSOR_WINDOW_ON_TIME_SQL))
     assert_same_rows(rows_of_spark(late), rows_of_duck(con, SN.SENSOR_LATE_SIDE_OUTPUT_SQL))
+
+
+def test_allowed_lateness_across_batches(spark, base):
+    from eddy.plans import sensors as SN
+    run = new_run_folder(spark, "allowed-batches")
+    _split(f"{base}/sensor_lines.parquet", f"{run}/in", "seq", 5)
+    schema = spark.read.parquet(f"{base}/sensor_lines.parquet").schema
+    out = SN.late_allowed_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), SN.SENSOR_LATE_ALLOWED_SQL))
