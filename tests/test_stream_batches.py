@@ -113,3 +113,27 @@ def test_allowed_lateness_across_batches(spark, base):
     schema = spark.read.parquet(f"{base}/sensor_lines.parquet").schema
     out = SN.late_allowed_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job")
     assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), SN.SENSOR_LATE_ALLOWED_SQL))
+
+
+def test_stream_forms_on_odd_tables(spark, odd_base):
+    """The odd tables (NULLs, repeated rows and keys) through several stream forms."""
+    from eddy.plans import rooms as R
+    from eddy.plans import sensors as SN
+    con = duck(odd_base)
+    run = new_run_folder(spark, "odd-batches")
+    for name, key in (("shop_orders", "ingest_seq"), ("sensor_lines", "seq"), ("room_feed", "msg_time")):
+        _split(f"{odd_base}/{name}.parquet", f"{run}/{name}", key, 3)
+    schema = {n: spark.read.parquet(f"{odd_base}/{n}.parquet").schema
+              for n in ("shop_orders", "sensor_lines", "room_feed")}
+    out = O.watermark_summary_of_stream(folder_stream(spark, f"{run}/shop_orders", schema["shop_orders"]),
+                                        f"{run}/wm")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(con, O.ORDER_WATERMARK_SUMMARY_SQL))
+    out = SN.late_allowed_of_stream(spark, folder_stream(spark, f"{run}/sensor_lines", schema["sensor_lines"]),
+                                    f"{run}/late")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(con, SN.SENSOR_LATE_ALLOWED_SQL))
+    out = SN.count_windows_of_stream(spark, folder_stream(spark, f"{run}/sensor_lines", schema["sensor_lines"]),
+                                     f"{run}/cw", sliding=False)
+    assert_same_rows(rows_of_spark(out), rows_of_duck(con, SN.SENSOR_COUNT_WINDOW_TUMBLING_SQL))
+    out = R.room_metrics_of_stream(spark, folder_stream(spark, f"{run}/room_feed", schema["room_feed"]),
+                                   f"{run}/metric")
+    assert_same_rows(rows_of_spark(out), rows_of_duck(con, R.ROOM_METRIC_RUNNING_SQL))
