@@ -40,3 +40,17 @@ def test_scan_reads_only_needed_columns(spark, base):
 def test_group_top_n_limits_before_the_shuffle(spark, base):
     plan = _plan(orders.order_user_top_n(spark, base))
     assert "WindowGroupLimit" in plan
+
+
+def test_running_totals_split_hot_keys_by_range(spark, base):
+    plan = _plan(chat.chat_word_running_total(spark, base))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_scan_bucket" in w for w in windows), windows
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from eddy.operators.relational import broadcast_if_small
+    small = spark.range(3)
+    assert "broadcast" in small.transform(broadcast_if_small)._jdf.queryExecution().analyzed().toString().lower()
+    big = broadcast_if_small(spark.range(3), max_rows=2)
+    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
