@@ -3,6 +3,8 @@ put/get/update/delete requests, term buckets and SQL over the collection."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,7 +184,7 @@ FROM (SELECT _id, name, age FROM {view} ORDER BY age DESC NULLS LAST, _id LIMIT
 
 def profile_sql_top(spark: SparkSession, base: str) -> DataFrame:
     """SQL over the collection: the five oldest profiles (NULL ages last, ties by id)."""
-    view = "profiles_" + new_run_folder(spark, "v").rsplit("-", 1)[-1]
+    view = "profiles_" + uuid.uuid4().hex[:12]
     _profiles(spark, base).createOrReplaceTempView(view)
     return spark.sql(OLDEST_PROFILES_QUERY.format(view=view))
 
