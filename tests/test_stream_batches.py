@@ -137,3 +137,15 @@ def test_stream_forms_on_odd_tables(spark, odd_base):
     out = R.room_metrics_of_stream(spark, folder_stream(spark, f"{run}/room_feed", schema["room_feed"]),
                                    f"{run}/metric")
     assert_same_rows(rows_of_spark(out), rows_of_duck(con, R.ROOM_METRIC_RUNNING_SQL))
+
+
+def test_windowed_word_counts_across_batches(spark, base):
+    import pyspark.sql.functions as F
+
+    from eddy.plans import chat as C
+    run = new_run_folder(spark, "wc-batches")
+    _split(f"{base}/chat_lines.parquet", f"{run}/in", "seq", 4)
+    schema = spark.read.parquet(f"{base}/chat_lines.parquet").schema
+    out = C.windowed_word_counts_of_stream(spark, folder_stream(spark, f"{run}/in", schema), f"{run}/job",
+                                           F.window("sent_time", "10 seconds", "5 seconds"))
+    assert_same_rows(rows_of_spark(out), rows_of_duck(duck(base), C.CHAT_WORD_COUNT_SLIDING_SQL))
