@@ -77,9 +77,11 @@ def test_bulk_apply_and_report(spark, base, odd_base, which):
 
 @pytest.mark.parametrize("fn,action", [(P.profile_put, "index"), (P.profile_partial_update, "update"),
                                        (P.profile_delete, "delete")])
-def test_single_action_requests(spark, base, fn, action):
-    final, _ = simulate(duck(base), actions={action})
-    assert_same_rows(rows_of_spark(fn(spark, base)), final)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_single_action_requests(spark, base, odd_base, fn, action, which):
+    folder = base if which == "sf0.01" else odd_base
+    final, _ = simulate(duck(folder), actions={action})
+    assert_same_rows(rows_of_spark(fn(spark, folder)), final)
 
 
 def test_failed_item_does_not_stop_the_rest(spark, tmp_path):
