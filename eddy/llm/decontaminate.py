@@ -105,22 +105,23 @@ class ItemIndex:
             yield self.ids[item], start, words, found
 
 
-def _scan(index):
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = index.value
-        for batch in batches:
-            ids, texts = batch.column(0), utf8(batch.column(1))
-            for begin, end in in_portions(texts):
-                hashes, bounds = hash_words(texts[begin:end], ALPHANUMERIC)
-                runs, rows = hash_runs(hashes, SHINGLE_WORDS), []
-                for i, (first, last) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
-                    for leak in known.leaks(runs[first:max(first, last - SHINGLE_WORDS + 1)]):
-                        rows.append((ids[begin + i].as_py(), *leak))
-                columns = list(zip(*rows)) or [()] * 5
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
-                    pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
-                    names=["doc_id", "item_id", "first_word", "n_words", "similarity"])
-    return scan
+def _leaks_of(index: ItemIndex, texts: list[bytes]) -> Iterator[tuple]:
+    """(text number, item id, first word, words, similarity) of all items found in the texts."""
+    for begin, end in in_portions(texts):
+        hashes, bounds = hash_words(texts[begin:end], ALPHANUMERIC)
+        runs = hash_runs(hashes, SHINGLE_WORDS)
+        for i, (first, last) in enumerate(zip(bounds.tolist(), bounds[1:].tolist()), begin):
+            for leak in index.leaks(runs[first:max(first, last - SHINGLE_WORDS + 1)]):
+                yield i, *leak
+
+
+def _item_indexes(items: DataFrame, item_column: str, item_text_column: str, similarity: float) -> Iterator:
+    """Broadcast indexes of all items, each of a bounded number of them."""
+    wanted = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
+    slices = max(1, math.ceil(wanted.count() / (ITEMS_AT_ONCE * 0.9)))
+    for k in range(slices):
+        part = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k).collect()
+        yield items.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part], similarity))
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -137,15 +138,34 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     documents and items are reported each; other columns are ignored.  Items are
     broadcast in slices of bounded size, one pass over the documents per slice.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long"), F.col(text_column))
-    wanted = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text"))
-    slices = max(1, math.ceil(wanted.count() / (ITEMS_AT_ONCE * 0.9)))
     found = None
-    for k in range(slices):
-        part = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == k).collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in part], similarity))
+    for index in _item_indexes(items, item_column, item_text_column, similarity):
+        def scan(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = list(zip(*_leaks_of(index.value, utf8(batch.column(1))))) or [()] * 5
+                kinds = [pa.int64()] * 4 + [pa.float64()]
+                yield pa.record_batch([
+                    batch.column(0).take(pa.array(columns[0], pa.int64())),
+                    *(pa.array(c, t) for c, t in zip(columns[1:], kinds[1:]))],
+                    names=["doc_id", "item_id", "first_word", "n_words", "similarity"])
+
         leaks = texts.mapInArrow(
-            _scan(index), "doc_id long, item_id long, first_word long, n_words long, similarity double")
+            scan, "doc_id long, item_id long, first_word long, n_words long, similarity double")
         found = leaks if found is None else found.union(leaks)
     return found
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text", item_column: str = "item_id",
+                  item_text_column: str = "text", similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which ``benchmark_leaks`` finds no item."""
+    text = docs.columns.index(text_column)
+    for index in _item_indexes(items, item_column, item_text_column, similarity):
+        def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = np.ones(batch.num_rows, bool)
+                clean[[leak[0] for leak in _leaks_of(index.value, utf8(batch.column(text)))]] = False
+                yield batch.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

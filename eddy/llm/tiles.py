@@ -31,8 +31,8 @@ def in_tiles(members: DataFrame, group: Sequence[str], member: str, sizes: DataF
 
 def linked_roots(linked: np.ndarray) -> np.ndarray:
     """For a symmetric link matrix, the smallest index reachable from each index."""
-    root = np.full(len(linked), -1)
-    for start in range(len(linked)):
+    root = np.where(linked.any(1), -1, np.arange(len(linked)))
+    for start in np.flatnonzero(root < 0).tolist():
         if root[start] >= 0:
             continue
         root[start] = start
