@@ -14,6 +14,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -63,25 +64,26 @@ def evolve(sizes: list[int], capacity: int, seeds: list[Packing], seed: int, gen
     chance = random.Random(seed)
     least = -(-sum(sizes) // capacity)
     everything = list(range(len(sizes)))
-    people = [*seeds, _fit(sizes, everything, [], capacity)]
-    if min(map(len, people)) > least:
-        while len(people) < population:  # start others from random sequences of the first
-            kept = [list(b) for b in people[0] if chance.random() < 0.5]
-            placed = {i for b in kept for i in b}
-            people.append(_fit(sizes, [i for i in everything if i not in placed], kept, capacity))
-    people.sort(key=lambda p: _fitness(sizes, p), reverse=True)
+    # Each packing is rated once and kept with its rating.
+    people = [(_fitness(sizes, p), p) for p in [*seeds, _fit(sizes, everything, [], capacity)]]
+    best = max(people, key=itemgetter(0))[1]
+    while len(best) > least and len(people) < population:  # start others from random sequences of the best
+        kept = [list(b) for b in best if chance.random() < 0.5]
+        placed = {i for b in kept for i in b}
+        packing = _fit(sizes, [i for i in everything if i not in placed], kept, capacity)
+        people.append((_fitness(sizes, packing), packing))
+    people.sort(key=itemgetter(0), reverse=True)
     for _ in range(generations):
-        if len(people[0]) <= least:
+        if len(people[0][1]) <= least:
             break
-        one, other = chance.sample(people, 2)
-        full = [b for b in other if sum(sizes[i] for i in b) >= 0.99 * capacity]
-        injected = [list(b) for b in full if chance.random() < 0.5]
+        one, other = (person[1] for person in chance.sample(people, 2))
+        injected = [list(b) for b in other if chance.random() < 0.5 and sum(sizes[i] for i in b) >= 0.99 * capacity]
         placed = {i for b in injected for i in b}
         kept = [list(b) for b in one if placed.isdisjoint(b)]
         placed.update(i for b in kept for i in b)
         child = _fit(sizes, [i for i in everything if i not in placed], injected + kept, capacity)
-        people = sorted([*people, child], key=lambda p: _fitness(sizes, p), reverse=True)[:population]
-    return people[0]
+        people = sorted([*people, (_fitness(sizes, child), child)], key=itemgetter(0), reverse=True)[:population]
+    return people[0][1]
 
 
 def _pack_group(capacity: int):

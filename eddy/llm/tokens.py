@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 END_ID = 2
-_MOST_CACHED = 1_000_000
+_MOST_CACHED = 2_000_000
 # Neither kind of tokenizer lets a token begin before a blank and go on behind it, so a text may
 # be cut in front of blanks.  Blanks other than these two can merge with their neighbours.
 _STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -24,8 +25,10 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._known: dict[str, bytes] = {}
+        self._merging: set[str] = set()  # stretches with blanks that may merge with their neighbours
 
     def _learn(self, stretches: list[str]) -> None:
+        self._merging.update(filter(_OTHER_BLANK.search, stretches))
         for at in range(0, len(stretches), 2000):
             part = stretches[at:at + 2000]
             found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
@@ -37,13 +40,14 @@ class TokenEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, the end id last."""
         end = END_ID.to_bytes(4, "little")
-        split = [None if _OTHER_BLANK.search(t or "") else _STRETCH.findall(t or "") for t in texts]
+        split = [_STRETCH.findall(t or "") for t in texts]
         if len(self._known) > _MOST_CACHED:
             self._known.clear()
-        self._learn(list({s for stretches in split if stretches for s in stretches if s not in self._known}))
+            self._merging.clear()
+        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
         out = []
         for text, stretches in zip(texts, split):
-            if stretches is None:
+            if not self._merging.isdisjoint(stretches):
                 ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
             else:
                 ids = b"".join(map(self._known.__getitem__, stretches))
