@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.words import ALPHANUMERIC, hash_runs, hash_words, in_portions, mix, utf8
+from eddy.llm.words import ALPHANUMERIC, hash_runs, hash_words, in_portions, mix, slices, utf8
 
 SHINGLE_WORDS = 5
 BLOCKS, BLOCK_RADIUS = 4, 4
@@ -142,7 +142,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     found = None
     for index in _item_indexes(items, item_column, item_text_column, similarity):
         def scan(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 columns = list(zip(*_leaks_of(index.value, utf8(batch.column(1))))) or [()] * 5
                 kinds = [pa.int64()] * 4 + [pa.float64()]
                 yield pa.record_batch([
@@ -162,7 +162,7 @@ def without_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text",
     text = docs.columns.index(text_column)
     for index in _item_indexes(items, item_column, item_text_column, similarity):
         def keep(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches):
                 clean = np.ones(batch.num_rows, bool)
                 clean[[leak[0] for leak in _leaks_of(index.value, utf8(batch.column(text)))]] = False
                 yield batch.filter(pa.array(clean))

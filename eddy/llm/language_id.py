@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.llm.words import slices
+
 WORD = re.compile(r"[^\W\d_]+")
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
@@ -120,7 +122,7 @@ def fit_languages(docs: DataFrame, allowed: Column, text_column: str = "text", l
 
 def _predict(model):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.value.predict(t) for t in batch.column(1).to_pylist()]
             yield pa.record_batch({"doc_id": batch.column(0), "lang_pred": pa.array([f[0] for f in found], pa.string()),
                                    "score": pa.array([f[1] for f in found], pa.float64())})

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.words import utf8
+from eddy.llm.words import slices, utf8
 
 # Words are ASCII letters and digits and all characters beyond ASCII, as bytes.
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -156,7 +156,7 @@ def _scan(templates: dict[str, list[str]], phrases: dict[str, str]):
             parts = phrase.encode().split()
             known.setdefault(parts[0], []).append((parts, label))
         heads = automaton.heads | set(known)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in utf8(batch.column(1)):
                 words = WORD.findall(text.lower())  # bytes: only A-Z change

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eddy.llm.components import connected_components
 from eddy.llm.tables import saved
 from eddy.llm.tiles import in_tiles, linked_roots
-from eddy.llm.words import hash_runs, hash_words, in_portions, mix, utf8
+from eddy.llm.words import hash_runs, hash_words, in_portions, mix, slices, utf8
 
 SHINGLE_WORDS = 5
 # 36 bands of 7 values: two sets that overlap by 0.85 miss every band once in a
@@ -71,7 +71,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         ids, texts = batch.column(0), utf8(batch.column(1))
         for begin, end in in_portions(texts):
             sets = shingle_sets(texts[begin:end])
@@ -89,7 +89,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts = utf8(batch.column("text"))
         for begin, end in in_portions(texts):
             yield pa.record_batch({

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.words import BLANK_SEPARATED, hash_words, in_portions, utf8
+from eddy.llm.words import BLANK_SEPARATED, hash_words, in_portions, slices, utf8
 
 _U = np.uint64
 _NEWLINE = ord("\n")
@@ -181,7 +181,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, allowed: Column, id_column:
         F.coalesce(docs[text_column], F.lit("")).alias("text"), "label")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = utf8(batch.column(0))
             table, sizes, bounds = line_features(texts)
             parts = [(table[a:b].astype(np.float32).tobytes(), sizes[a:b].tobytes()) for a, b in
@@ -207,7 +207,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_column: str = "doc_i
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch.column(0),
                                    "score": pa.array(shared.value.scores(utf8(batch.column(1))), pa.float64())})
 
@@ -220,7 +220,7 @@ def good_documents(docs: DataFrame, model: QualityModel, least: float, text_colu
     shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_column)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array(np.array(shared.value.scores(utf8(batch.column(text)))) >= least, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.words import BLANK_SEPARATED_CASED, hash_runs, hash_words, in_portions, mix, utf8
+from eddy.llm.words import BLANK_SEPARATED_CASED, hash_runs, hash_words, in_portions, mix, slices, utf8
 
 _U = np.uint64
 # Two rows of 2**27 cells, one bit each once merged: 32 MB for a corpus of any size.  A fuller
@@ -68,7 +68,7 @@ def _cells(runs: np.ndarray, row: int) -> np.ndarray:
 def _count_runs(length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.zeros(0, _U)]
-        for batch in batches:
+        for batch in slices(batches):
             texts = utf8(batch.column(0))
             found += [windows_and_runs(texts[b:e], length)[-1] for b, e in in_portions(texts)]
         runs = np.concatenate(found)
@@ -108,7 +108,7 @@ def run_sketch(texts: DataFrame, length: int) -> np.ndarray:
 def _maybe_repeated(sketch, length: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = sketch.value
-        for batch in batches:
+        for batch in slices(batches):
             keys, texts = batch.column(0).to_numpy(zero_copy_only=False), utf8(batch.column(1))
             for begin, end in in_portions(texts):
                 text, position, window, run, _ = windows_and_runs(texts[begin:end], length)
@@ -123,7 +123,7 @@ def _maybe_repeated(sketch, length: int):
 
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n_words, n_removed, kept = [], [], []
             for text, places in zip(utf8(batch.column("text")), batch.column("places")):
                 words = text.split()  # bytes split at ASCII blanks only

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eddy.llm.words import slices
+
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
@@ -120,7 +122,7 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
+        for batch in slices(batches):
             found = [secret_spans(t or "", least_cost) for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(
                 [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found], kind)],
@@ -135,7 +137,7 @@ def redacted(docs: DataFrame, text_column: str = "text", least_cost: float = 8.0
     text = docs.columns.index(text_column)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [without_secrets(t, secret_spans(t, least_cost), mark) if t else t
                      for t in batch.column(text).to_pylist()]
             yield batch.set_column(text, batch.schema.field(text), pa.array(texts, batch.schema.field(text).type))

@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 
 END_ID = 2
-_MOST_CACHED = 2_000_000
+_MOST_KEPT = 700_000  # about 150 MB
 # Neither kind of tokenizer lets a token begin before a blank and go on behind it, so a text may
 # be cut in front of blanks.  Blanks other than these two can merge with their neighbours.
 _STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -18,7 +18,7 @@ _OTHER_BLANK = re.compile(r"[^\S \n]")
 
 
 class TokenEncoder:
-    """Encodes texts; each distinct stretch of text is tokenized once per worker."""
+    """Encodes texts; a worker tokenizes each frequent stretch of text once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -41,10 +41,8 @@ class TokenEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers, the end id last."""
         end = END_ID.to_bytes(4, "little")
         split = [_STRETCH.findall(t or "") for t in texts]
-        if len(self._known) > _MOST_CACHED:
-            self._known.clear()
-            self._merging.clear()
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
+        new = list(set(chain.from_iterable(split)).difference(self._known))
+        self._learn(new)
         out = []
         for text, stretches in zip(texts, split):
             if not self._merging.isdisjoint(stretches):
@@ -52,6 +50,10 @@ class TokenEncoder:
             else:
                 ids = b"".join(map(self._known.__getitem__, stretches))
             out.append(ids + end)
+        if len(self._known) > _MOST_KEPT:  # frequent stretches came early and stay
+            for stretch in new:
+                del self._known[stretch]
+            self._merging.difference_update(new)
         return out
 
 

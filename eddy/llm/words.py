@@ -11,11 +11,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -110,6 +111,13 @@ def in_portions(texts: Sequence[bytes], most: int = _PIECE) -> Iterator[tuple[in
         yield begin, len(texts)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8(column) -> list[bytes]:
     """Texts of an Arrow string column as bytes; null counts as empty."""
     return [b"" if t is None else t for t in column.cast("binary").to_pylist()]
