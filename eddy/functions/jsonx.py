@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -23,7 +23,10 @@ def _path(key: str) -> str:
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of the text, or NULL when it is not valid JSON."""
+    """VARIANT of the text, or NULL when it is not valid JSON; of a repeated key the last value counts."""
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(text.cast("string"))
 
 

@@ -12,12 +12,34 @@ from eddy.operators.scan import prefix
 
 # Largest number of rows a side may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides shuffle instead."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring rows and their text size; larger sides shuffle instead."""
+    size = df.limit(max_rows + 1).agg(
+        F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0)).alias("bytes")
+    ).first()
+    return F.broadcast(df) if size["rows"] <= max_rows and size["bytes"] <= max_bytes else df
+
+
+def outer_join_with_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str, left_fill: set[str],
+                           right_fill: set[str], filler: str = "null") -> DataFrame:
+    """Right or full outer join of many rows with a lookup table, written with fillers.
+
+    The lookup goes to the rows, so rows are not shuffled on a few hot keys.  Its
+    entries that no row uses are found from the distinct keys alone and added.
+    """
+    small = broadcast_if_small(lookup)
+    matched = outer_join_with_filler(rows, small, on, "left" if how == "full" else "inner", left_fill, right_fill,
+                                     filler)
+    used = rows.select(on).distinct()
+    missing = [F.lit(filler if c in left_fill else None).cast(rows.schema[c].dataType).alias(c)
+               for c in rows.columns if c != on]
+    unused = lookup.join(used, on, "left_anti").select(
+        F.col(on), *missing, *[F.col(c) for c in lookup.columns if c != on])
+    return matched.unionByName(unused)
 
 
 def outer_join_with_filler(left: DataFrame, right: DataFrame, on: str, how: str,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import routing
-from eddy.operators.relational import broadcast_if_small, outer_join_with_filler
+from eddy.operators.relational import broadcast_if_small, outer_join_with_filler, outer_join_with_lookup
 from eddy.plans.countries import newest_snapshot
 from eddy.tables import table
 
@@ -48,8 +48,8 @@ FROM members m LEFT JOIN cities c ON m.city_id = c.city_id
 
 def member_city_right(spark: SparkSession, base: str) -> DataFrame:
     """All cities with their members; a city without members has ``name`` = ``null``."""
-    j = outer_join_with_filler(_members(spark, base), _cities(spark, base), "city_id", "right",
-                               {"name"}, {})
+    j = outer_join_with_lookup(_members(spark, base), _cities(spark, base), "city_id", "right",
+                               {"name"}, set())
     return j.select("city_id", "member_id", "name", "city")
 
 
@@ -61,7 +61,7 @@ FROM members m RIGHT JOIN cities c ON m.city_id = c.city_id
 
 def member_city_full(spark: SparkSession, base: str) -> DataFrame:
     """Full outer join of members and cities, filling a missing side with ``null`` text."""
-    j = outer_join_with_filler(_members(spark, base), _cities(spark, base), "city_id", "full",
+    j = outer_join_with_lookup(_members(spark, base), _cities(spark, base), "city_id", "full",
                                {"name"}, {"city"})
     return j.select("city_id", "member_id", "name", "city")
 

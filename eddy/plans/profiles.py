@@ -26,16 +26,17 @@ def _ops(spark, base):
     return table(spark, base, "profile_ops")
 
 
-def create_collection(spark: SparkSession, name: str, docs: DataFrame, location: str,
+def create_collection(spark: SparkSession, name: str, docs: DataFrame,
                       shards: int = SHARDS) -> bool:
     """Create the collection as a table partitioned by shard; an existing one is left unchanged.
 
+    The catalog owns the table's files and removes them when it is dropped.
     Returns True when the collection was created by this call.
     """
     if spark.catalog.tableExists(name):
         return False
     (with_shard(docs, shards).write.mode("errorifexists").partitionBy("shard")
-     .option("path", location).saveAsTable(name))
+     .saveAsTable(name))
     return True
 
 
@@ -49,11 +50,10 @@ def profile_index_create(spark: SparkSession, base: str) -> DataFrame:
     Creating it a second time changes nothing.  The collection is returned as
     stored, with its shard column.
     """
-    path = new_run_folder(spark, "profile_index_create")
-    name = "eddy_profiles_" + path.rsplit("-", 1)[-1]
-    create_collection(spark, name, _profiles(spark, base), path)
-    create_collection(spark, name, _profiles(spark, base), path)
-    return spark.read.parquet(path).select(*DOC_COLUMNS, F.col("shard").cast("int"))
+    name = "eddy_profiles_" + uuid.uuid4().hex[:12]
+    create_collection(spark, name, _profiles(spark, base))
+    create_collection(spark, name, _profiles(spark, base))
+    return spark.table(name).select(*DOC_COLUMNS, F.col("shard").cast("int"))
 
 
 PROFILE_INDEX_CREATE_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions import jsonx
@@ -15,6 +15,7 @@ from eddy.operators.scan import bucket_layout
 from eddy.operators.state import running_total
 from eddy.session import new_run_folder
 from eddy.sources.feeds import bounded, distinct_records, distinct_records_where, start_at_timestamp
+from eddy.sources.lines import LAST_MS
 from eddy.streaming.runner import batch_folder_writer, read_batches, run_append_to_files, run_available_now
 from eddy.streaming.state import carried_running_sum, running_sum_stream
 from eddy.tables import spread, table, table_stream
@@ -159,7 +160,7 @@ def _ingest_split(batch: DataFrame) -> DataFrame:
     ev = room_events(batch)
     value_ok = F.col("no_value") | F.col("gift_value").isNotNull()
     valid = (F.col("is_object") & F.col("type").isNotNull() & F.col("uid").isNotNull()
-             & F.col("vid").isNotNull() & F.col("ts").isNotNull() & value_ok)
+             & F.col("vid").isNotNull() & F.col("ts").between(-LAST_MS, LAST_MS) & value_ok)
     return ev.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
@@ -337,16 +338,40 @@ SELECT DISTINCT topic, "partition", "offset", value FROM room_feed WHERE "offset
 """
 
 
+def committed_records(log: DataFrame) -> DataFrame:
+    """Records of a topic log that a reader of committed data sees, one per record id.
+
+    A record written in a transaction counts if the producer's next marker in the
+    partition is a commit.  Records of aborted and of open transactions and the
+    markers themselves are left out; records written outside transactions stay.
+    """
+    records = distinct_records(log)
+    marker = F.when(F.col("record_kind").isin("commit", "abort"), F.col("record_kind"))
+    later = (Window.partitionBy("topic", "partition", "producer_id").orderBy("offset")
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    judged = records.withColumn("_end", F.first(marker, ignorenulls=True).over(later))
+    return judged.where((F.col("record_kind") == "plain")
+                        | ((F.col("record_kind") == "data") & (F.col("_end") == "commit"))).drop("_end")
+
+
 def room_feed_read_committed(spark: SparkSession, base: str) -> DataFrame:
-    """Committed records of the room topic, one per record id.
+    """Committed records of the transactional room topic, one per record id.
 
-    Against a live broker the same job reads with ``kafka.isolation.level =
-    read_committed`` (see :func:`eddy.sources.kafka.reader_options`), which
-    hides records of aborted or open transactions; an exported topic table
-    holds committed records only.
+    A live broker does the same for readers with ``kafka.isolation.level =
+    read_committed`` (see :func:`eddy.sources.kafka.reader_options`).
     """
-    return distinct_records(_feed(spark, base).select("topic", "partition", "offset", "msg_time",
-                                                      "key", "value"))
+    return committed_records(table(spark, base, "room_tx_feed")).select(
+        "topic", "partition", "offset", "msg_time", "key", "value")
+
+
+ROOM_FEED_READ_COMMITTED_SQL = """
+WITH d AS (SELECT DISTINCT * FROM room_tx_feed),
+e AS (SELECT r.*, (SELECT arg_min(m.record_kind, m."offset") FROM d m WHERE m.topic = r.topic
+        AND m."partition" = r."partition" AND m.producer_id = r.producer_id AND m."offset" > r."offset"
+        AND m.record_kind IN ('commit', 'abort')) AS ending FROM d r)
+SELECT topic, "partition", "offset", msg_time, key, value FROM e
+WHERE record_kind = 'plain' OR (record_kind = 'data' AND ending = 'commit')
+"""
 
 
 def room_interactions_per_minute(spark: SparkSession, base: str) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import search as S
-from eddy.operators.documents import shard_of
+from eddy.operators.documents import shard_of, with_shard
 from eddy.operators.relational import first_n, global_rank
-from eddy.plans.profiles import DOC_COLUMNS, SHARDS, create_collection
-from eddy.session import new_run_folder
+from eddy.plans.profiles import DOC_COLUMNS, SHARDS
 from eddy.tables import table
 
 # Query texts and values of the search jobs.
@@ -189,16 +188,12 @@ def search_highlight(spark: SparkSession, base: str) -> DataFrame:
     return p.where(q.match).select("_id", S.highlight(spark, F.col("name"), MATCH_TEXT).alias("name_hl"))
 
 
-def _sharded(spark: SparkSession, base: str, name: str) -> DataFrame:
-    path = new_run_folder(spark, name)
-    table_name = f"eddy_{name}_" + path.rsplit("-", 1)[-1]
-    create_collection(spark, table_name, _profiles(spark, base), path, SHARDS)
-    return spark.read.parquet(path)
-
-
 def search_routing(spark: SparkSession, base: str, routing: str = ROUTING_VALUE) -> DataFrame:
-    """Match-all on the one shard that ``routing`` maps to (a partition filter, not a field filter)."""
-    docs = _sharded(spark, base, "search_routing")
+    """Match-all on the one shard that ``routing`` maps to (not a field filter).
+
+    Over a stored collection, whose table is partitioned by shard, only that
+    partition is read."""
+    docs = with_shard(_profiles(spark, base), SHARDS)
     return docs.where(F.col("shard") == shard_of(F.lit(routing), SHARDS)).select("_id", "klass")
 
 
@@ -210,8 +205,8 @@ WHERE CAST(('0x' || substr(md5(coalesce(klass, _id)), 1, 8)) AS UBIGINT) % 3
 
 
 def search_shard_subset(spark: SparkSession, base: str, shards=SHARD_SUBSET) -> DataFrame:
-    """Match-all on the listed shards only (their partitions alone are read)."""
-    docs = _sharded(spark, base, "search_shard_subset")
+    """Match-all on the listed shards only."""
+    docs = with_shard(_profiles(spark, base), SHARDS)
     return docs.where(F.col("shard").isin(*shards)).select("_id", F.col("shard").cast("int").alias("shard"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eddy.functions.text import split_words
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+LAST_MS = 253_402_300_799_999  # end of the year 9999; later times do not fit dates
 
 
 def words(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -64,7 +65,7 @@ def parse_strict(df: DataFrame, line: str = "line") -> DataFrame:
     three = F.size(f) == 3
     temp = _int_text(F.try_element_at(f, F.lit(2)), "int")
     ms = _int_text(F.try_element_at(f, F.lit(3)), "bigint")
-    valid = three & (F.try_element_at(f, F.lit(1)) != "") & temp.isNotNull() & ms.isNotNull()
+    valid = three & (F.try_element_at(f, F.lit(1)) != "") & temp.isNotNull() & ms.between(-LAST_MS, LAST_MS)
     valid = F.coalesce(valid, F.lit(False))
     return (df.withColumn("valid", valid)
               .withColumn("device", F.when(valid, F.try_element_at(f, F.lit(1))))

@@ -13,15 +13,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_TIMEOUT_S = 600
 
+def run_available_now(writer, timeout_s: int | None = None):
+    """Start a configured ``DataStreamWriter`` that processes what is available, then ends.
 
-def run_available_now(writer, timeout_s: int = DEFAULT_TIMEOUT_S):
-    """Start a configured ``DataStreamWriter`` that processes what is available, then ends."""
+    It runs as long as it needs unless ``timeout_s`` is given.
+    """
     q = writer.trigger(availableNow=True).start()
     try:
-        finished = q.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query {q.name or q.id} did not finish in {timeout_s}s")
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
@@ -61,7 +63,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], version: str = "batc
 
 
 def run_update_to_table(spark: SparkSession, stream: DataFrame, keys: Sequence[str],
-                        path: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> DataFrame:
+                        path: str, timeout_s: int | None = None) -> DataFrame:
     """Run an aggregating stream in update mode and return its final table.
 
     Each micro-batch appends only the rows it changed; the final table keeps
@@ -75,7 +77,7 @@ def run_update_to_table(spark: SparkSession, stream: DataFrame, keys: Sequence[s
 
 
 def run_append_to_files(stream: DataFrame, path: str, partition_by: Sequence[str] = (),
-                        timeout_s: int = DEFAULT_TIMEOUT_S, fmt: str = "parquet") -> None:
+                        timeout_s: int | None = None, fmt: str = "parquet") -> None:
     """Run a stream into Spark's exactly-once file sink at ``path/data``."""
     writer = (stream.writeStream.outputMode("append").format(fmt)
               .option("checkpointLocation", f"{path}/_checkpoint")

@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -66,14 +65,12 @@ def previous_batch_table(spark, path: str, batch_id: int, schema: str):
 
     Every executed micro-batch writes its table, and batch ids are consecutive
     (also across a restart on the same checkpoint), so only one folder is read
-    however long the stream has run.
+    however long the stream has run.  A missing table means lost state and
+    raises, since going on would restart every total.
     """
     if batch_id == 0:
         return None
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
 
 
 def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
@@ -94,9 +91,9 @@ def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequen
     else:
         inside = inside.withColumn("_carried", F.lit(0).cast("long"))
     rows = inside.withColumn(total, F.coalesce("_carried", F.lit(0)) + F.col("_in"))
-    ends = rows.groupBy(*keys).agg(F.max(total).alias(total))
-    new_totals = ends if carried is None else (
-        carried.unionByName(ends).groupBy(*keys).agg(F.max(total).alias(total)))
+    added = batch.groupBy(*keys).agg(F.sum(value).cast("long").alias(total))
+    new_totals = added if carried is None else (
+        carried.unionByName(added).groupBy(*keys).agg(F.sum(total).cast("long").alias(total)))
     new_totals.write.mode("overwrite").parquet(f"{path}/totals/batch_id={batch_id}")
     return rows.select(*out, total)
 
@@ -166,7 +163,7 @@ def carried_delta_alarms(batch: DataFrame, batch_id: int, path: str, keys: Seque
             carried.join(last.select(*keys), keys, "left_anti").unionByName(last))
         new_state.write.mode("overwrite").parquet(f"{path}/state/batch_id={batch_id}")
         alarms = rows.where(F.col("prev_" + value).isNotNull()
-                            & (F.abs(F.col(value) - F.col("prev_" + value)) >= threshold))
+                            & (F.abs(F.col(value).cast("long") - F.col("prev_" + value)) >= threshold))
         result = alarms.drop("_rn", "_in_prev_" + value, "_c_prev")
         result.write.mode("overwrite").parquet(f"{path}/rows/batch_id={batch_id}")
     finally:

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from eddy.operators.scan import MAX_BUCKETS, ROWS_PER_BUCKET, prefix
 from eddy.streaming.runner import run_available_now
+from eddy.streaming.state import previous_batch_table
 from eddy.tables import spread
 
 HWM_SCHEMA = "hwm long"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def _all_batches(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Tables of all batches, or None if the stream had no batch."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(f"{path}/batch_id=*")
     except AnalysisException:
         return None
 
@@ -33,10 +35,10 @@ def window_summary_batch(batch: DataFrame, batch_id: int, path: str, seq: str, m
                          value: str, delay_ms: int, size_ms: int, partial_schema: str) -> None:
     """Process one micro-batch of a row-by-row watermark window summary."""
     spark = batch.sparkSession
-    prev_hwm = _read_or_none(spark, f"{path}/hwm/batch_id={batch_id - 1}", HWM_SCHEMA)
+    prev_hwm = previous_batch_table(spark, f"{path}/hwm", batch_id, HWM_SCHEMA)
     first = prev_hwm.first() if prev_hwm is not None else None
     carried = first["hwm"] if first is not None else None
-    pending = _read_or_none(spark, f"{path}/pending/batch_id={batch_id - 1}", partial_schema)
+    pending = previous_batch_table(spark, f"{path}/pending", batch_id, partial_schema)
 
     # One pass for the batch's event-time maximum and the scan's bucket layout.
     stats = batch.agg(F.max(ms).alias("m"), F.min(seq).alias("lo"), F.max(seq).alias("hi"),
@@ -83,7 +85,7 @@ def run_window_summary(stream: DataFrame, path: str, seq: str, ms: str, key: str
     writer = (stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
               .foreachBatch(run_batch))
     run_available_now(writer)
-    closed = _read_or_none(spark, f"{path}/closed/batch_id=*", partial_schema)
+    closed = _all_batches(spark, f"{path}/closed", partial_schema)
     last = spark.read.option("basePath", f"{path}/pending").parquet(f"{path}/pending/batch_id=*")
     last_id = last.agg(F.max("batch_id")).first()[0]
     flushed = last.where(F.col("batch_id") == last_id).drop("batch_id")
@@ -101,10 +103,10 @@ def late_split_batch(batch: DataFrame, batch_id: int, path: str, key: str, seq:
     """
     spark = batch.sparkSession
     partial_schema = f"{key} string, _ws long, cnt long, first_ms long, last_ms long"
-    prev_hwm = _read_or_none(spark, f"{path}/hwm/batch_id={batch_id - 1}", HWM_SCHEMA)
+    prev_hwm = previous_batch_table(spark, f"{path}/hwm", batch_id, HWM_SCHEMA)
     first = prev_hwm.first() if prev_hwm is not None else None
     carried = first["hwm"] if first is not None else None
-    pending = _read_or_none(spark, f"{path}/pending/batch_id={batch_id - 1}", partial_schema)
+    pending = previous_batch_table(spark, f"{path}/pending", batch_id, partial_schema)
 
     stats = batch.agg(F.max(ms).alias("m"), F.min(seq).alias("lo"), F.max(seq).alias("hi"),
                       F.count(F.lit(1)).alias("n")).first()
@@ -158,7 +160,7 @@ def run_late_split(stream: DataFrame, path: str, key: str, seq: str, ms: str, de
     run_available_now(stream.writeStream.option("checkpointLocation", f"{path}/_checkpoint")
                       .foreachBatch(run_batch))
     schema = f"{key} string, _ws long, cnt long, first_ms long, last_ms long"
-    closed = _read_or_none(spark, f"{path}/closed/batch_id=*", schema)
+    closed = _all_batches(spark, f"{path}/closed", schema)
     last = spark.read.option("basePath", f"{path}/pending").parquet(f"{path}/pending/batch_id=*")
     last_id = last.agg(F.max("batch_id")).first()[0]
     flushed = last.where(F.col("batch_id") == last_id).drop("batch_id")
@@ -185,10 +187,10 @@ def allowed_lateness_batch(batch: DataFrame, batch_id: int, path: str, key: str,
     """
     spark = batch.sparkSession
     schema = WINDOW_STATE_SCHEMA.format(key=key)
-    prev_hwm = _read_or_none(spark, f"{path}/hwm/batch_id={batch_id - 1}", HWM_SCHEMA)
+    prev_hwm = previous_batch_table(spark, f"{path}/hwm", batch_id, HWM_SCHEMA)
     first = prev_hwm.first() if prev_hwm is not None else None
     carried = first["hwm"] if first is not None else None
-    state = _read_or_none(spark, f"{path}/state/batch_id={batch_id - 1}", schema)
+    state = previous_batch_table(spark, f"{path}/state", batch_id, schema)
     if state is None:
         state = spark.createDataFrame([], schema)
 

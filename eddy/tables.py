@@ -18,15 +18,14 @@ def table_stream(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream.
 
-    The stream watches ``base`` and picks up only files named like the table,
-    so new files dropped beside it arrive as new micro-batches.
+    The table may be one file or a folder of part files; files added to the
+    folder arrive as new micro-batches.
     """
     schema = spark.read.parquet(table_path(base, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base.rstrip("/"))
+    return reader.parquet(table_path(base, name) + "*")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = 1,
@@ -53,10 +52,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD (remote clients) keep the input as it is.
-        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
     return df.repartition(target) if splits < target else df

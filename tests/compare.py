@@ -30,8 +30,7 @@ def norm(v, places: int = 6):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
-        # Struct values from DuckDB keep their field order, like Spark rows.
-        return tuple(norm(x) for x in v.values())
+        return ("map", *sorted((repr(norm(k)), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -43,8 +42,17 @@ def rows_of_spark(df) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in df.collect()]
 
 
+def _without_names(v):
+    """Structs come from DuckDB as dictionaries; Spark rows hold only the values, in the same order."""
+    if isinstance(v, dict):
+        return tuple(_without_names(x) for x in v.values())
+    return [_without_names(x) for x in v] if isinstance(v, list) else v
+
+
 def rows_of_duck(con, sql: str) -> list[tuple]:
-    return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
+    result = con.sql(sql)
+    maps = ["MAP(" in str(t) for t in result.types]
+    return [tuple(norm(x if is_map else _without_names(x)) for x, is_map in zip(r, maps)) for r in result.fetchall()]
 
 
 def _numeric_equal(a, b):

@@ -9,7 +9,7 @@ import pytest
 
 from eddy.session import build_session, has_checkpoint_root
 
-TABLES = ["room_feed", "signup_feed", "chat_lines", "sensor_lines", "shop_orders", "payments",
+TABLES = ["room_feed", "room_tx_feed", "signup_feed", "chat_lines", "sensor_lines", "shop_orders", "payments",
           "country_events", "area_snapshots", "cities", "members", "profiles", "profile_ops"]
 
 

@@ -15,7 +15,7 @@ def _body_ok(body):
     if body is None:
         return None
     try:
-        obj = json.loads(body, object_pairs_hook=_no_dupes)
+        obj = json.loads(body)
     except ValueError:
         return None
     if not isinstance(obj, dict):
@@ -30,13 +30,6 @@ def _body_ok(body):
     return obj
 
 
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def simulate(con, actions=None):
     docs = {r[0]: dict(zip(["name", "tag", "age", "score", "klass"], r[1:]))
             for r in con.execute("SELECT _id, name, tag, age, score, klass FROM profiles").fetchall()}

@@ -1,5 +1,7 @@
 """Generated rows, user-function surfaces, stream forms of summaries, JSON rewrite, collections."""
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -85,10 +87,12 @@ def test_json_rewrite_round_trip(spark, base):
 
 def test_collection_create_is_idempotent_and_drop_removes(spark, base):
     docs = table(spark, base, "profiles")
-    path = new_run_folder(spark, "coll")
-    name = "eddy_coll_" + path.rsplit("-", 1)[-1]
-    assert create_collection(spark, name, docs, path) is True
-    assert create_collection(spark, name, docs, path) is False
+    name = "eddy_coll_" + uuid.uuid4().hex[:12]
+    assert create_collection(spark, name, docs) is True
+    assert create_collection(spark, name, docs) is False
     assert spark.table(name).count() == docs.count()
     drop_collection(spark, name)
     assert not spark.catalog.tableExists(name)
+    assert create_collection(spark, name, docs.limit(3)) is True
+    assert spark.table(name).count() == 3
+    drop_collection(spark, name)

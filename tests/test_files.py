@@ -54,11 +54,11 @@ def test_csv_filter_insert_keeps_text(spark):
 
 
 def test_co_map(spark):
-    a = spark.createDataFrame([(1, "user:tom,age:18"), (2, "user:a_b,age:")], "id long, line string")
-    b = spark.createDataFrame([(5, "user:jack_age:20"), (6, "user:x,y_age:")], "id long, line string")
+    a = spark.createDataFrame([(1, "item:lamp,size:40"), (2, "item:a_b,size:")], "id long, line string")
+    b = spark.createDataFrame([(5, "item:desk_size:75"), (6, "item:x,y_size:")], "id long, line string")
     got = sorted(tuple(r) for r in co_map(a, b).collect())
-    assert got == [("A", 1, "user:tom-age:18"), ("A", 2, "user:a_b-age:"),
-                   ("B", 5, "user:jack-age:20"), ("B", 6, "user:x,y-age:")]
+    assert got == [("A", 1, "item:lamp-size:40"), ("A", 2, "item:a_b-size:"),
+                   ("B", 5, "item:desk-size:75"), ("B", 6, "item:x,y-size:")]
 
 
 def _stage(spark, folder, lines, start):

@@ -7,7 +7,7 @@ from eddy.operators import changelog, routing
 from eddy.operators import search as S
 from eddy.operators.documents import bulk_apply, bulk_outcomes
 from eddy.operators.lateness import classify
-from eddy.operators.relational import first_n, group_first_n, outer_join_with_filler, route
+from eddy.operators.relational import first_n, group_first_n, outer_join_with_filler, outer_join_with_lookup, route
 from eddy.operators.state import delta_alarms, ttl_running_count
 from eddy.operators.windows import count_window_sliding, count_window_tumbling
 from eddy.plans.signups import decode_signup_text
@@ -30,18 +30,22 @@ def test_lenient_json(spark):
 
 @pytest.fixture()
 def users_cities(spark):
-    users = spark.createDataFrame([(1, "jack"), (2, "tom"), (3, "mick")], "id int, name string")
-    cities = spark.createDataFrame([(1, "bj"), (2, "sh"), (4, "gz")], "id int, city string")
+    users = spark.createDataFrame([(1, "Ilva"), (2, "Oren"), (3, "Pelle")], "id int, name string")
+    cities = spark.createDataFrame([(1, "Norrby"), (2, "Calden"), (4, "Uvik")], "id int, city string")
     return users, cities
 
 
 @pytest.mark.parametrize("how,extra", [
-    ("inner", []), ("left", [(3, "mick", "null")]), ("right", [(4, "null", "gz")]),
-    ("full", [(3, "mick", "null"), (4, "null", "gz")])])
+    ("inner", []), ("left", [(3, "Pelle", "null")]), ("right", [(4, "null", "Uvik")]),
+    ("full", [(3, "Pelle", "null"), (4, "null", "Uvik")])])
 def test_joins_with_filler(spark, users_cities, how, extra):
     users, cities = users_cities
+    want = sorted([(1, "Ilva", "Norrby"), (2, "Oren", "Calden")] + extra)
     got = outer_join_with_filler(users, cities, "id", how, {"name"}, {"city"}).collect()
-    assert sorted(tuple(r) for r in got) == sorted([(1, "jack", "bj"), (2, "tom", "sh")] + extra)
+    assert sorted(tuple(r) for r in got) == want
+    if how in ("right", "full"):
+        got = outer_join_with_lookup(users, cities, "id", how, {"name"}, {"city"})
+        assert sorted(tuple(r) for r in got.collect()) == want
 
 
 def test_cross(spark):
@@ -51,13 +55,13 @@ def test_cross(spark):
 
 
 def test_first_and_top_n(spark):
-    rows = [(0, 2, "zs"), (1, 4, "ls"), (2, 3, "ww"), (3, 1, "aw"), (4, 1, "xw"), (5, 1, "mw")]
+    rows = [(0, 7, "elm"), (1, 5, "ash"), (2, 9, "yew"), (3, 8, "box"), (4, 8, "oak"), (5, 8, "fir")]
     df = spark.createDataFrame(rows, "seq long, id int, name string")
-    assert [(r.id, r.name) for r in first_n(df, ["seq"], 3).collect()] == [(2, "zs"), (4, "ls"), (3, "ww")]
-    g = group_first_n(df, ["id"], ["seq"], 2).where("id = 1").orderBy("n").collect()
-    assert [r.name for r in g] == ["aw", "xw"]
-    t = group_first_n(df, ["id"], [F.col("name").desc()], 2).where("id = 1").orderBy("n").collect()
-    assert [r.name for r in t] == ["xw", "mw"]
+    assert [(r.id, r.name) for r in first_n(df, ["seq"], 3).collect()] == [(7, "elm"), (5, "ash"), (9, "yew")]
+    g = group_first_n(df, ["id"], ["seq"], 2).where("id = 8").orderBy("n").collect()
+    assert [r.name for r in g] == ["box", "oak"]
+    t = group_first_n(df, ["id"], [F.col("name").desc()], 2).where("id = 8").orderBy("n").collect()
+    assert [r.name for r in t] == ["oak", "fir"]
 
 
 def test_nested_routes_and_placement(spark):
@@ -106,17 +110,17 @@ def test_changelogs(spark):
 
 
 def test_bulk_outcomes(spark):
-    docs = spark.createDataFrame([("11", "tom", 17)], "_id string, name string, age long").withColumn(
+    docs = spark.createDataFrame([("a1", "Ilva", 41)], "_id string, name string, age long").withColumn(
         "klass", F.lit(None).cast("string"))
     ops = spark.createDataFrame(
-        [(1, 0, 0, "index", "20", '{"name":"jessic","age":20}', None), (2, 0, 1, "delete", "10", None, None),
-         (3, 0, 2, "update", "11", '{"age":19}', None), (4, 0, 3, "update", "12", '{"age":19}', None)],
+        [(1, 0, 0, "index", "b2", '{"name":"Oren","age":33}', None), (2, 0, 1, "delete", "c3", None, None),
+         (3, 0, 2, "update", "a1", '{"age":42}', None), (4, 0, 3, "update", "d4", '{"age":42}', None)],
         "op_id long, batch_id long, seq int, action string, doc_id string, body string, klass string")
     fields = {"name": "string", "age": "long"}
     out = [r.outcome for r in bulk_outcomes(docs, ops, fields).orderBy("op_id").collect()]
     assert out == ["created", "not_found", "updated", "failed"]
     final = sorted(tuple(r) for r in bulk_apply(docs, ops, fields).collect())
-    assert final == [("11", "tom", 19, None), ("20", "jessic", 20, None)]
+    assert final == [("a1", "Ilva", 42, None), ("b2", "Oren", 33, None)]
 
 
 def test_late_data_rules(spark):
@@ -130,8 +134,8 @@ def test_late_data_rules(spark):
 
 @pytest.fixture()
 def people(spark):
-    rows = [("1", "Tom", 17), ("2", "tom lee", 35), ("3", "tony", 19), ("4", "刘德华", 60),
-            ("5", "华德刘", 20), ("6", "刘", 21)]
+    rows = [("1", "Rill", 16), ("2", "rill moss", 44), ("3", "rook", 18), ("4", "山水田", 71),
+            ("5", "田水山", 20), ("6", "山", 23)]
     return spark.createDataFrame(rows, "_id string, name string, age long")
 
 
@@ -139,21 +143,21 @@ def test_search_rules(spark, people):
     def ids(clause):
         return sorted(r["_id"] for r in people.where(clause.match).collect())
 
-    scores = {r["_id"]: r["_score"] for r in S.hits(people, S.match(spark, people, "name", "tom"), "_id").collect()}
+    scores = {r["_id"]: r["_score"] for r in S.hits(people, S.match(spark, people, "name", "rill"), "_id").collect()}
     assert scores == {"1": 1.264812, "2": 0.992701}
-    assert ids(S.match(spark, people, "name", "刘德华")) == ["4", "5", "6"]
-    assert ids(S.match_all_terms(spark, "name", "刘德华")) == ["4", "5"]
-    assert ids(S.phrase(spark, "name", "刘德华")) == ["4"]
-    assert ids(S.keyword("name", "刘德华")) == ["4"]
-    assert ids(S.term("name", "刘德华")) == [] and ids(S.term("name", "Tom")) == []
-    assert ids(S.wildcard("name", "t*")) == ["1", "2", "3"]
+    assert ids(S.match(spark, people, "name", "山水田")) == ["4", "5", "6"]
+    assert ids(S.match_all_terms(spark, "name", "山水田")) == ["4", "5"]
+    assert ids(S.phrase(spark, "name", "山水田")) == ["4"]
+    assert ids(S.keyword("name", "山水田")) == ["4"]
+    assert ids(S.term("name", "山水田")) == [] and ids(S.term("name", "Rill")) == []
+    assert ids(S.wildcard("name", "r*")) == ["1", "2", "3"]
     assert ids(S.range_query("age", gte=0, lte=20)) == ["1", "3", "5"]
-    assert ids(S.must(S.match(spark, people, "name", "tom"), S.range_query("age", gte=15, lte=30))) == ["1"]
-    boosted = S.should(S.match(spark, people, "name", "tom").boost(1), S.numeric_equals(people, "age", 19).boost(5))
+    assert ids(S.must(S.match(spark, people, "name", "rill"), S.range_query("age", gte=15, lte=30))) == ["1"]
+    boosted = S.should(S.match(spark, people, "name", "rill").boost(1), S.numeric_equals(people, "age", 18).boost(5))
     order = [r["_id"] for r in S.hits(people, boosted, "_id").orderBy(F.desc("_score"), "_id").collect()]
     assert order == ["3", "1", "2"]
-    hl = people.where("_id = '1'").select(S.highlight(spark, F.col("name"), "tom").alias("h")).first()["h"]
-    assert hl == "<font color='red'>Tom</font>"
+    hl = people.where("_id = '1'").select(S.highlight(spark, F.col("name"), "rill").alias("h")).first()["h"]
+    assert hl == "<font color='red'>Rill</font>"
 
 
 def test_window_fold_matches_sum(spark):
