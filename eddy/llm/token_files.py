@@ -25,6 +25,11 @@ _BLOCK = 512  # bits between two stored counts
 _MAGIC = b"WVM1"
 
 
+def _narrow(bits: int) -> type:
+    """Smallest type for symbols of so many bits; less memory to move makes the planes cheaper."""
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of non-negative integers with rank and select."""
 
@@ -36,10 +41,11 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray, bits: int | None = None) -> WaveletMatrix:
         values = np.asarray(values, np.uint32)
         bits = bits or max(1, int(values.max()).bit_length() if len(values) else 1)
+        values = values.astype(_narrow(bits))
         blocks = len(values) // _BLOCK + 1
         planes = np.zeros((bits, blocks * _BLOCK // 8), np.uint8)
         for level in range(bits):
-            ones = (values >> np.uint32(bits - 1 - level) & np.uint32(1)).astype(bool)
+            ones = (values & values.dtype.type(1 << (bits - 1 - level))) != 0
             packed = np.packbits(ones)
             planes[level, :len(packed)] = packed
             values = np.concatenate([values[~ones], values[ones]])
@@ -124,12 +130,12 @@ class WaveletMatrix:
 
     def to_array(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.length, np.uint32)
+        values = np.zeros(self.length, _narrow(len(self.planes)))
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.length).astype(bool)
             above = np.empty_like(values)
             above[~ones] = values[:self.zeros[level]]
-            above[ones] = values[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = values[self.zeros[level]:] | values.dtype.type(1 << (len(self.planes) - 1 - level))
             values = above
         return values
 

@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 
 END_ID = 2
-_MOST_KEPT = 700_000  # about 150 MB
+_MOST_KEPT = 1_500_000  # about 300 MB
 # Neither kind of tokenizer lets a token begin before a blank and go on behind it, so a text may
 # be cut in front of blanks.  Blanks other than these two can merge with their neighbours.
 _STRETCH = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
