@@ -74,7 +74,7 @@ class LanguageModel:
             table = self.tables[length]
             found = [table[g] for g in grams(word, length) if g in table]
             if found:
-                return np.mean(found, 0)
+                return sum(found) / len(found)
         return np.zeros(len(self.languages))
 
     def _row(self, word: str) -> int:
@@ -91,7 +91,7 @@ class LanguageModel:
         words = WORD.findall((text or "").lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(self._rows) > 500_000:
+        if len(self._rows) > 1_000_000:
             self._rows.clear()
         rows = np.fromiter(map(self._row, words), np.int64, len(words))
         total = self._scores[rows].sum(0)
