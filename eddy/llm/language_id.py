@@ -104,12 +104,12 @@ def fit_languages(docs: DataFrame, allowed: Column, text_column: str = "text", l
                   most_documents: int = 8_000, most_parts: int = 40_000) -> LanguageModel:
     """Learn from the rows of ``docs`` where ``allowed`` holds and text and language are given.
 
-    At most about ``most_documents`` rows are used, picked by a hash of the text, and
-    the ``most_parts`` most frequent words and as many n-grams of each length are kept.
+    At most about ``most_documents`` different texts are used, picked by a hash of the
+    text, so that a text copied many times counts once; the ``most_parts`` most frequent words and as many n-grams of each length are kept.
     """
     rows = docs.where(allowed).select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     share = min(1.0, most_documents / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
     counts = (picked.mapInPandas(_count, "lang string, length int, part string, n long")
               .groupBy("length", "part", "lang").agg(F.sum("n").alias("n"))
               .groupBy("length", "part").agg(F.sum("n").alias("total"), F.map_from_entries(
