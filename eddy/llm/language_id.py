@@ -105,7 +105,8 @@ def fit_languages(docs: DataFrame, allowed: Column, text_column: str = "text", l
     """Learn from the rows of ``docs`` where ``allowed`` holds and text and language are given.
 
     At most about ``most_documents`` different texts are used, picked by a hash of the
-    text, so that a text copied many times counts once; the ``most_parts`` most frequent words and as many n-grams of each length are kept.
+    text, so that a text copied many times counts once.  The ``most_parts`` most frequent
+    words and as many n-grams of each length are kept.
     """
     rows = docs.where(allowed).select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
     share = min(1.0, most_documents / max(1, rows.count()))
