@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eddy.operators.scan import prefix
-
 # Largest number of rows a side may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 64 << 20
@@ -92,14 +90,22 @@ def group_first_n(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
               .where(F.col(out) <= n))
 
 
-def global_rank(df: DataFrame, order_cols: Sequence[Column | str], order_num: Column,
-                out: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order_cols: Sequence[Column | str], out: str = "rank") -> DataFrame:
     """1-based position of every row in a total order over the whole result.
 
-    Uses the bucketed scan rather than an unpartitioned window, so no single
-    task receives all rows.
+    Rows are dealt to tasks by ranges of the full order, so many rows that share
+    the first sort value still spread.  Each task ranks its range and adds the
+    number of rows in the ranges before it.  The dealt rows are kept in a
+    checkpoint, because a repeated deal could draw the ranges differently.
     """
-    return prefix(df, [], order_cols, order_num, None, "count", out, True)
+    dealt = df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per task.
+    offsets = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order_cols))
+    return (dealt.join(F.broadcast(offsets), "_range").withColumn(out, inside + F.col("_before"))
+            .select(*df.columns, out))
 
 
 def label_rows(df: DataFrame, labels: dict[str, Column], out: str = "labels") -> DataFrame:

@@ -52,6 +52,12 @@ def bucket_layout(df: DataFrame, order_num: Column,
     return lo, width
 
 
+def _bucket(order_num: Column, layout: tuple[int, int]) -> Column:
+    """Ordering range of a row; rows without an ordering number come last, in a range of their own."""
+    lo, width = layout
+    return F.coalesce(F.floor((order_num - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(LAST_BUCKET))
+
+
 def prefix(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column | str],
            order_num: Column, value: Column | None, how: str, out: str,
            inclusive: bool = True, layout: tuple[int, int] | None = None) -> DataFrame:
@@ -66,12 +72,9 @@ def prefix(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column | str
     if how not in ("sum", "count", "max"):
         raise ValueError(f"unsupported prefix aggregate: {how}")
     keys = list(keys)
-    lo, width = layout if layout is not None else bucket_layout(df, order_num)
     agg = F.max if how == "max" else F.sum
     val = F.lit(1).cast("long") if how == "count" else value
-    # Rows without an ordering number come last, in a bucket of their own.
-    bucket = F.coalesce(F.floor((order_num - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(LAST_BUCKET))
-    data = (df.withColumn(_B, bucket)
+    data = (df.withColumn(_B, _bucket(order_num, layout or bucket_layout(df, order_num)))
               .withColumn(_V, val))
     per_bucket = data.groupBy(*keys, _B).agg(agg(_V).alias(_BV))
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,16 +101,31 @@ def row_number_by_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[C
     return prefix(df, keys, order_cols, order_num, None, "count", out, True, layout)
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], rn: str,
-                  cols: Sequence[str], prefix_name: str = "prev_") -> DataFrame:
-    """Join each row to the row just before it in its key (by position ``rn``).
+def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column | str], order_num: Column,
+                  cols: Sequence[str], rn: str = "rn", prefix_name: str = "prev_",
+                  layout: tuple[int, int] | None = None) -> DataFrame:
+    """Add each row's 1-based position in its key and ``cols`` of the row before it.
 
-    An equi-join on (key, position): positions are unique, so a hot key spreads
-    over all partitions instead of landing in one.
+    A range's first row takes the last row of the key's previous range, carried
+    like the running values of :func:`prefix`, so the rows are not joined to
+    themselves.  ``order_cols`` ascend and hold no NULL.  The first row of a key
+    gets NULLs.
     """
-    prev = df.select(*keys, (F.col(rn) + 1).alias(rn),
-                     *[F.col(c).alias(prefix_name + c) for c in cols])
-    return df.join(prev, on=[*keys, rn], how="left")
+    keys = list(keys)
+    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    data = (df.withColumn(_B, _bucket(order_num, layout or bucket_layout(df, order_num)))
+              .withColumn(_V, F.struct(*cols)))
+    per_bucket = data.groupBy(*keys, _B).agg(F.max_by(_V, F.struct(*order)).alias("last"),
+                                             F.count(F.lit(1)).alias("n"))
+    by_range = Window.partitionBy(*keys).orderBy(_B)
+    earlier = F.sum("n").over(by_range.rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.select(*keys, _B, F.struct(F.lag("last").over(by_range).alias("last"),
+                                                  F.coalesce(earlier, F.lit(0)).alias("n")).alias(_CARRY))
+    inside = Window.partitionBy(*keys, _B).orderBy(*order)
+    found = data.join(carry, [*keys, _B]).select(
+        *df.columns, (F.row_number().over(inside) + F.col(_CARRY)["n"]).alias(rn),
+        F.coalesce(F.lag(_V).over(inside), F.col(_CARRY)["last"]).alias(_V))
+    return found.select(*df.columns, rn, *[F.col(_V)[c].alias(prefix_name + c) for c in cols])
 
 
 def with_lagged(df: DataFrame, keys: Sequence[str], rn: str, lag: int,

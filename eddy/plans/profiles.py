@@ -40,6 +40,15 @@ def create_collection(spark: SparkSession, name: str, docs: DataFrame,
     return True
 
 
+def change_collection(spark: SparkSession, name: str, requests: DataFrame, new_name: str) -> bool:
+    """Store collection ``name`` with ``requests`` applied in order as ``new_name``.
+
+    The old collection stays readable until it is dropped, and the next batch of
+    requests starts from the new one.  Returns False if ``new_name`` exists.
+    """
+    return create_collection(spark, new_name, bulk_apply(spark.table(name).select(*DOC_COLUMNS), requests, FIELDS))
+
+
 def drop_collection(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
@@ -129,7 +138,7 @@ SELECT _id, name, age FROM profiles WHERE _id IN (SELECT doc_id FROM profile_ops
 def _age_buckets(spark, base, *aggs):
     p = _profiles(spark, base).where(F.col("age").isNotNull())
     g = p.groupBy("age").agg(F.count(F.lit(1)).alias("doc_count"), *aggs)
-    ranked = global_rank(g, [F.col("doc_count").desc(), F.col("age")], -F.col("doc_count"))
+    ranked = global_rank(g, [F.col("doc_count").desc(), F.col("age")])
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
@@ -165,7 +174,7 @@ def profile_terms_sum(spark: SparkSession, base: str, top: int = 10) -> DataFram
     g = p.groupBy("name").agg(F.count(F.lit(1)).alias("doc_count"),
                               F.coalesce(F.sum("score").cast("double"), F.lit(0.0)).alias("sum_score"))
     best = first_n(g, [F.col("doc_count").desc(), F.col("name")], top)
-    ranked = global_rank(best, [F.col("doc_count").desc(), F.col("name")], -F.col("doc_count"))
+    ranked = global_rank(best, [F.col("doc_count").desc(), F.col("name")])
     return ranked.select("name", "doc_count", "sum_score", F.col("rank").cast("int").alias("rank"))
 
 

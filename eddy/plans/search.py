@@ -127,8 +127,7 @@ def search_boosted_rank(spark: SparkSession, base: str) -> DataFrame:
     p = _profiles(spark, base)
     q = S.should(S.match(spark, p, "name", NAME_TERM).boost(1), S.numeric_equals(p, "age", SHOULD_AGE).boost(5))
     h = S.hits(p, q, "_id")
-    ranked = global_rank(h, [F.col("_score").desc(), F.col("_id")],
-                         F.round(-F.col("_score") * 1_000_000).cast("long"))
+    ranked = global_rank(h, [F.col("_score").desc(), F.col("_id")])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "_id", "_score")
 
 
@@ -154,8 +153,7 @@ def search_sort(spark: SparkSession, base: str, fields=("age", "name.keyword"))
     cols = [f.removesuffix(".keyword") for f in fields]
     order = [F.col(c).desc_nulls_last() for c in cols] + [F.col("_id")]
     p = _profiles(spark, base)
-    first_num = -F.col(cols[0]).cast("double")
-    ranked = global_rank(p, order, first_num)
+    ranked = global_rank(p, order)
     return ranked.select(F.col("rank").cast("long").alias("rank"), "_id", "age", "name")
 
 
@@ -171,7 +169,7 @@ def search_paginate(spark: SparkSession, base: str, offset: int = 0, size: int =
     h = S.hits(p, S.match(spark, p, "name", MATCH_TEXT), "_id")
     order = [F.col("_score").desc(), F.col("_id")]
     page = first_n(h, order, offset + size)
-    ranked = global_rank(page, order, F.round(-F.col("_score") * 1_000_000).cast("long"))
+    ranked = global_rank(page, order)
     return ranked.where(F.col("rank") > offset).select(F.col("rank").cast("int").alias("rank"), "_id", "_score")
 
 
@@ -188,13 +186,23 @@ def search_highlight(spark: SparkSession, base: str) -> DataFrame:
     return p.where(q.match).select("_id", S.highlight(spark, F.col("name"), MATCH_TEXT).alias("name_hl"))
 
 
-def search_routing(spark: SparkSession, base: str, routing: str = ROUTING_VALUE) -> DataFrame:
-    """Match-all on the one shard that ``routing`` maps to (not a field filter).
+def routed_to(docs: DataFrame, routing: str, shards: int = SHARDS) -> DataFrame:
+    """Documents on the one shard that ``routing`` maps to.
+
+    ``docs`` has a ``shard`` column.  Of a stored collection, whose table is
+    partitioned by shard, only that partition is read.
+    """
+    return docs.where(F.col("shard") == shard_of(F.lit(routing), shards))
+
 
-    Over a stored collection, whose table is partitioned by shard, only that
-    partition is read."""
-    docs = with_shard(_profiles(spark, base), SHARDS)
-    return docs.where(F.col("shard") == shard_of(F.lit(routing), SHARDS)).select("_id", "klass")
+def on_shards(docs: DataFrame, shards) -> DataFrame:
+    """Documents on the listed shards; a stored collection is read only there."""
+    return docs.where(F.col("shard").isin(*shards))
+
+
+def search_routing(spark: SparkSession, base: str, routing: str = ROUTING_VALUE) -> DataFrame:
+    """Match-all on the one shard that ``routing`` maps to (not a field filter)."""
+    return routed_to(with_shard(_profiles(spark, base), SHARDS), routing).select("_id", "klass")
 
 
 SEARCH_ROUTING_SQL = """
@@ -206,8 +214,8 @@ WHERE CAST(('0x' || substr(md5(coalesce(klass, _id)), 1, 8)) AS UBIGINT) % 3
 
 def search_shard_subset(spark: SparkSession, base: str, shards=SHARD_SUBSET) -> DataFrame:
     """Match-all on the listed shards only."""
-    docs = with_shard(_profiles(spark, base), SHARDS)
-    return docs.where(F.col("shard").isin(*shards)).select("_id", F.col("shard").cast("int").alias("shard"))
+    docs = on_shards(with_shard(_profiles(spark, base), SHARDS), shards)
+    return docs.select("_id", F.col("shard").cast("int").alias("shard"))
 
 
 SEARCH_SHARD_SUBSET_SQL = """

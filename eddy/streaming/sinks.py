@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +12,25 @@ from eddy.sources.feeds import RECORD_ID, distinct_records
 from eddy.streaming.runner import batch_folder_writer, read_batches, run_available_now
 
 
-def chunk_ids(batch: DataFrame, seq: str, size: int = 2) -> DataFrame:
+def chunk_ids(batch: DataFrame, seq: str, size: int = 2,
+              deliver: Callable[[int, pd.DataFrame], None] | None = None) -> DataFrame:
     """Add ``chunk_id``: every task cuts its rows into chunks of ``size``.
 
     A chunk is closed as soon as it is full and the task's remainder forms a
     last, smaller chunk, so nothing is left buffered when the task ends.  The
     id is the ``seq`` of the chunk's first row, unique across tasks.
+
+    ``deliver(chunk_id, rows)`` is called in the task, once for every chunk, to
+    write it to an external store; a row is returned only after its chunk was
+    delivered.  A repeated task delivers again, so the store should replace by id.
     """
     schema = StructType(batch.schema.fields + [StructField("chunk_id", LongType())])
 
+    def send(rows: pd.DataFrame) -> None:
+        for at in range(0, len(rows) if deliver else 0, size):
+            chunk = rows.iloc[at:at + size]
+            deliver(int(chunk["chunk_id"].iloc[0]), chunk.drop(columns="chunk_id"))
+
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
         for pdf in parts:
@@ -31,21 +41,24 @@ def chunk_ids(batch: DataFrame, seq: str, size: int = 2) -> DataFrame:
             if full:
                 first = done[seq].to_numpy()[::size]
                 done["chunk_id"] = first.repeat(size)
+                send(done)
                 yield done
         if pending is not None and len(pending):
             pending = pending.copy()
             pending["chunk_id"] = pending[seq].iloc[0]
+            send(pending)
             yield pending
 
     return batch.mapInPandas(cut, schema)
 
 
-def buffered_writer(path: str, seq: str, size: int = 2):
-    """``foreachBatch`` function writing chunked rows; a replayed batch replaces its folder."""
+def buffered_writer(path: str, seq: str, size: int = 2, deliver: Callable[[int, pd.DataFrame], None] | None = None):
+    """``foreachBatch`` function delivering rows in chunks (see :func:`chunk_ids`) and
+    writing what was delivered; a replayed batch replaces its folder."""
     write = batch_folder_writer(path)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write(chunk_ids(batch, seq, size), batch_id)
+        write(chunk_ids(batch, seq, size, deliver), batch_id)
     return run
 
 

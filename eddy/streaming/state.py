@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from eddy.operators.relational import group_first_n
-from eddy.operators.scan import bucket_layout, prefix, row_number_by_key, with_previous
+from eddy.operators.scan import bucket_layout, prefix, with_previous
 from eddy.operators.windows import count_window_sliding, count_window_tumbling
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -112,8 +112,7 @@ def carried_ttl_count(batch: DataFrame, batch_id: int, path: str, keys: Sequence
     keys = list(keys)
     carried = previous_batch_table(spark, f"{path}/state", batch_id, state_schema)
     layout = bucket_layout(batch, order_num)
-    ranked = row_number_by_key(batch, keys, [F.col(c) for c in order], order_num, "_rn", layout)
-    rows = with_previous(ranked, keys, "_rn", [ts], "_prev_")
+    rows = with_previous(batch, keys, order, order_num, [ts], "_rn", "_prev_", layout)
     if carried is not None:
         rows = rows.join(carried.select(*keys, F.col(total).alias("_c_total"), F.col("last_ts").alias("_c_ts")),
                          keys, "left")
@@ -149,8 +148,7 @@ def carried_delta_alarms(batch: DataFrame, batch_id: int, path: str, keys: Seque
     spark = batch.sparkSession
     keys = list(keys)
     carried = previous_batch_table(spark, f"{path}/state", batch_id, state_schema)
-    ranked = row_number_by_key(batch, keys, [F.col(seq)], F.col(seq), "_rn", bucket_layout(batch, F.col(seq)))
-    rows = with_previous(ranked, keys, "_rn", [value], "_in_prev_")
+    rows = with_previous(batch, keys, [seq], F.col(seq), [value], "_rn", "_in_prev_")
     if carried is not None:
         rows = rows.join(carried.select(*keys, F.col(value).alias("_c_prev")), keys, "left")
     else:

@@ -1,21 +1,33 @@
 """Plan checks: partition pruning for shard searches, no Python on batch hot paths,
 filters and column pruning at the Parquet scan."""
 
+import uuid
+
 import pytest
 
-from eddy.plans import chat, members, orders, rooms, search, sensors
+from eddy.plans import chat, members, orders, profiles, rooms, search, sensors
+from eddy.tables import table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 
 
+@pytest.fixture(scope="module")
+def collection(spark, base):
+    name = "collection_" + uuid.uuid4().hex[:12]
+    profiles.create_collection(spark, name, table(spark, base, "profiles"))
+    yield name
+    profiles.drop_collection(spark, name)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("fn", [search.search_routing, search.search_shard_subset])
-def test_shard_searches_prune_partitions(spark, base, fn):
-    plan = _plan(fn(spark, base))
+@pytest.mark.parametrize("search_shards", [
+    lambda docs: search.routed_to(docs, "class1"), lambda docs: search.on_shards(docs, [0, 1])])
+def test_shard_searches_prune_partitions(spark, collection, search_shards):
+    plan = _plan(search_shards(spark.table(collection)))
     assert "PartitionFilters: [isnotnull(shard" in plan or "PartitionFilters: [shard" in plan, plan
 
 
@@ -54,3 +66,10 @@ def test_broadcast_only_under_the_bound(spark):
     assert "broadcast" in small.transform(broadcast_if_small)._jdf.queryExecution().analyzed().toString().lower()
     big = broadcast_if_small(spark.range(3), max_rows=2)
     assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
+
+
+# The restart times need a second scan, whose carried side repeats the first.
+@pytest.mark.parametrize("fn, joins", [(chat.chat_word_ttl_total, 3), (sensors.temperature_delta_alarm, 1)])
+def test_rows_are_joined_only_to_carried_values(spark, base, fn, joins):
+    plan = fn(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == joins, plan
