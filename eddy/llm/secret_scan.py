@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from eddy.llm.words import slices
 
-ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CONTEXT = re.compile(r"""(?i:pass(?:word|wd|phrase)?|pwd|secret|token|credential|(?:api|access|private)[_-]?key|auth)"""
-                     r"""[A-Za-z0-9_]{0,20}["']?[ \t]*[:=][ \t]*["']?([^\s"'<>(){},;]{6,})""")
+CONTEXT = re.compile(r"""(?ai:pass(?:word|wd|phrase)?|pwd|secret|token|credential|(?:api|access|private)[_-]?key|auth)"""
+                     r"""(?ai:s|key|value|[0-9_][a-z0-9_]{0,19})?["']?[ \t]*[:=][ \t]*["']?([^\s"'<>(){},;]{6,})""")
 KINDS = ("assign", "access", "hex", "guess")
 
 # Frequent words in passwords and placeholders, most frequent first.
@@ -39,6 +39,9 @@ KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 LOOK_ALIKES = str.maketrans("4@3105$7", "aaeiosst")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
+# Letters that read like a word of some language: a vowel, and no five consonants in a row.
+READABLE = re.compile(r"(?=[A-Za-z]?[a-z]*[aeiouy])(?![A-Za-z]*[bcdfghjklmnpqrstvwxz]{5})[A-Z]?[a-z]{3,}(?![A-Za-z])")
+READABLE_COST = 6.0  # log10 of the words in a large dictionary
 
 _NEIGHBOURS = {(a, b) for row in KEYBOARD_ROWS for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
@@ -68,6 +71,7 @@ def guess_cost(value: str) -> float:
         for unit, run in same.items():
             if i >= unit and value[i] == value[i - unit]:
                 run[i] = run[i - 1] + 1
+    readable = {m.end() - 1: m.start() for m in READABLE.finditer(value)}
     for i in range(n):
         if value[i] in "0123":  # a date may begin here
             for length in (4, 6, 7, 8, 10):
@@ -88,6 +92,8 @@ def guess_cost(value: str) -> float:
             if rank:
                 cased = 0 if low[begin:i + 1] == value[begin:i + 1] else log10(2)
                 best = min(best, cost[begin] + log10(rank + 1) + cased + log10(2))
+        if i in readable:
+            best = min(best, cost[readable[i]] + READABLE_COST + log10(2))
         cost[i + 1] = min(cost[i + 1], best)
     return cost[n]
 
