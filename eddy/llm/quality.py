@@ -132,10 +132,14 @@ class QualityModel:
         self.weights, self.moves = parameters[:-4], parameters[-4:].reshape(2, 2)
         raw = np.array([self.share_good(f, s) for f, s, _ in documents])
         labels = np.array([y for _, _, y in documents], float)
-        for _ in range(2000):  # logistic regression of the label on the share of good lines
-            error = labels - 1 / (1 + np.exp(-(self.slope * raw + self.offset)))
-            self.slope += 2.0 * ((error * raw).mean() - 1e-4 * self.slope)
-            self.offset += 2.0 * error.mean()
+        # Newton's method for the logistic regression of the label on the share of good lines.
+        inputs, calibration, held = np.column_stack([raw, np.ones(len(raw))]), np.zeros(2), np.array([1e-4, 1e-6])
+        for _ in range(30):
+            chance = 1 / (1 + np.exp(-(inputs @ calibration)))
+            slope = inputs.T @ (labels - chance) / len(raw) - held * calibration
+            bend = (inputs * (chance * (1 - chance))[:, None]).T @ inputs / len(raw) + np.diag(held)
+            calibration = calibration + np.linalg.solve(bend, slope)
+        self.slope, self.offset = calibration.tolist()
 
     def share_good(self, features: np.ndarray, sizes: np.ndarray) -> float:
         """Mean probability of good over the lines, weighted by their lengths."""
