@@ -7,8 +7,9 @@
    smallest id goes on.
 3. Signature values are banded.  Classes that share a band, directly or through
    others, form a family; a family only says who may be linked.
-4. Inside a family all pairs are compared on their full shingle sets, in tiles of
-   bounded size, and only one link per class and tile leaves a task.
+4. The members of a family are compared on their full shingle sets, in tiles of
+   bounded size, and only one link per class and tile leaves a task.  Members that are
+   connected already are not compared again, so a large group of copies stays cheap.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eddy.llm.components import connected_components
 from eddy.llm.tables import saved
-from eddy.llm.tiles import in_tiles, linked_roots
+from eddy.llm.tiles import home_tiles, linked_roots, open_tiles
 from eddy.llm.words import hash_runs, hash_words, in_portions, mix, slices, utf8
 
 SHINGLE_WORDS = 5
@@ -93,7 +94,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = utf8(batch.column("text"))
         for begin, end in in_portions(texts):
             yield pa.record_batch({
-                "rep": batch.column("rep")[begin:end], "family": batch.column("family")[begin:end],
+                "member": batch.column("member")[begin:end],
                 "shingles": pa.array([s.tobytes() for s in shingle_sets(texts[begin:end])], pa.binary())})
 
 
@@ -120,22 +121,31 @@ def common_counts(sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[
 
 def _tile_links(percent: int):
     def links(tile: pd.DataFrame) -> pd.DataFrame:
-        reps = tile["rep"].to_numpy()
+        members, own = tile["member"].to_numpy(), tile["own"].to_numpy()
         sets = [np.frombuffer(s, _U) for s in tile["shingles"]]
         sizes = np.array([len(s) for s in sets])
-        rows = np.flatnonzero(tile["part"].to_numpy() == tile["row_part"].iloc[0])
-        columns = np.flatnonzero(tile["part"].to_numpy() == tile["column_part"].iloc[0])
+        rows, columns = np.flatnonzero(own == tile["first"].iloc[0]), np.flatnonzero(own == tile["last"].iloc[0])
         linked = np.zeros((len(tile), len(tile)), bool)
-        for i, common in zip(rows, common_counts([sets[r] for r in rows], [sets[c] for c in columns])):
-            linked[i, columns] = 100 * common >= percent * (sizes[i] + sizes[columns] - common)
+        if len(rows) and len(columns):
+            for i, common in zip(rows, common_counts([sets[r] for r in rows], [sets[c] for c in columns])):
+                linked[i, columns] = 100 * common >= percent * (sizes[i] + sizes[columns] - common)
         roots = linked_roots(linked | linked.T)
         moved = roots != np.arange(len(tile))
-        return pd.DataFrame({"a": reps[moved], "b": reps[roots[moved]]})
+        return pd.DataFrame({"a": members[moved], "b": members[roots[moved]]})
     return links
 
 
+def _links(texts: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the members of each tile as their shingle sets do."""
+    wanted = tiles.select("member").distinct()
+    sets = (texts.join(wanted, texts.doc_id == wanted.member).select("member", "text").dropDuplicates(["member"])
+            .mapInArrow(_sets, "member long, shingles binary"))
+    return (sets.join(tiles, "member").groupBy("family", "first", "last")
+            .applyInPandas(_tile_links(percent), "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    percent: int = 80, part_rows: int = 128) -> DataFrame:
+                    percent: int = 80, part_rows: int = 256) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
 
     Two documents are linked when their distinct shingles overlap by at least
@@ -162,17 +172,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     families = saved(connected_components(
         banded.join(first, "band").select(F.col("rep").alias("a"), F.col("first").alias("b"))), "families")
 
-    members = families.select(F.col("node").alias("rep"), F.col("component").alias("family"))
-    sets = (texts.join(members, texts.doc_id == members.rep).select("rep", "family", "text").dropDuplicates(["rep"])
-            .mapInArrow(_sets, "rep long, family long, shingles binary"))
-    sizes = members.groupBy("family").agg(F.count("*").alias("members"))
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fair = max(part_rows, members.count() // tasks)
-    links = (in_tiles(sets, ["family"], "rep", sizes, fair)
-             .groupBy("family", "row_part", "column_part")
-             .applyInPandas(_tile_links(percent), "a long, b long"))
-
-    linked = connected_components(links)
+    members = families.select(F.col("node").alias("member"), F.col("component").alias("family"))
+    near = saved(_links(texts, home_tiles(members, part_rows), percent), "near-links")
+    rest = _links(texts, open_tiles(members, connected_components(near), part_rows), percent)
+    linked = connected_components(near.union(rest))
     placed = classes.join(linked, classes.rep == linked.node, "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))
     return (sketches.join(placed, "set_id", "left")
