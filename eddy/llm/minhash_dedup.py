@@ -137,6 +137,8 @@ def _tile_links(percent: int):
 
 def _links(texts: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the members of each tile as their shingle sets do."""
+    # Stored first: Spark then knows how few members there are and need not shuffle all texts to find theirs.
+    tiles = saved(tiles, "tiles")
     wanted = tiles.select("member").distinct()
     sets = (texts.join(wanted, texts.doc_id == wanted.member).select("member", "text").dropDuplicates(["member"])
             .mapInArrow(_sets, "member long, shingles binary"))
