@@ -24,8 +24,13 @@ from eddy.llm.words import slices
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
+# A value in quotes goes on to the same quote on its line, past escaped ones if another follows.  A name
+# without a value is matched too, so that a long one is read once and not again from every word in it.
 CONTEXT = re.compile(r"""(?ai:pass(?:word|wd|phrase)?|pwd|secret|token|credential|(?:api|access|private)[_-]?key|auth)"""
-                     r"""(?ai:s|key|value|[0-9_][a-z0-9_]{0,19})?["']?[ \t]*[:=][ \t]*["']?([^\s"'<>(){},;]{6,})""")
+                     r"""(?:(?ai:s|key|value|[0-9_][a-z0-9_]*+)?["']?[ \t]*[:=][ \t]*(?:"""
+                     r"""(?P<quote>["'])(?P<quoted>(?:\\[^\r\n]|(?!(?P=quote))[^\\\r\n]){6,}+"""
+                     r"""|(?:(?!(?P=quote))[^\r\n]){6,}+)(?P=quote)"""
+                     r"""|["']?(?P<plain>[^\s"'<>(){},;]{6,}))|(?ai:[0-9_][a-z0-9_]*+))""")
 KINDS = ("assign", "access", "hex", "guess")
 
 # Frequent words in passwords and placeholders, most frequent first.
@@ -103,7 +108,8 @@ def secret_spans(text: str, least_cost: float) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    spans += [("guess", *m.span(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= least_cost]
+    values = [m.span("quoted" if m["quoted"] else "plain") for m in CONTEXT.finditer(text) if m["quoted"] or m["plain"]]
+    spans += [("guess", start, end) for start, end in values if guess_cost(text[start:end]) >= least_cost]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
