@@ -8,7 +8,7 @@ goes first:
    Two equal windows have the same run at the same place, so the run occurs at
    least as often as the window, and only about one position in ten is such a run.
 2. Every partition counts its runs in a sketch; the sketches are merged cell by
-   cell.  A cell never shows less than the true count.
+   cell, a bounded number at a time.  A cell never shows less than the true count.
 3. A second pass emits only the windows whose run may occur twice, and these are
    counted exactly.  No repeated window can be missed.
 """
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ _U = np.uint64
 # Two rows of 2**27 cells, one bit each once merged: 32 MB for a corpus of any size.  A fuller
 # sketch lets more windows through to the exact count; it never changes a result.
 SKETCH_ROWS, CELL_BITS, BLOCK_BITS = 2, 27, 20
+# Each step of the merge drops so many low bits of the partition number, so a task merges at most
+# 256 sketches of a block.  The last step drops all bits that are left, 8 for up to 2**24 partitions.
+MERGE_STEPS = (8, 8, 31)
+_MAP_BYTES = 1 << (BLOCK_BITS - 3)
+_SKETCHES = "row int, block int, part int, once binary, twice binary"
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -65,43 +71,65 @@ def _cells(runs: np.ndarray, row: int) -> np.ndarray:
     return (mix(runs + _U(row)) >> _U(64 - CELL_BITS)).astype(np.int64)
 
 
+def _packed(cells: np.ndarray) -> bytes:
+    """Different cells of a block as a list or, if that is not longer, as a bit map."""
+    if 4 * len(cells) < _MAP_BYTES:
+        return cells.astype(np.uint32).tobytes()
+    flags = np.zeros(1 << BLOCK_BITS, bool)
+    flags[cells] = True
+    return np.packbits(flags).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    """The cells that ``_packed`` was given, in ascending order."""
+    if len(packed) < _MAP_BYTES:
+        return np.frombuffer(packed, np.uint32)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))
+
+
 def _count_runs(length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.zeros(0, _U)]
         for batch in slices(batches):
             texts = utf8(batch.column(0))
             found += [windows_and_runs(texts[b:e], length)[-1] for b, e in in_portions(texts)]
-        runs = np.concatenate(found)
+        runs, part = np.concatenate(found), TaskContext.get().partitionId()
         for row in range(SKETCH_ROWS):
             cells, counts = np.unique(_cells(runs, row), return_counts=True)
             blocks, begins = np.unique(cells >> BLOCK_BITS, return_index=True)
             for block, begin, end in zip(blocks.tolist(), begins, [*begins[1:], len(cells)]):
-                inside = (cells[begin:end] & ((1 << BLOCK_BITS) - 1)).astype(np.uint32)
+                inside = cells[begin:end] & ((1 << BLOCK_BITS) - 1)
                 yield pa.record_batch({
-                    "row": [row], "block": [block], "cells": [inside.tobytes()],
-                    "again": [inside[counts[begin:end] > 1].tobytes()]},
-                    schema=pa.schema([("row", pa.int32()), ("block", pa.int32()),
-                                      ("cells", pa.binary()), ("again", pa.binary())]))
+                    "row": [row], "block": [block], "part": [part], "once": [_packed(inside)],
+                    "twice": [_packed(inside[counts[begin:end] > 1])]},
+                    schema=pa.schema([("row", pa.int32()), ("block", pa.int32()), ("part", pa.int32()),
+                                      ("once", pa.binary()), ("twice", pa.binary())]))
     return count
 
 
-def _merge_block(part: pd.DataFrame) -> pd.DataFrame:
-    counts = np.zeros(1 << BLOCK_BITS, np.uint8)
-    for column in ("cells", "again"):
-        for cells in part[column]:
-            at = np.frombuffer(cells, np.uint32)
-            counts[at] = np.minimum(counts[at] + 1, 2)
-    return pd.DataFrame({"row": part["row"][:1], "block": part["block"][:1],
-                         "twice": [np.packbits(counts > 1).tobytes()]})
+def _merge_block(sketches: pd.DataFrame) -> pd.DataFrame:
+    """One sketch of a block from several: cells seen at least once, and at least twice."""
+    once, twice = np.zeros((2, 1 << BLOCK_BITS), bool)
+    for seen, again in zip(sketches["once"], sketches["twice"]):
+        at = _unpacked(seen)
+        twice[at] |= once[at]
+        once[at] = True
+        twice[_unpacked(again)] = True
+    return sketches[["row", "block", "part"]][:1].assign(
+        once=[_packed(np.flatnonzero(once))], twice=[_packed(np.flatnonzero(twice))])
 
 
 def run_sketch(texts: DataFrame, length: int) -> np.ndarray:
     """Merged sketch of all runs: one bit per cell, set where the count may exceed one."""
-    merged = (texts.mapInArrow(_count_runs(length), "row int, block int, cells binary, again binary")
-              .groupBy("row", "block").applyInPandas(_merge_block, "row int, block int, twice binary"))
-    sketch = np.zeros((SKETCH_ROWS, 1 << (CELL_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
-    for r in merged.toLocalIterator(prefetchPartitions=True):
-        sketch[r["row"], r["block"]] = np.frombuffer(r["twice"], np.uint8)
+    merged = texts.mapInArrow(_count_runs(length), _SKETCHES)
+    for bits in MERGE_STEPS:
+        merged = (merged.withColumn("part", F.shiftright("part", bits))
+                  .groupBy("row", "block", "part").applyInPandas(_merge_block, _SKETCHES))
+    sketch = np.zeros((SKETCH_ROWS, 1 << (CELL_BITS - BLOCK_BITS), _MAP_BYTES), np.uint8)
+    for r in merged.select("row", "block", "twice").toLocalIterator(prefetchPartitions=True):
+        flags = np.zeros(1 << BLOCK_BITS, bool)
+        flags[_unpacked(r["twice"])] = True
+        sketch[r["row"], r["block"]] = np.packbits(flags)
     return sketch.reshape(SKETCH_ROWS, -1)
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from eddy.llm import repeated_passages
 from eddy.llm.components import connected_components
 from eddy.llm.decontaminate import benchmark_leaks, without_leaks
 from eddy.llm.minhash_dedup import near_duplicates
@@ -85,6 +86,26 @@ def test_repeated_passages_match_a_full_count(spark, docs, no_docs):
     assert without_repeated_passages(docs).count() == docs.count() and without_repeated_passages(no_docs).count() == 0
 
 
+def test_sketches_are_merged_a_bounded_number_at_a_time(spark, monkeypatch):
+    merge = repeated_passages._merge_block
+
+    def bounded(sketches):
+        assert len(sketches) <= 256
+        return merge(sketches)
+
+    monkeypatch.setattr(repeated_passages, "_merge_block", bounded)
+    # Only the first and the last partition share a text; they meet in the second step.
+    texts = spark.sparkContext.parallelize(range(300), 300).map(lambda i: ("a b c d" if i % 299 == 0 else "e f g h",))
+    sketch = repeated_passages.run_sketch(spark.createDataFrame(texts, "text string"), 4)
+    runs = [repeated_passages.windows_and_runs([t], 4)[-1] for t in (b"a b c d", b"e f g h", b"i j k l")]
+    for row in range(repeated_passages.SKETCH_ROWS):
+        cells = [set(repeated_passages._cells(r, row).tolist()) for r in runs]
+        assert set(np.flatnonzero(np.unpackbits(sketch[row])).tolist()) == cells[0] | cells[1]
+    for step in (3, 1000):  # a bit map and a list
+        cells = np.arange(0, 1 << repeated_passages.BLOCK_BITS, step)
+        assert (repeated_passages._unpacked(repeated_passages._packed(cells)) == cells).all()
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark, docs, no_docs):
     item = " ".join(f"word{i}" for i in range(40))
     edited = item.replace("word3 ", "other ")
