@@ -23,9 +23,24 @@ WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+
+def _spellings(text: str, *pairs: tuple[str, str]) -> list[str]:
+    """The template in all combinations of two spellings of some of its wording."""
+    texts = [text]
+    for usual, other in pairs:
+        texts += [t.replace(usual, other) for t in texts]
+    return texts
+
+
 _DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY <<any 1-12>> "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
-LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL <<any 1-12>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+_EXPRESS = ("ANY EXPRESS OR", "ANY EXPRESSED OR")
 _BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: <<optional>>1.<<end>> Redistributions of source code must retain the
 above copyright notice, this list of conditions and the following disclaimer. <<optional>>2.<<end>> Redistributions in
@@ -34,20 +49,31 @@ documentation and/or other materials provided with the distribution. """
 
 # Public licence texts and the notices that commonly refer to them.
 TEMPLATES = {
-    "mit": ["""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    "mit": [*_spellings("""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including without
         limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
         Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
         The above copyright notice and this permission notice <<optional>>(including the next paragraph)<<end>> shall
-        be included in all copies or substantial portions of the Software.""",
+        be included in all copies or substantial portions of the Software.
+        THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+        THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+        <<any 1-12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+        SOFTWARE.""", ("NONINFRINGEMENT", "NON-INFRINGEMENT")),
         "<<optional>>This <<any 1-4>> is<<end>> <<optional>>released<<end>> <<optional>>licensed<<end>> under the "
         "<<optional>>terms of the<<end>> MIT License"],
-    "isc": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""],
-    "bsd-2-clause": [_BSD_START + _DISCLAIMER],
-    "bsd-3-clause": [_BSD_START + """<<optional>>3.<<end>> Neither the name of <<any 1-12>> nor the names of its
+    "isc": _spellings("""Permission to use, copy, modify, and<<optional>>/or<<end>> distribute this software for any
+        purpose with or without fee is hereby granted, provided that the above copyright notice and this permission
+        notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND <<any 1-12>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+        INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<any 1-12>> BE LIABLE FOR
+        ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
+        DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+        CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""", ("DISCLAIMS", "DISCLAIM")),
+    "bsd-2-clause": _spellings(_BSD_START + _DISCLAIMER, _EXPRESS),
+    "bsd-3-clause": _spellings(_BSD_START + """<<optional>>3.<<end>> Neither the name of <<any 1-12>> nor the names of its
         contributors may be used to endorse or promote products derived from this software without specific prior
-        written permission. """ + _DISCLAIMER],
+        written permission. """ + _DISCLAIMER, _EXPRESS),
     "apache-2.0": ["Licensed under the Apache License, Version 2.0 <<optional>>(the \"License\"); you may not use this "
                    "file except in compliance with the License<<end>>"],
     "gpl-2.0": ["under the <<optional>>terms of the<<end>> GNU General Public License <<optional>>as published by the "
