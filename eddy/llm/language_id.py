@@ -109,8 +109,9 @@ def fit_languages(docs: DataFrame, allowed: Column, text_column: str = "text", l
     words and as many n-grams of each length are kept.
     """
     rows = docs.where(allowed).select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
-    share = min(1.0, most_documents / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
+    n = max(1, rows.count())
+    # Whole numbers of 62 bits, so that the share of a very large input is not rounded down to nothing.
+    picked = rows.where(F.shiftrightunsigned(F.xxhash64("text"), 2) < (min(most_documents, n) << 62) // n).distinct()
     counts = (picked.mapInPandas(_count, "lang string, length int, part string, n long")
               .groupBy("length", "part", "lang").agg(F.sum("n").alias("n"))
               .groupBy("length", "part").agg(F.sum("n").alias("total"), F.map_from_entries(
