@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import (decontaminate, language_id, license_scan, minhash_dedup, packing, quality, repeated_passages,
-                      secret_scan, token_files, tokens, vector_dedup)
+from eddy.llm import (decontaminate, language_id, language_model, license_scan, merkle, minhash_dedup, packing, quality,
+                      repeated_passages, secret_scan, token_files, tokens, vector_dedup, whitening)
 from eddy.llm.tables import documents, id_remainder
 from eddy.session import new_run_folder
 from eddy.tables import table
@@ -85,3 +85,33 @@ def repeated_passage_cuts(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without passages of 35 words that occur elsewhere too."""
     return repeated_passages.without_repeated_passages(documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector along the four main components of all distinct vectors, each at variance one."""
+    return whitening.whitened_vectors(table(spark, folder, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model of four fifths of them."""
+    docs = documents(spark, folder).select("doc_id", (id_remainder("doc_id", 5) == 1).alias("held_out"), "text")
+    return language_model.log_probabilities(docs, language_model.fit_language_model(docs, ~F.col("held_out")))
+
+
+def dataset_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of the documents by language, and whether each row's proof still leads to its root.
+
+    A third of the rows is read back with the capitals A-Z of the text in lower case, as a damaged copy
+    would be; their proofs fail if that changes the text.
+    """
+    capitals, small = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    damaged = F.when(id_remainder("doc_id", 3) == 0, F.translate("text", capitals, small)).otherwise(F.col("text"))
+
+    def leaf(text):
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    leaves = documents(spark, folder).select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), leaf(damaged).alias("read"))
+    return merkle.with_proofs(leaves, "lang", "doc_id", "leaf").select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded(F.col("read"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
