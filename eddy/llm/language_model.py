@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,12 @@ from eddy.llm.words import hash_words, in_portions, mix, slices, utf8
 PRIOR = 300.0  # weight of the single-word probability, in occurrences
 END = b"\n"  # no word holds a line end
 _U = np.uint64
+_LOW = _U(0xFFFFFFFF)
 _START_HASH, _END_HASH = _U(0x5BD1E995A4093822), _U(0x299F31D0082EFA98)
 _PROBES = 5
 _BITS_PER_ENTRY = 7.3  # half of the bits are set then
 _PORTION = 1 << 23  # bytes of text counted at a time
+_SCORED_TOGETHER = 1 << 22  # bytes of text whose words are looked up together
 _GRAMS_PER_BLOCK = 1 << 20
 _MOST_FREQUENT = 200_000  # words whose counts go to all tasks
 
@@ -53,9 +56,15 @@ LEVEL_STARTS = _level_starts()
 LEVEL_COUNTS = np.concatenate([[0.0], (LEVEL_STARTS[:-1] + LEVEL_STARTS[1:] - 1) / 2])
 
 
-def _bits(grams: np.ndarray, number: int, probe: int, size) -> np.ndarray:
-    """Bit of a filter block of ``size`` bits that one probe of an entry looks at."""
-    return mix(grams + _U(0x9E3779B97F4A7C15 * (number * _PROBES + probe + 1) % (1 << 64))) % size
+def _places(grams: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes of entry ``number`` of every word or pair; the probes step from the first by the second."""
+    mixed = mix(grams + _U(0x9E3779B97F4A7C15 * number % (1 << 64)))
+    return mixed & _LOW, mixed >> _U(32) | _U(1)
+
+
+def _bit(first: np.ndarray, step: np.ndarray, probe: int, size) -> np.ndarray:
+    """Bit of a filter block of ``size`` bits (below 2**32) that one probe looks at."""
+    return (first + step * _U(probe) & _LOW) * size >> _U(32)
 
 
 def _filter_block(rows: pd.DataFrame) -> pd.DataFrame:
@@ -68,8 +77,9 @@ def _filter_block(rows: pd.DataFrame) -> pd.DataFrame:
     bits = np.zeros(size, bool)
     for number in range(1, int(levels.max()) + 1):
         entered = distinct[levels >= number]
+        first, step = _places(entered, number)
         for probe in range(_PROBES):
-            bits[_bits(entered, number, probe, _U(size))] = True
+            bits[_bit(first, step, probe, _U(size))] = True
     return pd.DataFrame({"part": rows["part"].iloc[:1], "block": rows["block"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
 
 
@@ -189,27 +199,26 @@ class FilterPart:
         sizes = np.zeros(model.blocks, np.int64)
         sizes[blocks] = [len(b) * 8 for b in bits]
         by_block = [bits[i] for i in np.argsort(blocks)]
-        return cls(np.frombuffer(b"".join(by_block), np.uint8), np.cumsum(sizes) - sizes, sizes)
+        return cls(np.frombuffer(b"".join(by_block), np.uint8), (np.cumsum(sizes) - sizes).astype(_U), sizes.astype(_U))
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Level of every word or pair: how many numbers in a row are found for it."""
         found = np.zeros(len(grams), np.int64)
-        block = _block_of(grams, len(self.sizes)).astype(np.int64)
-        left = np.flatnonzero(self.sizes[block])
+        block = _block_of(grams, len(self.sizes))
+        starts, sizes = self.starts[block], self.sizes[block]
+        left = np.flatnonzero(sizes)
         for number in range(1, len(LEVEL_COUNTS)):
+            first, step = _places(grams[left], number)
+            start, size = starts[left], sizes[left]
             for probe in range(_PROBES):
-                at = block[left]
-                bit = self.starts[at] + _bits(grams[left], number, probe, self.sizes[at].astype(_U)).astype(np.int64)
-                left = left[(self.bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1]
+                bit = start + _bit(first, step, probe, size)
+                hit = self.bits[bit >> _U(3)] >> (~bit & _U(7)).astype(np.uint8) & 1 != 0
+                left, first, step, start, size = left[hit], first[hit], step[hit], start[hit], size[hit]
             if not len(left):
                 break
             found[left] = number
         return found
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        distinct, at = np.unique(grams, return_inverse=True)
-        return LEVEL_COUNTS[self.levels(distinct)][at]
-
 
 def _pair_scores(texts: list[bytes], table: FilterPart, part: int, parts: int, tokens: int, vocabulary: int) -> np.ndarray:
     """Sum of log10 P(word | word before) over each text's positions that belong to ``part``."""
@@ -217,9 +226,13 @@ def _pair_scores(texts: list[bytes], table: FilterPart, part: int, parts: int, t
     if parts > 1:
         own = _part_of(before, parts) == part
         before, words, text = before[own], words[own], text[own]
-    alone = (table.counts(words) + 0.5) / (tokens + 0.5 * (vocabulary + 1))
-    context = table.counts(before)
-    pairs = np.minimum(table.counts(_pair(before, words)), context)
+    distinct, at = np.unique(np.concatenate([before, words]), return_inverse=True)
+    context, count = LEVEL_COUNTS[table.levels(distinct)][at].reshape(2, -1)
+    pairs = np.zeros(len(words))
+    seen = np.flatnonzero((context > 0) & (count > 0))  # others can't have been seen together
+    distinct, at = np.unique(_pair(before[seen], words[seen]), return_inverse=True)
+    pairs[seen] = np.minimum(LEVEL_COUNTS[table.levels(distinct)][at], context[seen])
+    alone = (count + 0.5) / (tokens + 0.5 * (vocabulary + 1))
     return np.bincount(text, np.log10((pairs + PRIOR * alone) / (context + PRIOR)), len(texts))
 
 
@@ -229,33 +242,36 @@ def _scorer(model: LanguageModel, shared, part: int, frequent=None):
     all_tokens = tokens + 0.5 * (vocabulary + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, 2048):
             texts = utf8(batch.column("text"))
             scores = pa.array(np.concatenate([np.zeros(0), *(
-                _pair_scores(texts[a:b], shared.value, part, parts, tokens, vocabulary) for a, b in in_portions(texts))]))
+                _pair_scores(texts[a:b], shared.value, part, parts, tokens, vocabulary) for a, b in in_portions(texts, _SCORED_TOGETHER))]))
             if frequent is None:
                 yield pa.record_batch([batch.column(_ROW), scores], [_ROW, "score"])
                 continue
-            known, sizes, alone, other = frequent.value, [], [], []
+            known, sizes, alone, other, times, edges = frequent.value, [], [], [], [], [0]
             for text in texts:
                 words = text.lower().split()
                 words.append(END)
-                counts = np.fromiter(map(known.get, words, [0] * len(words)), np.int64, len(words))
+                counts = np.fromiter(map(known.get, words, repeat(0)), np.int64, len(words))
                 seen = counts[counts > 0]
                 sizes.append((len(words), len(seen)))
                 alone.append(np.log10((seen + 0.5) / all_tokens).sum())
-                other.append([{"word": w, "times": n}
-                              for w, n in Counter(words[i] for i in np.flatnonzero(counts == 0)).items()])
+                rest = Counter(compress(words, (counts == 0).tolist()))
+                other += rest
+                times += rest.values()
+                edges.append(len(other))
             sizes = np.array(sizes, np.int64).reshape(-1, 2)
+            other = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(other, pa.binary()), pa.array(times, pa.int64())], ["word", "times"]))
             kept = batch.drop_columns(["text"])
             yield pa.record_batch([*kept.columns, scores, pa.array(sizes[:, 0]), pa.array(sizes[:, 1]),
-                                   pa.array(alone, pa.float64()), pa.array(other, _OTHER)],
+                                   pa.array(alone, pa.float64()), other],
                                   [*kept.schema.names, *_SCORED])
     return score
 
 
 _ROW = "_row"
-_OTHER = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
 _SCORED = ["score", "n_tokens", "n_frequent", "frequent_score", "other"]
 
 
