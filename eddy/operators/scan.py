@@ -128,6 +128,16 @@ def with_previous(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Colum
     return found.select(*df.columns, rn, *[F.col(_V)[c].alias(prefix_name + c) for c in cols])
 
 
+def with_next(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], prefix_name: str = "next_",
+              layout: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``cols`` of the row behind each row of its key, carried back from range to range.
+
+    ``order`` is a whole number, unique in a key and not NULL.  The last row of a key gets NULLs.
+    """
+    back = -F.col(order)
+    return with_previous(df, keys, [back], back, cols, "_from_end", prefix_name, layout).drop("_from_end")
+
+
 def with_lagged(df: DataFrame, keys: Sequence[str], rn: str, lag: int,
                 cols: Sequence[str], prefix_name: str) -> DataFrame:
     """Join each row to the row ``lag`` positions earlier in its key."""

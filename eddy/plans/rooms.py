@@ -347,9 +347,10 @@ def committed_records(log: DataFrame) -> DataFrame:
     """
     records = distinct_records(log)
     marker = F.when(F.col("record_kind").isin("commit", "abort"), F.col("record_kind"))
-    later = (Window.partitionBy("topic", "partition", "producer_id").orderBy("offset")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    judged = records.withColumn("_end", F.first(marker, ignorenulls=True).over(later))
+    # From the last record to the first, so that each row only looks at the marker seen last.
+    later = (Window.partitionBy("topic", "partition", "producer_id").orderBy(F.desc("offset"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    judged = records.withColumn("_end", F.last(marker, ignorenulls=True).over(later))
     return judged.where((F.col("record_kind") == "plain")
                         | ((F.col("record_kind") == "data") & (F.col("_end") == "commit"))).drop("_end")
 

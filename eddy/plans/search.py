@@ -4,13 +4,16 @@ shard-targeted searches."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import search as S
+from eddy.operators.collection import Collection
 from eddy.operators.documents import shard_of, with_shard
 from eddy.operators.relational import first_n, global_rank
-from eddy.plans.profiles import DOC_COLUMNS, SHARDS
+from eddy.plans.profiles import DOC_COLUMNS, FIELDS, SHARDS
 from eddy.tables import table
 
 # Query texts and values of the search jobs.
@@ -317,3 +320,20 @@ SEARCH_WILDCARD_SQL = f"""
 WITH t AS (SELECT _id, {_terms_sql('name')} AS tk FROM profiles WHERE name IS NOT NULL)
 SELECT _id, 1.0::DOUBLE AS _score FROM t WHERE len(list_filter(tk, lambda x: x LIKE 't%')) > 0
 """
+
+
+def changed_collection(spark: SparkSession, docs: DataFrame, requests: DataFrame, name: str, cut: int) -> Collection:
+    """Collection ``name`` of ``docs`` after two runs of requests: batches below ``cut``, then the others."""
+    store = Collection(spark, name, FIELDS, shards=SHARDS)
+    store.create(docs)
+    store.change(requests.where(F.col("batch_id") < cut))
+    store.change(requests.where(F.col("batch_id") >= cut))
+    return store
+
+
+def profile_store_search(spark: SparkSession, base: str) -> DataFrame:
+    """Search the stored profiles after two runs of bulk changes, the second with the later half of the batches."""
+    requests = table(spark, base, "profile_ops")
+    middle = requests.agg(F.floor((F.min("batch_id") + F.max("batch_id") + 1) / 2)).first()[0] or 0
+    store = changed_collection(spark, _profiles(spark, base), requests, "eddy_store_" + uuid.uuid4().hex[:12], middle)
+    return store.search(MATCH_TEXT).select("_id", "name", "klass", "shard", "_score")

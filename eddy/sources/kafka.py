@@ -50,14 +50,20 @@ def read_records(spark: SparkSession, options: dict[str, str], stream: bool = Fa
     return df.withColumnRenamed("timestamp", "msg_time")
 
 
-def to_messages(df: DataFrame, value, key=None, topic: str | None = None):
-    """Shape rows as Kafka messages (``key``, ``value`` and optionally ``topic``)."""
+def to_messages(df: DataFrame, value, key=None, topic: str | None = None, partition=None,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shape rows as messages: ``value`` and, where given, ``key``, ``topic`` and the ``partition`` to write to.
+
+    Kafka's writer takes these columns.  ``keep`` names columns of ``df`` that a writer needs besides.
+    """
     cols = [value.cast("string").alias("value")]
     if key is not None:
         cols.append(key.cast("string").alias("key"))
     if topic is not None:
         cols.append(F.lit(topic).alias("topic"))
-    return df.select(*cols)
+    if partition is not None:
+        cols.append(partition.cast("int").alias("partition"))
+    return df.select(*cols, *keep)
 
 
 def writer_options(servers: str, topic: str | None = None) -> dict[str, str]:
