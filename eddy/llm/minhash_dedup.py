@@ -89,13 +89,34 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "bands": pa.array(bands, pa.list_(pa.int64()))})
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        texts = utf8(batch.column("text"))
-        for begin, end in in_portions(texts):
-            yield pa.record_batch({
-                "member": batch.column("member")[begin:end],
-                "shingles": pa.array([s.tobytes() for s in shingle_sets(texts[begin:end])], pa.binary())})
+def _member_bits(members: DataFrame) -> tuple[np.ndarray, int]:
+    """Packed bits with one set for each member's hash, and their number: a filter that misses no member.
+
+    It takes ten bits for each member, up to 32 MB.  Beyond some 25 million members more texts pass that
+    are no members, which costs time and changes no result.
+    """
+    size = 1 << min(28, max(10, (members.count() * 10).bit_length()))
+    place = F.pmod(F.xxhash64("member"), F.lit(size))
+    words = members.select((place / 32).cast("long").alias("word"), F.expr("1L").alias("one"), (place % 32).cast("int").alias(
+        "bit")).groupBy("word").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).toArrow()
+    bits = np.zeros(size // 32, np.uint32)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits, size
+
+
+def _sets(bits):
+    """Shingle sets of the texts whose place in the member filter is marked."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            place = batch.column("place").to_numpy()
+            marked = bits.value[place >> 5] >> (place & 31).astype(np.uint32) & 1
+            batch = batch.take(pa.array(np.flatnonzero(marked)))
+            texts = utf8(batch.column("text"))
+            for begin, end in in_portions(texts):
+                yield pa.record_batch({
+                    "member": batch.column("member")[begin:end],
+                    "shingles": pa.array([s.tobytes() for s in shingle_sets(texts[begin:end])], pa.binary())})
+    return sets
 
 
 def common_counts(sets: list[np.ndarray], others: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -137,11 +158,13 @@ def _tile_links(percent: int):
 
 def _links(texts: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the members of each tile as their shingle sets do."""
-    # Stored first: Spark then knows how few members there are and need not shuffle all texts to find theirs.
     tiles = saved(tiles, "tiles")
-    wanted = tiles.select("member").distinct()
-    sets = (texts.join(wanted, texts.doc_id == wanted.member).select("member", "text").dropDuplicates(["member"])
-            .mapInArrow(_sets, "member long, shingles binary"))
+    bits, size = _member_bits(tiles.select("member").distinct())
+    # Texts that no tile asks for are left out where they are read, so only candidates are shuffled.
+    sets = (texts.where("doc_id is not null").select(
+        F.col("doc_id").alias("member"), "text", F.pmod(F.xxhash64("doc_id"), F.lit(size)).alias("place"))
+        .mapInArrow(_sets(texts.sparkSession.sparkContext.broadcast(bits)), "member long, shingles binary")
+        .dropDuplicates(["member"]))
     return (sets.join(tiles, "member").groupBy("family", "first", "last")
             .applyInPandas(_tile_links(percent), "a long, b long"))
 
