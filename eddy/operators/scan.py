@@ -138,9 +138,25 @@ def with_next(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str
     return with_previous(df, keys, [back], back, cols, "_from_end", prefix_name, layout).drop("_from_end")
 
 
-def with_lagged(df: DataFrame, keys: Sequence[str], rn: str, lag: int,
-                cols: Sequence[str], prefix_name: str) -> DataFrame:
-    """Join each row to the row ``lag`` positions earlier in its key."""
-    prev = df.select(*keys, (F.col(rn) + lag).alias(rn),
-                     *[F.col(c).alias(prefix_name + c) for c in cols])
-    return df.join(prev, on=[*keys, rn], how="left")
+def with_recent_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, size: int,
+                    layout: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``cnt`` and ``value_sum`` of each row and the up to ``size - 1`` rows before it in its key.
+
+    The last values before a range are carried to it in one small array per key and range, so rows are
+    not joined to earlier rows.  ``order`` is a whole number, unique in a key and not NULL.
+    """
+    keys = list(keys)
+    data = (df.withColumn(_B, _bucket(F.col(order), layout or bucket_layout(df, F.col(order))))
+              .withColumn(_V, F.coalesce(F.col(value).cast("long"), F.lit(0).cast("long"))))
+    ends = Window.partitionBy(*keys, _B).orderBy(F.desc(order))
+    last = data.select(*keys, _B, F.col(order).alias("_o"), _V, F.row_number().over(ends).alias("_n")).where(F.col("_n") < size)
+    tails = last.groupBy(*keys, _B).agg(F.sort_array(F.collect_list(F.struct("_o", _V)))[_V].alias("tail"))
+    # No range is empty, so as many ranges as rows are wanted hold enough of them.
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(-max(size - 1, 1), -1)
+    carry = tails.select(*keys, _B, F.reverse(F.flatten(F.collect_list("tail").over(earlier))).alias(_CARRY))
+    recent = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(1 - size, 0)
+    counted = data.join(carry, [*keys, _B], "left").select(
+        *df.columns, F.coalesce(_CARRY, F.array().cast("array<bigint>")).alias(_CARRY), F.count(F.lit(1)).over(recent).cast("int").alias("cnt"), F.sum(_V).over(recent).alias("value_sum"))
+    missing = F.slice(_CARRY, F.lit(1), F.lit(size) - F.col("cnt"))
+    return counted.select(*df.columns, (F.col("cnt") + F.size(missing)).alias("cnt"),
+                          (F.col("value_sum") + F.aggregate(missing, F.lit(0).cast("long"), lambda a, b: a + b)).alias("value_sum"))

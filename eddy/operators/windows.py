@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eddy.operators.scan import bucket_layout, prefix, row_number_by_key, with_lagged
+from eddy.operators.scan import row_number_by_key, with_recent_sum
 
 
 def tumbling(ts: Column, size: str) -> Column:
@@ -54,20 +54,11 @@ def count_window_tumbling(df: DataFrame, keys: Sequence[str], seq: str, value: s
 
 def count_window_sliding(df: DataFrame, keys: Sequence[str], seq: str, value: str,
                          size: int, layout: tuple[int, int] | None = None) -> DataFrame:
-    """Per key and row, the sum of this row and up to ``size - 1`` earlier rows.
+    """Per key and row, ``cnt`` and ``value_sum`` of this row and up to ``size - 1`` earlier ones.
 
-    Computed as a difference of running sums: S(n) - S(n - size), where the
-    earlier sum is found by an equi-join on (key, position).  Short prefixes
-    are included.
+    Short prefixes are included.
     """
-    layout = layout or bucket_layout(df, F.col(seq))
-    ranked = row_number_by_key(df, keys, [F.col(seq)], F.col(seq), out="_rn", layout=layout)
-    summed = prefix(ranked, keys, [F.col(seq)], F.col(seq), F.col(value).cast("long"),
-                    "sum", "_s", True, layout)
-    lagged = with_lagged(summed, keys, "_rn", size, ["_s"], "lag_")
-    return (lagged.withColumn("cnt", F.least(F.col("_rn"), F.lit(size)).cast("int"))
-                  .withColumn("value_sum", F.col("_s") - F.coalesce(F.col("lag__s"), F.lit(0)))
-                  .drop("_s", "lag__s", "_rn"))
+    return with_recent_sum(df, keys, seq, value, size, layout)
 
 
 def window_fold(df: DataFrame, keys: Sequence[str], ts: str, size: str, value: str, zero: Column,

@@ -119,7 +119,7 @@ def multi_input_watermark(spark: SparkSession, base: str) -> DataFrame:
 def chat_buffered_sink(spark: SparkSession, base: str, chunk: int = 2) -> DataFrame:
     """Deliver chat lines in chunks of at most ``chunk`` rows per writing task.
 
-    Full chunks are written as they fill and each task's remainder at its end;
+    Each chunk is stored as one record, as soon as it is full or its task ends;
     every batch overwrites its own folder, so a restart neither loses nor
     doubles rows.
     """

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from eddy.sources.feeds import RECORD_ID, distinct_records
 from eddy.streaming.runner import batch_folder_writer, read_batches, run_available_now
@@ -52,14 +53,36 @@ def chunk_ids(batch: DataFrame, seq: str, size: int = 2,
     return batch.mapInPandas(cut, schema)
 
 
-def buffered_writer(path: str, seq: str, size: int = 2, deliver: Callable[[int, pd.DataFrame], None] | None = None):
-    """``foreachBatch`` function delivering rows in chunks (see :func:`chunk_ids`) and
-    writing what was delivered; a replayed batch replaces its folder."""
-    write = batch_folder_writer(path)
+def chunk_records(batch: DataFrame, seq: str, size: int = 2) -> DataFrame:
+    """(chunk_id, rows): one record for each chunk of :func:`chunk_ids`, handed on as soon as it is full.
+
+    A store that takes these records gets a chunk whole or not at all.
+    """
+    schema = StructType([StructField("chunk_id", LongType()), StructField("rows", ArrayType(batch.schema))])
+
+    def records(rows: list[dict]) -> pd.DataFrame:
+        chunks = [rows[at:at + size] for at in range(0, len(rows), size)]
+        return pd.DataFrame({"chunk_id": [c[0][seq] for c in chunks], "rows": chunks})
+
+    def gather(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[dict] = []
+        for part in parts:
+            waiting += part.to_dict("records")
+            full = len(waiting) // size * size
+            if full:
+                yield records(waiting[:full])
+                waiting = waiting[full:]
+        if waiting:
+            yield records(waiting)
+
+    return batch.mapInPandas(gather, schema)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write(chunk_ids(batch, seq, size, deliver), batch_id)
-    return run
+
+def buffered_writer(path: str, seq: str, size: int = 2):
+    """``foreachBatch`` function storing rows in chunks, one record each (see
+    :func:`chunk_records`); a replayed batch replaces its folder."""
+    write = batch_folder_writer(path)
+    return lambda batch, batch_id: write(chunk_records(batch, seq, size), batch_id)
 
 
 def relay_exactly_once(spark: SparkSession, records: DataFrame, path: str) -> None:
@@ -80,8 +103,8 @@ def relayed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def buffered_rows(spark: SparkSession, path: str) -> DataFrame:
-    return read_batches(spark, path).drop("batch_id")
-
+    """The rows of all stored chunks, each with its ``chunk_id``."""
+    return read_batches(spark, path).select("chunk_id", F.inline("rows"))
 
 
 def console_writer(stream: DataFrame, rows: int = 20, mode: str = "append"):

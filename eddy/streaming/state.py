@@ -17,6 +17,7 @@ state of their own.  Two forms are offered:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,18 +74,36 @@ def previous_batch_table(spark, path: str, batch_id: int, schema: str):
     return spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}")
 
 
+# Batches between two that store the totals of all keys; the others store those they changed.
+MERGE_EVERY = 16
+
+
+def carried_totals(spark, path: str, batch_id: int, schema: str, keys: Sequence[str], total: str) -> DataFrame | None:
+    """Every key's newest total before micro-batch ``batch_id``, or None for the first batch.
+
+    At most ``MERGE_EVERY`` folders are read however long the stream has run; a missing one raises.
+    """
+    if batch_id == 0:
+        return None
+    merged = (batch_id - 1) // MERGE_EVERY * MERGE_EVERY
+    stored = [previous_batch_table(spark, path, b + 1, schema).withColumn("_batch", F.lit(b))
+              for b in range(merged, batch_id)]
+    return reduce(DataFrame.unionByName, stored).groupBy(*keys).agg(F.max_by(total, "_batch").alias(total))
+
+
 def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
                         order: Sequence[str], order_num, value: str, out: Sequence[str],
                         totals_schema: str, total: str = "total") -> DataFrame:
     """Running sums of one micro-batch, continued from the totals of earlier batches.
 
-    Inside the batch the sums come from the skew-safe scan (JVM-side); the
-    carried totals are a table with one row per key, written per batch id, so
-    a replayed batch reads the same carry and overwrites its own output.
+    Inside the batch the sums come from the skew-safe scan (JVM-side).  Totals are
+    written per batch id, mostly those that the batch changed (see
+    :func:`carried_totals`), so a replayed batch reads the same carry and overwrites
+    its own output.
     Returns the batch's output rows (not yet written).
     """
     spark = batch.sparkSession
-    carried = previous_batch_table(spark, f"{path}/totals", batch_id, totals_schema)
+    carried = carried_totals(spark, f"{path}/totals", batch_id, totals_schema, keys, total)
     inside = prefix(batch, list(keys), [F.col(c) for c in order], order_num, F.col(value), "sum", "_in")
     if carried is not None:
         inside = inside.join(carried.withColumnRenamed(total, "_carried"), list(keys), "left")
@@ -92,8 +111,11 @@ def carried_running_sum(batch: DataFrame, batch_id: int, path: str, keys: Sequen
         inside = inside.withColumn("_carried", F.lit(0).cast("long"))
     rows = inside.withColumn(total, F.coalesce("_carried", F.lit(0)) + F.col("_in"))
     added = batch.groupBy(*keys).agg(F.sum(value).cast("long").alias(total))
-    new_totals = added if carried is None else (
-        carried.unionByName(added).groupBy(*keys).agg(F.sum(total).cast("long").alias(total)))
+    if carried is None:
+        new_totals = added
+    else:
+        before = carried if batch_id % MERGE_EVERY == 0 else carried.join(added.select(*keys), list(keys), "left_semi")
+        new_totals = before.unionByName(added).groupBy(*keys).agg(F.sum(total).cast("long").alias(total))
     new_totals.write.mode("overwrite").parquet(f"{path}/totals/batch_id={batch_id}")
     return rows.select(*out, total)
 

@@ -3,20 +3,25 @@
 All inputs that are not read from tables are made up for the tests.
 """
 
+import hashlib
+import hmac
 import itertools
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import overlap
 from eddy.operators.episodes import alarm_episodes, effect_of
-from eddy.operators.scan import with_next
+from eddy.operators.scan import with_next, with_recent_sum
 from eddy.plans import audience as A
 from eddy.plans import sensors as S
 from eddy.session import new_run_folder
 from eddy.sources.lines import readings
+from eddy.streaming import state
+from eddy.streaming.sinks import buffered_rows, buffered_writer
 from eddy.tables import folder_stream, table
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
@@ -24,6 +29,7 @@ from tests.conftest import duck
 CASES = [
     (A.room_broadcast_sessions, A.ROOM_BROADCAST_SESSIONS_SQL),
     (A.room_similar_rooms, A.ROOM_SIMILAR_ROOMS_SQL),
+    (A.room_peak_audience, A.ROOM_PEAK_AUDIENCE_SQL),
     (S.sensor_hourly_weighted_mean, S.SENSOR_HOURLY_WEIGHTED_MEAN_SQL),
 ]
 
@@ -136,3 +142,52 @@ def test_rooms_are_not_paired_through_a_viewer_of_all_rooms(spark):
     rows = spark.range(300).select(F.col("id").cast("string").alias("room"), F.explode(F.array(
         F.lit("everywhere"), F.concat(F.lit("only"), "id"))).alias("viewer"))
     assert overlap.most_similar_sets(rows, "room", "viewer", 10).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 4])
+def test_sums_of_recent_rows_cross_ranges(spark, size):
+    values = {("a", n): n * n % 17 for n in range(0, 60, 2)} | {("b", n): 5 for n in (0, 31, 58)}
+    df = spark.createDataFrame([(k, n, v) for (k, n), v in values.items()], "k string, n long, v int")
+    got = {(r.k, r.n): (r.cnt, r.value_sum) for r in with_recent_sum(df, ["k"], "n", "v", size, layout=(0, 5)).collect()}
+    for key, n in values:
+        recent = [v for (k, m), v in sorted(values.items()) if k == key and m <= n][-size:]
+        assert got[key, n] == (len(recent), sum(recent))
+
+
+def test_batches_store_the_totals_they_changed(spark, monkeypatch):
+    monkeypatch.setattr(state, "MERGE_EVERY", 3)
+    path, sums, stored = new_run_folder(spark, "changed-totals"), {"x": 0, "y": 0, "z": 0}, []
+    for batch_id, key in enumerate("xyzxxyx"):
+        sums[key] += batch_id
+        rows = spark.createDataFrame([(1, key, batch_id)], "seq long, key string, v long")
+        out = state.carried_running_sum(rows, batch_id, path, ["key"], ["seq"], F.col("seq"), "v", ["seq"],
+                                        "key string, total long")
+        assert out.first().total == sums[key]
+        stored.append(spark.read.parquet(f"{path}/totals/batch_id={batch_id}").count())
+    assert stored == [1, 1, 1, 3, 1, 1, 3]
+
+
+def test_chunks_are_stored_whole(spark, base):
+    path = new_run_folder(spark, "chunks")
+    lines = table(spark, base, "chat_lines").select("seq", "line").limit(101).repartition(3).checkpoint()
+    for _ in range(2):  # a repeated batch replaces its chunks
+        buffered_writer(path, "seq", 2)(lines, 0)
+    sizes = [len(r.rows) for r in spark.read.parquet(path).collect()]
+    assert sum(sizes) == 101 and set(sizes) <= {1, 2} and sizes.count(1) <= 3
+    assert buffered_rows(spark, path).select("seq", "line").exceptAll(lines).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_shared_activity_has_pseudonyms_only(spark, base, odd_base, which):
+    folder = base if which == "sf0.01" else odd_base
+
+    def reference(member):
+        return hmac.new(b"share-2026", str(member).encode(), hashlib.sha256).hexdigest()
+
+    con = duck(folder)
+    views = con.execute(A._VIEWS_SQL + "SELECT uid, vid, ts FROM v WHERE uid IS NOT NULL AND ts IS NOT NULL").fetchall()
+    bought = con.execute("SELECT DISTINCT order_id, user_id, pname, epoch_us(order_time) FROM shop_orders").fetchall()
+    want = [("room", reference(uid), ts * 1000, vid) for uid, vid, ts in views]
+    want += [("order", reference(user), at, pname) for _, user, pname, at in bought]
+    got = A.member_activity_share(spark, folder).withColumn("event_time", F.unix_micros("event_time")).collect()
+    assert Counter(tuple(r) for r in got) == Counter(want)
