@@ -22,14 +22,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each repeated id.
+    """Keep one document of each group of near duplicates.
 
-    Rows without an id stay.
+    Rows are told apart by a stored number of their own, so different documents that share an id, or
+    have none, all stay.  Texts without words are no duplicates of one another.
     """
-    others = (minhash_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct())
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(others, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
-            .dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns))
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    others = minhash_dedup.near_duplicates(rows, "_row").where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

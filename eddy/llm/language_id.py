@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from eddy.llm.words import slices
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs like ½ and ² count as alphanumeric, but are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 

@@ -83,3 +83,12 @@ def test_pipeline_stages_keep_the_columns(spark, base, docs):
     kept = corpus_pipeline.without_near_duplicates(spark, docs, base)
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10]
     assert corpus_pipeline.run(spark, base).count() > 0
+
+
+def test_different_documents_with_one_id_stay(spark, base, no_docs):
+    texts = [(1, "ships and harbours lie in the north of the country"), (1, "other words about mountains and lakes"),
+             (2, "Ships and harbours lie in the north of the country"), (None, "a text without an id"), (None, None)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, rows, base).collect()
+    assert len(kept) == 4 and {r.text for r in kept} >= {texts[1][1], texts[3][1], None}
+    assert corpus_pipeline.without_near_duplicates(spark, no_docs, base).count() == 0
