@@ -19,13 +19,19 @@ from pyspark.sql import functions as F
 
 from eddy.llm.words import slices
 
-# Signs like ½ and ² count as alphanumeric, but are no letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_ALPHANUMERIC = re.compile(r"[^\W\d_]+")
 GRAM_LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters in lower case; signs like ½ and ² count as alphanumeric, but are no letters."""
+    found = _ALPHANUMERIC.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [part for w in found for part in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
 def grams(word: str, length: int) -> list[str]:
     """N-grams of a word; ``^`` and ``$`` mark its ends."""
     marked = f"^{word}$" if length > 1 else word
@@ -36,7 +42,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Partial counts of words (length 0) and n-grams per language."""
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            words = Counter(w for t in texts for w in WORD.findall(t.lower()))
+            words = Counter(w for t in texts for w in words_of(t))
             counts = {(0, w): n for w, n in words.items()}
             for length in GRAM_LENGTHS:
                 parts = Counter()
@@ -90,7 +96,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, probability); equal languages go to the first in alphabetical order."""
-        words = WORD.findall((text or "").lower())
+        words = words_of(text or "")
         if not words or not self.languages:
             return UNKNOWN, 0.0
         if len(self._rows) > 1_000_000:
