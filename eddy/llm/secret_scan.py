@@ -47,6 +47,14 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[1
 # Letters that read like a word of some language: a vowel, and no five consonants in a row.
 READABLE = re.compile(r"(?=[A-Za-z]?[a-z]*[aeiouy])(?![A-Za-z]*[bcdfghjklmnpqrstvwxz]{5})[A-Z]?[a-z]{3,}(?![A-Za-z])")
 READABLE_COST = 6.0  # log10 of the words in a large dictionary
+# Frequent letter pairs of words, most frequent first.
+FREQUENT_PAIRS = frozenset("""
+in er on re es ti ng an en te st ar at ed al le ra or ri nt li io co ne de is ic la it el ro ma nd ll se me ns
+ta rs ve he ea ch to ca ha tr na di si ou ur ce as ie th ni ac il et pe lo sh ia mi ol ss ge om un rt am pr us
+hi ho nc ec ad ts pa ct mo po em ly ai da ke oo ba so ck be ci vi fi ir ig ot sa ay bl ee ut ap su rd ul id no
+wa im iv sc mp os tt sp tu gr do ga ow ag pi bo op pl ab cr ry we br rr ki fo ty gh pp bi fe ep gi oc ex cl va
+cu um od rn ph rm wi nn bu ev ov ru ey fa ue ip og ld au qu ds lu rg ls av ak rc tl fr gu ht if eg lt ff pt up
+ua mm mb ef ew wo go dr uc ui ei""".split())
 
 _NEIGHBOURS = {(a, b) for row in KEYBOARD_ROWS for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
@@ -58,6 +66,15 @@ def _character_cost(c: str) -> float:
     return log10(10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 100)
 
 
+def _word_cost(word: str) -> float:
+    """log10 of the guesses for letters that read like a word: a dictionary's words, or more where the letters are odd.
+
+    After each letter a guesser tries those that often follow it first, so long words and rare pairs cost more.
+    """
+    frequent = sum(pair in FREQUENT_PAIRS for pair in map("".join, zip(word, word[1:])))
+    return max(READABLE_COST, frequent * log10(2) + (len(word) - 1 - frequent) * log10(26))
+
+
 @lru_cache(maxsize=10_000)
 def guess_cost(value: str) -> float:
     """log10 of the guesses needed for ``value`` by its cheapest split into parts.
@@ -98,7 +115,7 @@ def guess_cost(value: str) -> float:
                 cased = 0 if low[begin:i + 1] == value[begin:i + 1] else log10(2)
                 best = min(best, cost[begin] + log10(rank + 1) + cased + log10(2))
         if i in readable:
-            best = min(best, cost[readable[i]] + READABLE_COST + log10(2))
+            best = min(best, cost[readable[i]] + _word_cost(low[readable[i]:i + 1]) + log10(2))
         cost[i + 1] = min(cost[i + 1], best)
     return cost[n]
 
