@@ -56,7 +56,7 @@ def broadcasts(activity: DataFrame) -> DataFrame:
         F.max("last_ms").alias("end_ms"), F.sum("events").alias("events"), F.count_distinct("uid").alias("viewers"))
 
 
-_VIEWS_SQL = """
+VIEWS_SQL = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset", decode(value) AS s FROM room_feed),
 j AS (SELECT try_cast(s AS JSON) AS js FROM d),
 v AS (SELECT js ->> '$.vid' AS vid, CASE WHEN json_type(js, '$.uid') = 'VARCHAR' THEN js ->> '$.uid' END AS uid,
@@ -64,7 +64,7 @@ v AS (SELECT js ->> '$.vid' AS vid, CASE WHEN json_type(js, '$.uid') = 'VARCHAR'
       FROM j WHERE json_type(js) = 'OBJECT' AND json_type(js, '$.vid') = 'VARCHAR')
 """
 
-ROOM_BROADCAST_SESSIONS_SQL = _VIEWS_SQL + """,
+ROOM_BROADCAST_SESSIONS_SQL = VIEWS_SQL + """,
 p AS (SELECT *, coalesce(ts - lag(ts) OVER w > 1800000, true) AS starts FROM v WHERE ts IS NOT NULL
       WINDOW w AS (PARTITION BY vid ORDER BY ts)),
 n AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY vid ORDER BY ts ROWS UNBOUNDED PRECEDING) AS k
@@ -82,7 +82,7 @@ def room_similar_rooms(spark: SparkSession, base: str, top: int = 10) -> DataFra
     return most_similar_sets(viewers, "vid", "uid", top).withColumnRenamed("other", "other_vid")
 
 
-ROOM_SIMILAR_ROOMS_SQL = _VIEWS_SQL + """,
+ROOM_SIMILAR_ROOMS_SQL = VIEWS_SQL + """,
 u AS (SELECT DISTINCT vid, uid FROM v WHERE uid IS NOT NULL),
 n AS (SELECT vid, count(*) AS n FROM u GROUP BY vid),
 s AS (SELECT a.vid, b.vid AS other_vid, count(*) AS shared FROM u a JOIN u b USING (uid) WHERE a.vid <> b.vid
@@ -99,7 +99,7 @@ PRESENT_MS = 300_000  # a record shows its viewer for so long
 DAY_MS = 86_400_000
 
 
-def _visits(spark: SparkSession, base: str) -> DataFrame:
+def room_visits(spark: SparkSession, base: str) -> DataFrame:
     """(vid, uid, ts) of every distinct record that has all three."""
     feed = spread(table(spark, base, "room_feed").select("topic", "partition", "offset", "value"))
     keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("uid").isNotNull() & F.col("ts").isNotNull()
@@ -110,7 +110,7 @@ def _visits(spark: SparkSession, base: str) -> DataFrame:
 def room_peak_audience(spark: SparkSession, base: str) -> DataFrame:
     """Every room's largest number of viewers at one time per UTC day, and the first moment that had it."""
     own = Window.partitionBy("vid", "uid").orderBy("ts")
-    seen = _visits(spark, base).distinct().select(
+    seen = room_visits(spark, base).distinct().select(
         "vid", "ts", (F.col("ts") + PRESENT_MS).alias("until"),
         F.coalesce(F.col("ts") - F.lag("ts").over(own) > PRESENT_MS, F.lit(True)).alias("comes"),
         F.coalesce(F.lead("ts").over(own) - F.col("ts") > PRESENT_MS, F.lit(True)).alias("goes"))
@@ -127,7 +127,7 @@ def room_peak_audience(spark: SparkSession, base: str) -> DataFrame:
         "vid", "day", F.col("b.audience").alias("peak"), (-F.col("b.back")).alias("peak_ms"))
 
 
-ROOM_PEAK_AUDIENCE_SQL = _VIEWS_SQL + """,
+ROOM_PEAK_AUDIENCE_SQL = VIEWS_SQL + """,
 u AS (SELECT DISTINCT vid, uid, ts FROM v WHERE uid IS NOT NULL AND ts IS NOT NULL),
 m AS (SELECT DISTINCT vid, ts AS ms FROM u
       UNION SELECT vid, (ts + 299999) // 86400000 * 86400000 FROM u WHERE (ts + 299999) // 86400000 > ts // 86400000),
@@ -166,7 +166,7 @@ def with_pseudonyms(rows: DataFrame, member: str, key: str, out: str = "member_r
 
 def member_activity_share(spark: SparkSession, base: str) -> DataFrame:
     """All viewing and buying for outside analysts, stored with keyed pseudonyms in place of member ids."""
-    views = _visits(spark, base).select(F.lit("room").alias("source"), F.col("uid").alias("member"),
+    views = room_visits(spark, base).select(F.lit("room").alias("source"), F.col("uid").alias("member"),
                           F.timestamp_millis("ts").alias("event_time"), F.col("vid").alias("item"))
     bought = distinct_orders(table(spark, base, "shop_orders")).select(
         F.lit("order").alias("source"), F.col("user_id").cast("string").alias("member"),

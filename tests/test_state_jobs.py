@@ -185,7 +185,7 @@ def test_shared_activity_has_pseudonyms_only(spark, base, odd_base, which):
         return hmac.new(b"share-2026", str(member).encode(), hashlib.sha256).hexdigest()
 
     con = duck(folder)
-    views = con.execute(A._VIEWS_SQL + "SELECT uid, vid, ts FROM v WHERE uid IS NOT NULL AND ts IS NOT NULL").fetchall()
+    views = con.execute(A.VIEWS_SQL + "SELECT uid, vid, ts FROM v WHERE uid IS NOT NULL AND ts IS NOT NULL").fetchall()
     bought = con.execute("SELECT DISTINCT order_id, user_id, pname, epoch_us(order_time) FROM shop_orders").fetchall()
     want = [("room", reference(uid), ts * 1000, vid) for uid, vid, ts in views]
     want += [("order", reference(user), at, pname) for _, user, pname, at in bought]
