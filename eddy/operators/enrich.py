@@ -25,10 +25,25 @@ def versions(snapshots: DataFrame, version: str = "version", valid_from: str = "
 def version_in_force(events: DataFrame, at: Column, snapshots: DataFrame,
                      version: str = "version") -> DataFrame:
     """Add ``version``: the snapshot version in force at ``at`` (events before the
-    first version are dropped)."""
-    v = broadcast_if_small(versions(snapshots, version))
-    cond = (at >= v["valid_from"]) & (v["valid_to"].isNull() | (at < v["valid_to"]))
-    return events.join(v, cond, "inner").drop("valid_from", "valid_to")
+    first version are dropped).
+
+    Time is cut into as many slots as there are versions, and a version is listed
+    in each slot that it reaches into.  An event meets the few versions of its own
+    slot, however many there are.
+    """
+    v = versions(snapshots, version)
+    start = F.unix_micros("valid_from")
+    known = v.agg(F.min(start).alias("first"), F.max(start).alias("last"), F.count(start).alias("n")).first()
+    first, last = known["first"] or 0, known["last"] or 0
+    width = (last - first) // max(known["n"], 1) + 1
+
+    def slot(micros: Column) -> Column:
+        return F.floor((F.least(micros, F.lit(last)) - first) / width)
+
+    listed = v.withColumn("_slot", F.explode(F.sequence(slot(start), slot(F.unix_micros("valid_to")))))
+    inside = (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    return events.withColumn("_slot", slot(F.unix_micros(at))).join(broadcast_if_small(listed), "_slot").where(
+        inside).drop("_slot", "valid_from", "valid_to")
 
 
 def lookup_in_version(events: DataFrame, snapshots: DataFrame, event_key: str,
