@@ -128,6 +128,28 @@ class WaveletMatrix:
             at = low
         return at
 
+    def _select_bits(self, level: int, bit: int, wanted: np.ndarray) -> np.ndarray:
+        """Positions in a plane of the bits equal to ``bit`` with these numbers, counted from 0."""
+        before = self.counts[level]
+        if not bit:
+            before = np.arange(len(before)) * _BLOCK - before
+        blocks = np.searchsorted(before, wanted, "right") - 1
+        rows, found = self.planes[level].reshape(-1, _BLOCK // 8), []
+        for at in range(0, len(wanted), 4096):
+            block = blocks[at:at + 4096]
+            seen = np.cumsum(np.unpackbits(rows[block], axis=1) == bit, axis=1, dtype=np.int16)
+            left = wanted[at:at + 4096] - before[block]
+            found.append(block * _BLOCK + np.argmax(seen > left[:, None], axis=1))
+        return np.concatenate(found) if found else wanted
+
+    def places(self, value: int) -> np.ndarray:
+        """All positions of ``value``, ascending: one select for each, many at a time."""
+        at = np.arange(*self._interval(value, self.length), dtype=np.int64)
+        for level in range(len(self.planes) - 1, -1, -1):
+            bit = value >> (len(self.planes) - 1 - level) & 1
+            at = self._select_bits(level, bit, at - self.zeros[level] if bit else at)
+        return at
+
     def to_array(self) -> np.ndarray:
         """The whole sequence."""
         values = np.zeros(self.length, _narrow(len(self.planes)))
@@ -215,3 +237,25 @@ def read_token_files(shards: DataFrame) -> DataFrame:
     found = shards.mapInArrow(_read, "part int, number int, doc_id long, before long, n_tokens long, ids_crc32 long")
     return found.join(starts, ["part", "number"]).select(
         "doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def token_places(shards: DataFrame, token: int) -> DataFrame:
+    """(doc_id, n, places) of every document that holds ``token``; places count from the document's start.
+
+    The files are searched by rank and select and not decoded.  ``shards`` is the folder read as Parquet.
+    A token that no document holds, or an empty folder, gives no rows; repeated documents have a row each.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = WaveletMatrix.from_bytes(batch.column("tokens")[row].as_py()).places(token)
+                lengths = batch.column("lengths")[row].values.to_numpy()
+                ends = np.cumsum(lengths)
+                owner, first, n = np.unique(np.searchsorted(ends, found, "right"), return_index=True, return_counts=True)
+                inside = found - np.repeat((ends - lengths)[owner], n)
+                yield pa.record_batch({
+                    "doc_id": batch.column("doc_ids")[row].values.take(pa.array(owner)), "n": pa.array(n, pa.int64()),
+                    "places": pa.ListArray.from_arrays(pa.array(np.append(first, len(found)), pa.int32()),
+                                                       pa.array(inside, pa.int64()))})
+
+    return shards.select("doc_ids", "lengths", "tokens").mapInArrow(find, "doc_id long, n long, places array<long>")

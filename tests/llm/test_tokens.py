@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from eddy.llm.packing import evolve, pack_documents
-from eddy.llm.token_files import WaveletMatrix, read_token_files, write_token_files
+from eddy.llm.token_files import WaveletMatrix, read_token_files, token_places, write_token_files
 from eddy.llm.tokens import TokenEncoder, tokenizer_file
 from eddy.session import new_run_folder
 
@@ -37,6 +37,7 @@ def test_wavelet_matrix(n):
         places = np.flatnonzero(values == v)
         assert w.rank(v) == len(places) and w.rank(v, n // 2) == (places < n // 2).sum()
         assert [w.select(v, k) for k in range(0, len(places), 50)] == places[::50].tolist()
+        assert w.places(v).tolist() == places.tolist()
 
 
 def test_token_files_round_trip(spark, docs, no_docs):
@@ -50,9 +51,14 @@ def test_token_files_round_trip(spark, docs, no_docs):
         ids = plain_ids(name, row.text)
         assert (doc_id, at, n, crc) == (row.doc_id, start, len(ids) // 4, zlib.crc32(ids))
         start += n
+    texts = [(r.doc_id, np.frombuffer(plain_ids(name, r.text), "<u4")) for r in rows]
+    for token in {2, *texts[-1][1][:3].tolist(), 40_000}:
+        want = [(doc_id, int((ids == token).sum()), np.flatnonzero(ids == token).tolist()) for doc_id, ids in texts if token in ids]
+        found = token_places(spark.read.parquet(path), token).collect()
+        assert sorted(map(str, map(tuple, found))) == sorted(map(str, want))
     empty = new_run_folder(spark, "token-files")
     write_token_files(no_docs, empty, tokenizer_file(name))
-    assert read_token_files(spark.read.parquet(empty)).count() == 0
+    assert read_token_files(spark.read.parquet(empty)).count() == token_places(spark.read.parquet(empty), 2).count() == 0
 
 
 def test_packings_hold_every_item_once():
