@@ -12,14 +12,14 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.llm.components import connected_components
 from eddy.llm.tables import saved
-from eddy.llm.tiles import linked_roots
+
+BLOCK_ROWS = 1024  # vectors that one matrix product compares with as many others
 
 
 def unit_vectors(column) -> tuple[np.ndarray, np.ndarray]:
@@ -70,37 +70,62 @@ def _assign(centres, cosine: float):
             yield pa.record_batch([
                 taken.column("rep"), taken.column("label"), taken.column("copies"), pa.array(home, pa.int32()),
                 pa.array([np.flatnonzero(w).astype(np.int32) for w in within], pa.list_(pa.int32())),
-                pa.array([v.tobytes() for v in vectors], pa.binary())],
-                names=["rep", "label", "copies", "cell", "cells", "unit"])
+                taken.column("vector")],
+                names=["rep", "label", "copies", "cell", "cells", "vector"])
     return assign
 
 
+def join_classes(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` (the smallest index of every index's class) after joining the classes of ``a[i]`` and ``b[i]``."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low < high
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def _compare(cosine: float):
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        own, first, last = tile["own"].to_numpy(), tile["first"].iloc[0], tile["last"].iloc[0]
-        left, right = np.flatnonzero(own == first), np.flatnonzero(own == last)
-        units = np.stack([np.frombuffer(u) for u in tile["unit"]])
+    def compare(tile: pa.Table) -> pa.Table:
+        own, first, last = (tile[c].to_numpy() for c in ("own", "first", "last"))
         copies, reps = tile["copies"].to_numpy(), tile["rep"].to_numpy()
-        linked = np.zeros((len(tile), len(tile)), bool)
-        if len(left) and len(right):
-            linked[np.ix_(left, right)] = units[left] @ units[right].T >= cosine
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        some = np.flatnonzero(linked.any(1))
-        roots = linked_roots(linked)
-        return pd.DataFrame({"rep": reps[some], "links": linked[some] @ copies, "other": reps[roots[some]]})
+        units = unit_vectors(tile["vector"].combine_chunks())[1]
+        links, root = np.zeros(len(reps), np.int64), np.arange(len(reps))
+        left, right = (np.split(at, range(BLOCK_ROWS, len(at), BLOCK_ROWS))
+                       for at in (np.flatnonzero(own == first), np.flatnonzero(own == last)))
+        alone = first[0] == last[0]
+        for i, a in enumerate(left):
+            for j, b in enumerate(right[i:] if alone else right):
+                linked = units[a] @ units[b].T >= cosine
+                same = alone and j == 0
+                if same:
+                    np.fill_diagonal(linked, False)
+                if not linked.any():
+                    continue
+                links[a] += linked @ copies[b]
+                if not same:
+                    links[b] += copies[a] @ linked
+                x, y = np.nonzero(linked & (root[a][:, None] != root[b]))
+                root = join_classes(root, a[x], b[y])
+        some = np.flatnonzero(links)
+        return pa.table({"rep": reps[some], "links": links[some], "other": reps[root[some]]})
     return compare
 
 
 def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                     label_column: str = "label", cosine: float = 0.93, sample: int = 20_000,
-                    cell_rows: int = 2000, most_cells: int = 1024) -> DataFrame:
+                    cell_rows: int = 32_768, most_cells: int = 1024) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors``.
 
     Vectors of equal, non-null label are linked from a cosine of ``cosine`` on, in
     double precision.  ``n_links`` counts the vectors linked directly, ``component_id``
     is the smallest id reachable and ``kept`` marks the vector that bears it.  Centres are
     learned from at most about ``sample`` vectors; the links do not depend on them.
+    A vector is sent once for every ``cell_rows`` vectors of its label that it could be linked to,
+    so the largest label sets the number of cells.
 
     Null, empty and zero vectors, vectors with null or non-finite parts and rows without
     a label link with nothing.  Equal vectors are compared once for all.  Rows without an
@@ -112,18 +137,21 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     usable = rows.where("vec_id is not null and vector is not null and label is not null")
     distinct = saved(usable.groupBy("label", "vector").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "vectors")
-    total = distinct.count()
+    sizes = distinct.groupBy("label").agg(F.count("*").alias("rows")).agg(F.sum("rows"), F.max("rows")).first()
+    total, largest = sizes[0] or 0, sizes[1] or 0
     picked = distinct.where(F.pmod(F.xxhash64("rep"), F.lit(1_000_000))
                             < int(1_000_000 * min(1.0, sample / max(1, total)))).select("vector")
     known = unit_vectors(picked.toArrow().column("vector").combine_chunks())[1]
-    cells = min(most_cells, max(1, total // cell_rows), max(1, len(known)))
+    cells = min(most_cells, max(1, largest // cell_rows), max(1, len(known)))
     centres = spark.sparkContext.broadcast(
         fit_centres(known, cells) if len(known) else np.zeros((1, len((distinct.first() or {"vector": [0]})["vector"]))))
 
     label = distinct.schema["label"].dataType.simpleString()
+    vector = distinct.schema["vector"].dataType.simpleString()
     placed = saved(distinct.mapInArrow(_assign(centres, cosine), f"rep long, label {label}, copies long, cell int, "
-                                                                 "cells array<int>, unit binary"), "cells")
-    parts = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / F.lit(cell_rows)).cast("int").alias("parts"))
+                                                                 f"cells array<int>, vector {vector}"), "cells")
+    parts = placed.groupBy("label", "cell").agg(
+        F.greatest(F.lit(1), F.round(F.count("*") / F.lit(cell_rows)).cast("int")).alias("parts"))
     # A tile pairs two parts; a vector goes to every tile of its own part and a part within reach.
     tiles = (placed.join(parts, ["label", "cell"])
              .withColumn("own", F.struct("cell", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int").alias("part")))
@@ -135,10 +163,10 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     def number(name: str):
         return F.col(f"{name}.cell").cast("long") * (1 << 31) + F.col(f"{name}.part")
 
-    found = saved(tiles.select("label", "rep", "copies", "unit", number("own").alias("own"),
+    found = saved(tiles.select("label", "rep", "copies", "vector", number("own").alias("own"),
                                F.least(number("own"), number("other")).alias("first"),
                                F.greatest(number("own"), number("other")).alias("last"))
-                  .groupBy("label", "first", "last").applyInPandas(
+                  .groupBy("label", "first", "last").applyInArrow(
                       _compare(cosine), "rep long, links long, other long"), "vector-links")
     linked = connected_components(found.select(F.col("rep").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))

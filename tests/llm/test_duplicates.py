@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from eddy.llm import repeated_passages
+from eddy.llm import repeated_passages, vector_dedup
 from eddy.llm.components import connected_components
 from eddy.llm.decontaminate import benchmark_leaks, without_leaks
 from eddy.llm.minhash_dedup import near_duplicates
@@ -135,3 +136,23 @@ def test_vectors_match_all_pairs(spark):
         got = similar_vectors(df, cell_rows=size).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (count[i], want[i]) for i in want}
     assert similar_vectors(df.where("false")).count() == 0
+
+
+def test_cells_grow_with_the_largest_label(spark, monkeypatch):
+    fitted, fit = [], vector_dedup.fit_centres
+    monkeypatch.setattr(vector_dedup, "fit_centres", lambda known, cells: fitted.append(cells) or fit(known, cells))
+    chance = np.random.default_rng(4)
+    rows = [(i, chance.normal(size=4).tolist(), i % 10) for i in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    similar_vectors(df, cell_rows=30)
+    similar_vectors(df.withColumn("label", F.lit(1)), cell_rows=30)
+    assert fitted == [1, 10]  # every further cell would send all vectors of a label once more
+
+
+def test_classes_are_joined_across_blocks():
+    chance = random.Random(6)
+    links = [(chance.randrange(200), chance.randrange(200)) for _ in range(150)]
+    root = np.arange(200)
+    for at in range(0, 150, 30):
+        root = vector_dedup.join_classes(root, *np.array(links[at:at + 30]).T)
+    assert dict(enumerate(root.tolist())) == smallest_reachable(range(200), links)
