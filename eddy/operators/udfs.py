@@ -38,13 +38,41 @@ def per_partition(df: DataFrame, setup: Callable[[], object],
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], ts_ms: str, size_ms: int,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Call ``fn`` once per key and epoch-aligned window with all of the window's rows.
+                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, together: bool = False) -> DataFrame:
+    """Call ``fn`` with all rows of a key and epoch-aligned window.
 
     Rows get ``window_start_ms``/``window_end_ms`` first, then every
     (key, window) group is handed to ``fn`` (``applyInPandas``).  Groups are as
     fine as the windows, so one key's rows spread over many tasks.
+
+    With ``together``, ``fn`` gets many whole windows at once, ordered by key and
+    window, and has to tell them apart.  That saves a call per window where most
+    windows hold a few rows only.
     """
     start = F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms))
     w = df.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(size_ms))
-    return w.groupBy(*keys, "window_start_ms", "window_end_ms").applyInPandas(fn, schema)
+    if not together:
+        return w.groupBy(*keys, "window_start_ms", "window_end_ms").applyInPandas(fn, schema)
+    group = [*keys, "window_start_ms"]
+    return w.repartition(*group).sortWithinPartitions(*group).mapInPandas(_whole_groups(group, fn), schema)
+
+
+def _whole_groups(group: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame]):
+    """Call ``fn`` batch by batch, each time with the rows of all groups that are complete."""
+    def like_last(rows: pd.DataFrame, last: pd.Series) -> pd.Series:
+        return pd.concat([rows[c].isna() if pd.isna(last[c]) else rows[c] == last[c] for c in group], axis=1).all(axis=1)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []  # the last group, which the next batch may continue
+        for rows in batches:
+            if not len(rows):
+                continue
+            last = rows.iloc[-1]
+            done = len(rows) - int(like_last(rows, last).sum())
+            if done or (waiting and not like_last(waiting[-1].tail(1), last).all()):
+                yield fn(pd.concat([*waiting, rows.iloc[:done]], ignore_index=True))
+                waiting = []
+            waiting.append(rows.iloc[done:])
+        if waiting:
+            yield fn(pd.concat(waiting, ignore_index=True))
+    return run

@@ -67,6 +67,29 @@ def test_window_apply_equals_aggregate(spark, base):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_window_apply_hands_over_many_whole_windows(spark):
+    rows = spark.createDataFrame([(None if i % 5 == 4 else f"k{i % 5}", i // 5 * 100 if i % 5 else i) for i in range(100)],
+                                 "k string, ms long").coalesce(1)
+
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = pdf.groupby(["k", "window_start_ms"], dropna=False, as_index=False).size()
+        return found.assign(windows=len(found), k=found["k"].astype(object).where(found["k"].notna(), None))
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    want = sorted((r.k or "", r.ms, r["count"]) for r in rows.groupBy(
+        "k", (F.col("ms") - F.pmod("ms", F.lit(1000))).alias("ms")).count().collect())
+    try:
+        for size in (1, 7, 1000):  # windows that go on in the next batches, and all in one
+            spark.conf.set(key, size)
+            got = window_apply(rows, ["k"], "ms", 1000, count, "k string, window_start_ms long, size long, windows long",
+                               together=True).collect()
+            assert sorted((r.k or "", r.window_start_ms, r["size"]) for r in got) == want
+        assert max(r.windows for r in got) > 1
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_type_summaries_as_streams(spark, base):
     con = duck(base)
     tumble = O.type_summary_stream(spark, table_stream(spark, base, "shop_orders"), new_run_folder(spark, "tumble"))
