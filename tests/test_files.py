@@ -8,6 +8,7 @@ from eddy.plans.signups import age_counts_from_json_lines, co_map
 from eddy.plans.warehouse import csv_filter_insert, write_csv
 from eddy.session import new_run_folder
 from eddy.streaming.resume import resume_rescaled, run_word_count, word_totals
+from eddy.streaming.runner import read_batches
 from eddy.streaming.sinks import relay_exactly_once, relayed
 from eddy.tables import folder_stream
 
@@ -100,3 +101,15 @@ def test_relay_survives_restart_without_doubles(spark):
     relay_exactly_once(spark, folder_stream(spark, f"{run}/in", mk([]).schema), f"{run}/out")
     got = sorted((r.partition, r.offset) for r in relayed(spark, f"{run}/out").collect())
     assert got == [(0, 0), (0, 1), (1, 0)]
+
+
+def test_a_batch_takes_files_up_to_its_size(spark):
+    run = new_run_folder(spark, "batch-size-test")
+    for i in range(3):
+        _stage(spark, f"{run}/in/p{i}", ["a b", "a"], 10 * i)
+    schema = spark.createDataFrame([], "seq long, line string").schema
+    for size, batches in ((1 << 20, 1), (1, 3)):
+        run_word_count(spark, folder_stream(spark, f"{run}/in", schema, max_bytes_per_trigger=size), f"{run}/{size}",
+                       partitions=2)
+        assert {r.word: r.cnt for r in word_totals(spark, f"{run}/{size}").collect()} == {"a": 6, "b": 3}
+        assert read_batches(spark, f"{run}/{size}/changes").select("batch_id").distinct().count() == batches
