@@ -78,7 +78,8 @@ def room_similar_rooms(spark: SparkSession, base: str, top: int = 10) -> DataFra
     """For every room the ten rooms that share most of its viewers; one shared viewer alone does not count."""
     feed = spread(table(spark, base, "room_feed").select("topic", "partition", "offset", "value"))
     keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("uid").isNotNull()
-    viewers = distinct_records_where(room_events(feed).select("vid", "uid", keep.alias("_ok")), "_ok")
+    viewers = distinct_records_where(room_events(feed).select("vid", "uid", keep.alias("_ok")), "_ok",
+                                     table(spark, base, "room_feed").count()).checkpoint()
     return most_similar_sets(viewers, "vid", "uid", top).withColumnRenamed("other", "other_vid")
 
 
@@ -104,7 +105,7 @@ def room_visits(spark: SparkSession, base: str) -> DataFrame:
     feed = spread(table(spark, base, "room_feed").select("topic", "partition", "offset", "value"))
     keep = F.col("is_object") & F.col("vid").isNotNull() & F.col("uid").isNotNull() & F.col("ts").isNotNull()
     events = room_events(feed).select("topic", "partition", "offset", "vid", "uid", "ts", keep.alias("_ok"))
-    return distinct_records_where(events, "_ok").select("vid", "uid", "ts")
+    return distinct_records_where(events, "_ok", table(spark, base, "room_feed").count()).select("vid", "uid", "ts")
 
 
 def room_peak_audience(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.operators import overlap
+from eddy.operators import overlap, routing
 from eddy.operators.episodes import alarm_episodes, effect_of
 from eddy.operators.scan import with_next, with_recent_sum
 from eddy.plans import audience as A
@@ -191,3 +191,12 @@ def test_shared_activity_has_pseudonyms_only(spark, base, odd_base, which):
     want += [("order", reference(user), at, pname) for _, user, pname, at in bought]
     got = A.member_activity_share(spark, folder).withColumn("event_time", F.unix_micros("event_time")).collect()
     assert Counter(tuple(r) for r in got) == Counter(want)
+
+
+@pytest.mark.parametrize("fn,sql", [(A.room_similar_rooms, A.ROOM_SIMILAR_ROOMS_SQL)], ids=["similar"])
+def test_many_rows_are_dealt_by_their_number(spark, odd_base, monkeypatch, capsys, fn, sql):
+    monkeypatch.setattr(routing, "ROWS_PER_TASK", 300)
+    found = fn(spark, odd_base)
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(rows_of_spark(found), rows_of_duck(duck(odd_base), sql))
