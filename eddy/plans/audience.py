@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.temporal import utc_date_of_ms, window_start_ms
 from eddy.operators.overlap import most_similar_sets
+from eddy.operators.routing import deal_large
 from eddy.operators.scan import prefix
 from eddy.operators.udfs import per_partition
 from eddy.plans.rooms import room_events
@@ -111,7 +112,8 @@ def room_visits(spark: SparkSession, base: str) -> DataFrame:
 def room_peak_audience(spark: SparkSession, base: str) -> DataFrame:
     """Every room's largest number of viewers at one time per UTC day, and the first moment that had it."""
     own = Window.partitionBy("vid", "uid").orderBy("ts")
-    seen = room_visits(spark, base).distinct().select(
+    rows = table(spark, base, "room_feed").count()
+    seen = deal_large(room_visits(spark, base), rows, "vid", "uid").distinct().select(
         "vid", "ts", (F.col("ts") + PRESENT_MS).alias("until"),
         F.coalesce(F.col("ts") - F.lag("ts").over(own) > PRESENT_MS, F.lit(True)).alias("comes"),
         F.coalesce(F.lead("ts").over(own) - F.col("ts") > PRESENT_MS, F.lit(True)).alias("goes"))
@@ -121,7 +123,7 @@ def room_peak_audience(spark: SparkSession, base: str) -> DataFrame:
         F.struct(F.col("until").alias("ms"), (-F.col("goes").cast("long")).alias("change")),
         # Whoever is present at midnight counts on both days.
         F.struct(F.greatest("ts", midnight).alias("ms"), F.lit(0).cast("long").alias("change")))))
-    moments = changes.groupBy("vid", "ms").agg(F.sum("change").alias("change")).checkpoint()
+    moments = deal_large(changes, 3 * rows, "vid", "ms").groupBy("vid", "ms").agg(F.sum("change").alias("change")).checkpoint()
     present = prefix(moments, ["vid"], ["ms"], F.col("ms"), F.col("change"), "sum", "audience").where("audience > 0")
     best = F.max(F.struct("audience", (-F.col("ms")).alias("back")))
     return present.groupBy("vid", utc_date_of_ms(F.col("ms")).alias("day")).agg(best.alias("b")).select(

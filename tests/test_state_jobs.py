@@ -193,7 +193,8 @@ def test_shared_activity_has_pseudonyms_only(spark, base, odd_base, which):
     assert Counter(tuple(r) for r in got) == Counter(want)
 
 
-@pytest.mark.parametrize("fn,sql", [(A.room_similar_rooms, A.ROOM_SIMILAR_ROOMS_SQL)], ids=["similar"])
+@pytest.mark.parametrize("fn,sql", [(A.room_similar_rooms, A.ROOM_SIMILAR_ROOMS_SQL),
+                                    (A.room_peak_audience, A.ROOM_PEAK_AUDIENCE_SQL)], ids=["similar", "peak"])
 def test_many_rows_are_dealt_by_their_number(spark, odd_base, monkeypatch, capsys, fn, sql):
     monkeypatch.setattr(routing, "ROWS_PER_TASK", 300)
     found = fn(spark, odd_base)
