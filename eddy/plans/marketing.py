@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eddy.functions.temporal import utc_date_of_ms
 from eddy.operators.overlap import most_similar_sets
-from eddy.operators.relational import global_rank, group_first_n
+from eddy.operators.relational import broadcast_if_small, global_rank, group_first_n
+from eddy.operators.routing import deal_large
 from eddy.operators.scan import prefix
 from eddy.plans.audience import VIEWS_SQL, room_visits
 from eddy.plans.sales import paid_orders
@@ -67,18 +68,24 @@ def recommended_products(bought: DataFrame, top: int = 10, neighbours: int = 50)
     too few, the products with most buyers follow with score 0.  Members get fewer only if they have bought nearly
     everything.
     """
-    similar = most_similar_sets(bought, "pname", "user_id", neighbours).select("pname", "other", "similarity")
-    close = bought.join(similar, "pname").groupBy("user_id", F.col("other").alias("pname")).agg(
-        F.round(F.sum("similarity"), 9).alias("score"))
+    similar = most_similar_sets(bought, "pname", "user_id", neighbours).select("pname", "other", "similarity").checkpoint()
     popular = global_rank(bought.groupBy("pname").agg(F.count(F.lit(1)).alias("buyers")),
                           [F.desc("buyers"), F.col("pname")], "place").select("pname", "place").checkpoint()
+    # A member's products, with all that are close to them, are added up and ranked in one task.
+    rows = bought.count() * min(neighbours, max(popular.count(), 1))
+    own = deal_large(bought, rows, "user_id")
+    close = own.join(broadcast_if_small(similar), "pname").groupBy("user_id", F.col("other").alias("pname")).agg(
+        F.round(F.sum("similarity"), 9).alias("score"))
+    popular = broadcast_if_small(popular)
     # Of the first top + n products, a member with n products has not bought at least top.
     places = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).select(
         "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + top)).alias("place"))
     fill = places.join(popular.select(F.col("place").cast("long").alias("place"), "pname"), "place").select(
         "user_id", "pname", F.lit(0.0).alias("score"))
-    offers = close.unionByName(fill).groupBy("user_id", "pname").agg(F.max("score").alias("score"))
-    new = offers.join(bought, ["user_id", "pname"], "left_anti").join(popular, "pname")
+    has = bought.select("user_id", "pname", F.lit(True).alias("has"))
+    offers = deal_large(close.unionByName(fill).unionByName(has, allowMissingColumns=True), rows, "user_id")
+    new = offers.groupBy("user_id", "pname").agg(F.max("score").alias("score"), F.max("has").alias("has")).where(
+        "has IS NULL").join(popular, "pname")
     best = group_first_n(new, ["user_id"], [F.desc("score"), F.col("place")], top, "rank")
     return best.select("user_id", "rank", "pname", "score")
 

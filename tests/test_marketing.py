@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from eddy.operators import routing
 from eddy.plans import marketing, settlement
 from eddy.session import new_run_folder
 from eddy.tables import folder_stream, table
@@ -101,3 +102,12 @@ def test_every_buyer_gets_ten_new_products(spark, base):
     wanted = bought.groupBy("user_id").count().selectExpr(
         f"sum(least(10, {bought.select('pname').distinct().count()} - count))").first()[0]
     assert got.count() == wanted
+
+
+def test_recommendations_of_many_members_are_dealt_by_their_number(spark, odd_base, monkeypatch, capsys):
+    few = rows_of_spark(marketing.member_product_recommend(spark, odd_base))
+    monkeypatch.setattr(routing, "ROWS_PER_TASK", 300)
+    found = marketing.member_product_recommend(spark, odd_base)
+    found.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(rows_of_spark(found), few)
