@@ -5,8 +5,8 @@ per-row results (running totals, expiring counts, deltas, count windows) need
 state of their own.  Two forms are offered:
 
 * ``RunningSum`` is a stateful processor for ``transformWithStateInPandas``:
-  a key's rows of a micro-batch are gathered, sorted by the ordering columns,
-  and the total is carried on from the key's RocksDB-backed state.
+  the rows of a group of keys in a micro-batch are gathered, sorted by the ordering
+  columns, and each key's total is carried on from RocksDB-backed state.
 * The ``carried_*`` functions run inside ``foreachBatch``: each micro-batch is
   processed by the skew-safe batch operators (JVM-side), and a small table per
   key (totals, last value and time, unfinished windows) is written per batch
@@ -31,21 +31,34 @@ from eddy.operators.windows import count_window_sliding, count_window_tumbling
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+KEY_GROUPS = 1024  # groups of keys with one state each; fixed for a stream's checkpoint
+
+
 class RunningSum(StatefulProcessor):
-    """Adds ``total``: the key's running sum of ``value`` in ``order`` order."""
+    """Adds ``total``: every key's running sum of ``value`` in ``order`` order, for one group of keys.
+
+    The totals of all keys of the group are one list in the state store, read and written once per
+    micro-batch: a call of user code for each key costs far more than its rows.
+    """
 
-    def __init__(self, order: Sequence[str], value: str, out: Sequence[str], total: str = "total"):
-        self.order, self.value, self.out, self.total = list(order), value, list(out), total
+    def __init__(self, keys: Sequence[str], key_schema: str, order: Sequence[str], value: str, out: Sequence[str],
+                 total: str = "total"):
+        self.keys, self.key_schema, self.order = list(keys), key_schema, list(order)
+        self.value, self.out, self.total = value, list(out), total
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("running_total", "total long")
+        self._state = handle.getListState("running_totals", f"{self.key_schema}, _sum long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="mergesort")
-        start = self._state.get()[0] if self._state.exists() else 0
-        totals = start + pdf[self.value].astype("int64").cumsum()
-        pdf[self.total] = totals
-        self._state.update((int(totals.iloc[-1]),))
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="mergesort", ignore_index=True)
+        totals = {tuple(r)[:-1]: r[-1] for r in self._state.get()}
+        by_key = pdf.groupby(self.keys, sort=False, dropna=False)
+        names = list(pdf.loc[by_key.head(1).index, self.keys].itertuples(index=False, name=None))
+        start = pd.Series([totals.get(n, 0) for n in names], dtype="int64")
+        number = by_key.ngroup()
+        pdf[self.total] = by_key[self.value].cumsum().astype("int64") + start.loc[number].to_numpy()
+        totals.update(zip(names, (int(t) for t in pdf.loc[by_key.tail(1).index].assign(_n=number).sort_values("_n")[self.total])))
+        self._state.put([(*n, t) for n, t in totals.items()])
         yield pdf[self.out + [self.total]]
 
     def close(self) -> None:
@@ -57,8 +70,10 @@ def running_sum_stream(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Per-row running sums of a keyed stream, kept in RocksDB-backed state."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return df.groupBy(*keys).transformWithStateInPandas(
-        RunningSum(order, value, out, total), out_schema, "Append", "None")
+    key_schema = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+    grouped = df.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).cast("int")).groupBy("_group")
+    return grouped.transformWithStateInPandas(
+        RunningSum(keys, key_schema, order, value, out, total), out_schema, "Append", "None")
 
 
 def previous_batch_table(spark, path: str, batch_id: int, schema: str):

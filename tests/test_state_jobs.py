@@ -21,6 +21,7 @@ from eddy.plans import sensors as S
 from eddy.session import new_run_folder
 from eddy.sources.lines import readings
 from eddy.streaming import state
+from eddy.streaming.runner import run_append_to_files
 from eddy.streaming.sinks import buffered_rows, buffered_writer
 from eddy.tables import folder_stream, table
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -201,3 +202,22 @@ def test_many_rows_are_dealt_by_their_number(spark, odd_base, monkeypatch, capsy
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(rows_of_spark(found), rows_of_duck(duck(odd_base), sql))
+
+
+def test_running_sums_of_many_keys_go_on_in_the_next_batch(spark, monkeypatch):
+    monkeypatch.setattr(state, "KEY_GROUPS", 3)
+    run = new_run_folder(spark, "sums")
+    chance, schema = random.Random(8), "k string, t string, n long, v long"
+    rows = [(f"k{chance.randrange(9)}", chance.choice("ab"), n, chance.randrange(-5, 50)) for n in range(300)]
+    for b in range(3):  # one file for each micro-batch
+        spark.createDataFrame(rows[b * 100:b * 100 + 100][::-1], schema).coalesce(1).write.parquet(f"{run}/in/p{b}")
+    sums = state.running_sum_stream(folder_stream(spark, f"{run}/in", schema), ["k", "t"], ["n"], "v", ["k", "t", "n"],
+                                    "k string, t string, n long, total long")
+    run_append_to_files(sums, f"{run}/out")
+    totals, want = Counter(), []
+    for k, t, n, v in rows:
+        totals[k, t] += v
+        want.append((k, t, n, totals[k, t]))
+    assert [tuple(r) for r in spark.read.parquet(f"{run}/out/data").orderBy("n").collect()] == want
+    stored = spark.read.format("statestore").option("stateVarName", "running_totals").load(f"{run}/out/_checkpoint")
+    assert stored.select("key").distinct().count() == 3
