@@ -104,10 +104,14 @@ def test_every_buyer_gets_ten_new_products(spark, base):
     assert got.count() == wanted
 
 
-def test_recommendations_of_many_members_are_dealt_by_their_number(spark, odd_base, monkeypatch, capsys):
-    few = rows_of_spark(marketing.member_product_recommend(spark, odd_base))
+def test_recommendations_of_many_members_are_dealt_by_their_number(spark, monkeypatch, capsys):
+    chance = random.Random(5)
+    rows = sorted({(chance.randrange(150), f"p{chance.randrange(25)}") for _ in range(700)})
+    bought = spark.createDataFrame(rows, "user_id long, pname string")
+    few = rows_of_spark(marketing.recommended_products(bought))
+    assert few
     monkeypatch.setattr(routing, "ROWS_PER_TASK", 300)
-    found = marketing.member_product_recommend(spark, odd_base)
+    found = marketing.recommended_products(bought)
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(rows_of_spark(found), few)

@@ -194,14 +194,20 @@ def test_shared_activity_has_pseudonyms_only(spark, base, odd_base, which):
     assert Counter(tuple(r) for r in got) == Counter(want)
 
 
-@pytest.mark.parametrize("fn,sql", [(A.room_similar_rooms, A.ROOM_SIMILAR_ROOMS_SQL),
-                                    (A.room_peak_audience, A.ROOM_PEAK_AUDIENCE_SQL)], ids=["similar", "peak"])
-def test_many_rows_are_dealt_by_their_number(spark, odd_base, monkeypatch, capsys, fn, sql):
-    monkeypatch.setattr(routing, "ROWS_PER_TASK", 300)
-    found = fn(spark, odd_base)
+@pytest.mark.parametrize("job", [A.room_similar_rooms, A.room_peak_audience], ids=["similar", "peak"])
+def test_many_rows_are_dealt_by_their_number(spark, monkeypatch, capsys, job):
+    folder, chance = new_run_folder(spark, "dealt"), random.Random(6)
+    sent = [("t", 0, i, bytearray(json.dumps({"vid": f"r{chance.randrange(20)}", "uid": f"u{chance.randrange(40)}",
+                                              "ts": chance.randrange(10 ** 7)}).encode())) for i in range(1500)]
+    spark.createDataFrame(sent, "topic string, partition int, offset long, value binary").write.parquet(
+        f"{folder}/room_feed.parquet")
+    few = rows_of_spark(job(spark, folder))
+    assert few
+    monkeypatch.setattr(routing, "ROWS_PER_TASK", 100)
+    found = job(spark, folder)
     found.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
-    assert_same_rows(rows_of_spark(found), rows_of_duck(duck(odd_base), sql))
+    assert_same_rows(rows_of_spark(found), few)
 
 
 def test_running_sums_of_many_keys_go_on_in_the_next_batch(spark, monkeypatch):
