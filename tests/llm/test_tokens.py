@@ -1,6 +1,7 @@
 """Token files, packing and the pipeline: exact round trips (texts made up for the tests)."""
 
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -15,10 +16,15 @@ from eddy.session import new_run_folder
 TEXTS = ["a\t  b", " a  b \n\n c", "  x", "x  \n y\r\n", "", None, "  ", "<|endoftext|> x", "É le   \t", "don't, it's"]
 
 
-def plain_ids(name, text):
+@cache
+def plain_tokenizer(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
-    return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
+    return tokenizer
+
+
+def plain_ids(name, text):
+    return np.array(plain_tokenizer(name).encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -26,6 +32,28 @@ def test_cached_stretches_give_the_same_ids(name):
     assert TokenEncoder(tokenizer_file(name)).encode(TEXTS) == [plain_ids(name, t) for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_cut_from_their_punctuation_give_the_same_ids(name):
+    parts = ["Ship", "ship", "DON'T", "x'", "'s", "Éa", "e\u0301", "J\u030c", "İ", "ŉ", "Σ", "Я", "ß", "漢", "12", "²", "…", "=",
+             "\u0338", ".", ",", "$_", "<|endoftext|>", " ", "\n", "\t", "\x1c", "\x85", "\xa0", "\0"]
+    texts = [a + b + c for a in parts for b in parts for c in (".", "a", " b", "\u0301")]
+    assert TokenEncoder(tokenizer_file(name)).encode(texts) == [plain_ids(name, t) for t in texts]
+
+
+def test_a_word_is_tokenized_once_whatever_follows_it():
+    encoder, asked = TokenEncoder(tokenizer_file("word_bpe_49k.json")), []
+    model = encoder._model
+
+    class Watched:
+        def tokenize(self, word):
+            asked.append(word)
+            return model.tokenize(word)
+
+    encoder._model = Watched()
+    encoder.encode(["A ship, a\nship. The Ship!", "(the) ship; SHIP"])
+    assert sorted(asked) == ["a", "ship", "the"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 5000])
 def test_wavelet_matrix(n):
     values = np.random.default_rng(n).integers(0, 9, n) ** 4
